@@ -15,9 +15,10 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str, columns: list[str
     ``max`` of a struct compares its first field first, so the struct leads
     with ``order``.  Rows tied on ``order`` must be copies of each other.
     """
-    packed = F.struct(F.col(order).alias(order), *[F.col(c) for c in columns if c != order])
+    rest = [c for c in columns if c != order and c not in keys]
+    packed = F.struct(F.col(order).alias(order), *[F.col(c) for c in rest])
     latest = df.groupBy(*keys).agg(F.max(packed).alias("__latest"))
-    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in [order] + [c for c in columns if c != order]])
+    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in [order] + rest])
 
 
 def tail_per_key(df: DataFrame, keys: list[str], order: str, span: int = 2) -> DataFrame:
