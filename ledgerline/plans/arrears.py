@@ -55,7 +55,11 @@ def payment_flags(payments: DataFrame, period: int) -> DataFrame:
 
 def _missed(charges: DataFrame, payments: DataFrame, period: int) -> DataFrame:
     due = charges.filter(F.col("period") == period)
-    flagged = due.join(payment_flags(payments, period), UNIT, "left")
+    flags = payment_flags(payments, period).select(
+        *[F.col(c).alias(f"__{c}") for c in UNIT], "paid_prev", "paid_prev2")
+    # Null-safe: a unit whose building is unknown still matches its own payments.
+    on = [due[c].eqNullSafe(flags[f"__{c}"]) for c in UNIT]
+    flagged = due.join(flags, on, "left").drop(*[f"__{c}" for c in UNIT])
     paid_prev = F.coalesce(F.col("paid_prev"), F.lit(False))
     paid_prev2 = F.coalesce(F.col("paid_prev2"), F.lit(False))
     return (flagged.filter(~paid_prev)

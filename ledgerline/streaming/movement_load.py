@@ -68,7 +68,8 @@ def write_new_movements(spark: SparkSession, batch: DataFrame, batch_id: int, ta
         rows = rows.join(earlier, [*KEY, "month"], "left_anti")
     out = f"{table.rstrip('/')}/batch_id={batch_id}"
     rows.write.mode("overwrite").partitionBy("month").parquet(out)
-    return spark.read.parquet(out).select(*MOVEMENT_COLUMNS)
+    written = T.StructType(TABLES["card_txn"].fields + [T.StructField("month", T.LongType())])
+    return spark.read.schema(written).parquet(out).select(*MOVEMENT_COLUMNS)
 
 
 def load_card_movements(spark: SparkSession, source: str, table: str, checkpoint: str,

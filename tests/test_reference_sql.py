@@ -1,0 +1,64 @@
+"""Every job with reference SQL returns what the SQL states, on regular and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerline.plans import cards, credit, loans, staff
+from ledgerline.plans.sql import available, reference_sql
+from ledgerline.streaming import levy_stream, movement_load
+from tests.compare import compare, duck_connection
+
+ORDERED = {"advance_levy_report", "levy_monthly_report", "account_report", "rewards_report",
+           "instalment_tail"}
+MODULES = [cards, credit, loans, staff, movement_load]
+
+
+def _job(name):
+    for module in MODULES:
+        fn = getattr(module, f"{name}_job", None)
+        if fn is not None:
+            return fn
+    raise LookupError(name)
+
+
+NAMES = available()
+
+
+@pytest.fixture(scope="module")
+def duck_sf001(sf001):
+    return duck_connection(sf001)
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    return duck_connection(odd_dir)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, sf001, duck_sf001, name):
+    problems = compare(_job(name)(spark, sf001), duck_sf001, reference_sql(name), ordered=name in ORDERED)
+    assert not problems, problems
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_tables(spark, odd_dir, duck_odd, name):
+    problems = compare(_job(name)(spark, odd_dir), duck_odd, reference_sql(name), ordered=name in ORDERED)
+    assert not problems, problems
+
+
+def test_stream_summary_equals_batch_summary(spark, sf001, duck_sf001):
+    got = levy_stream.advance_levy_summary_stream_job(spark, sf001)
+    assert not compare(got, duck_sf001, reference_sql("advance_levy_summary"))
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(cards.card_points_summary_job(spark, sf001).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(cards.card_points_summary_job(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
