@@ -28,9 +28,21 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     return rows
 
 
+_FITS: dict[tuple, bool] = {}
+
+
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``).
+
+    The answer is remembered for the same plan over the same input files (new
+    or rewritten data lands in new files, which gives a new key), so a rule
+    table checked by one job is not counted again by the next.
+    """
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows)
+    if not files or key not in _FITS:
+        _FITS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _FITS[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -35,6 +35,24 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+_CHECKED: set[tuple] = set()
+
+
+def check_stored_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Compare the stored schema of ``path`` with the declaration of table ``name``.
+
+    A passed check is remembered for the path's current modification time and
+    length, so repeated reads within a run cost one file-status call.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    key = (path, name, status.getModificationTime(), status.getLen())
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, TABLES[name], name)
+        _CHECKED.add(key)
+
+
 def read_table(spark: SparkSession, base: str, name: str,
                columns: list[str] | None = None, strict: bool = True) -> DataFrame:
     """Scan a table, optionally projecting ``columns``.
@@ -49,7 +67,7 @@ def read_table(spark: SparkSession, base: str, name: str,
         df = spark.read.parquet(path)
     else:
         if strict:
-            check_schema(spark.read.parquet(path).schema, declared, name)
+            check_stored_schema(spark, path, name)
         df = spark.read.schema(declared).parquet(path)
     if columns:
         df = df.select(*columns)
