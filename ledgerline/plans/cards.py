@@ -123,9 +123,15 @@ def publish_card_points(spark: SparkSession, base: str, root: str, as_of=POINTS_
 # Banded levy ------------------------------------------------------------------
 
 def _levy_scope(txns, txn_kinds, lo, hi, scope) -> DataFrame:
-    movements = distinct_movements(
-        txns.select("card_no", "txn_no", "txn_at", "txn_kind_id", "total_amount"), lo, hi)
-    return with_kind(movements, txn_kinds, "kind_name").filter(scope(F.col("kind_name")))
+    """Distinct in-scope movements of the window with their kind name.
+
+    The kind filter runs before the de-duplication shuffle (copies share their
+    kind), so only cash advances are shuffled.
+    """
+    kinds = txn_kinds.filter(scope(F.col("name")))
+    rows = (txns.select("card_no", "txn_no", "txn_at", "txn_kind_id", "total_amount")
+                .filter(in_window("txn_at", lo, hi)))
+    return distinct_movements(with_kind(rows, kinds, "kind_name"))
 
 
 def _levy_detail(txns, cards, clients, txn_kinds, bands, as_of, window=None) -> tuple[DataFrame, DataFrame]:
@@ -502,8 +508,9 @@ def unbanded_rows_job(spark, base):
     from ledgerline.operators.bands import unbanded_rows
 
     t = Tables(spark, base)
-    movements = distinct_movements(t.card_txn.select("card_no", "txn_no", "total_amount"))
-    return unbanded_rows(movements, "total_amount", t.levy_band)
+    # Copies share their total, so the band test runs before de-duplication.
+    found = unbanded_rows(t.card_txn.select("card_no", "txn_no", "total_amount"), "total_amount", t.levy_band)
+    return distinct_movements(found)
 
 
 def band_join_max_job(spark, base):
