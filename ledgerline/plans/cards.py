@@ -562,3 +562,40 @@ def levy_summary_month_replace_job(spark, base, month="062020", table: str | Non
     """Month replace against a summary table kept in the shared checkpoint folder."""
     table = table or scratch_path(spark, f"levy-summary-by-month-{stable_key(base)}", unique=False)
     return replace_levy_summary_month(spark, base, table, month)
+
+
+# Holder and client-kind reports ------------------------------------------------------
+
+def points_by_holder(points: DataFrame) -> DataFrame:
+    """Yearly movements, spend and points per card holder, from the points detail."""
+    return points.groupBy("run", "run_check").agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.sum(F.coalesce(F.col("amount"), F.lit(0))).cast("long").alias("amount_total"),
+        F.sum("points").cast("long").alias("points_total"))
+
+
+def levy_by_client_kind(levy: DataFrame, clients: DataFrame, client_kinds: DataFrame) -> DataFrame:
+    """Advance count, advanced total and levy per client kind, from the levy detail.
+
+    The detail is aggregated per holder first, so one row per holder meets the
+    client join, then per kind.
+    """
+    per_holder = levy.groupBy("run").agg(F.count(F.lit(1)).alias("n"),
+                                         F.sum(F.coalesce(F.col("total_amount"), F.lit(0))).alias("t"),
+                                         F.sum("levy").alias("l"))
+    kinds = client_kinds.select("client_kind_id", F.col("name").alias("client_kind"))
+    joined = (per_holder.join(clients.select("run", "client_kind_id"), "run")
+                        .join(bounded_broadcast(kinds, 100_000), "client_kind_id", "left"))
+    return joined.groupBy("client_kind_id", "client_kind").agg(
+        F.sum("n").cast("long").alias("advances"),
+        F.sum("t").cast("long").alias("total_amount"),
+        F.sum("l").cast("long").alias("levy_total"))
+
+
+def points_by_holder_job(spark, base, as_of=POINTS_AS_OF):
+    return points_by_holder(card_points_job(spark, base, as_of))
+
+
+def levy_by_client_kind_job(spark, base, as_of=LEVY_AS_OF):
+    t = Tables(spark, base)
+    return levy_by_client_kind(advance_levy_job(spark, base, as_of), t.bank_client, t.client_kind)

@@ -228,3 +228,16 @@ def late_instalments_job(spark, base):
 
 def loan_arrears_job(spark, base, period=ARREARS_PERIOD):
     return loan_arrears(Tables(spark, base).loan_instalment, period)
+
+
+def deferral_rejects_by_month(requests: DataFrame, loans_df: DataFrame, products: DataFrame,
+                              instalments: DataFrame) -> DataFrame:
+    """Rejected deferral requests counted per month of request (MMYYYY) and reason."""
+    rejects = deferral_rejects(requests, loans_df, products, instalments)
+    months = requests.select("request_id", F.date_format("requested_at", "MMyyyy").alias("month_year"))
+    return (rejects.join(months, "request_id")
+                   .groupBy("month_year", "reason").agg(F.count(F.lit(1)).alias("requests")))
+
+
+def deferral_rejects_by_month_job(spark, base):
+    return deferral_rejects_by_month(*_deferral_args(spark, base))
