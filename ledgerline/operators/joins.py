@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default bound for broadcasting a dimension side (rows).
-BROADCAST_MAX_ROWS = 2_000_000
+# Default bound for broadcasting a dimension side (rows); a session can lower or
+# raise it with the setting below.
+BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS_CONF = "spark.ledgerline.broadcast.maxRows"
 
 
 class TooLarge(ValueError):
@@ -45,13 +47,26 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return _FITS[key]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven below the bound, else ``df``."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+def broadcast_bound(df: DataFrame, max_rows: int | None = None) -> int:
+    """The row bound for broadcasting: the argument, else the session setting, else the default."""
+    if max_rows is not None:
+        return max_rows
+    return int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, str(BROADCAST_MAX_ROWS)))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when its row count is proven below the bound, else ``df``.
+
+    Beyond the bound the caller's join stays a shuffle join, which adaptive
+    execution may still turn into a broadcast once the shuffle has measured
+    the side, and which it splits when one key is skewed.
+    """
+    bound = broadcast_bound(df, max_rows)
+    return F.broadcast(df) if bound > 0 and fits(df, bound) else df
 
 
 def dimension_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   max_rows: int | None = None) -> DataFrame:
     """Look up a dimension; broadcast it only when its size is proven small."""
     return fact.join(bounded_broadcast(dim, max_rows), on, how)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import in_window
-from ledgerline.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from ledgerline.operators.joins import bounded_broadcast
 
 MOVEMENT_KEY = ["card_no", "txn_no"]
 
@@ -23,7 +23,7 @@ def distinct_movements(txns: DataFrame, lo=None, hi=None) -> DataFrame:
     return txns.dropDuplicates(MOVEMENT_KEY)
 
 
-def with_holder(movements: DataFrame, cards: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def with_holder(movements: DataFrame, cards: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Attach the holder run of registered cards (inner join; unregistered cards drop).
 
     The card table grows with the data, so it is broadcast only below the row
@@ -34,7 +34,7 @@ def with_holder(movements: DataFrame, cards: DataFrame, max_rows: int = BROADCAS
 
 
 def with_client(df: DataFrame, clients: DataFrame, columns: list[str],
-                max_rows: int = BROADCAST_MAX_ROWS, how: str = "inner") -> DataFrame:
+                max_rows: int | None = None, how: str = "inner") -> DataFrame:
     """Attach client columns by run."""
     return df.join(bounded_broadcast(clients.select("run", *columns), max_rows), "run", how)
 

@@ -19,6 +19,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Tables that grow with the data are broadcast only behind an explicit
+    # row-count check (``operators.joins``).  Besides that, Spark may broadcast
+    # a plain scan whose files total under 10 MB, and adaptive execution a side
+    # whose shuffle output it has measured under 32 MB.
+    "spark.sql.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
