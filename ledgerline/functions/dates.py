@@ -125,6 +125,13 @@ def shift_period(period: int, months: int) -> int:
     return (idx // 12) * 100 + idx % 12 + 1
 
 
+def shift_periods(col: str | Column, months: int) -> Column:
+    """Shift a ``YYYYMM`` number column by whole months, crossing years."""
+    c = F.col(col) if isinstance(col, str) else col
+    idx = period_index(c) + months
+    return (F.floor(idx / 12) * 100 + F.pmod(idx, F.lit(12)) + 1).cast("long")
+
+
 def period_of(col: str | Column) -> Column:
     """The ``YYYYMM`` number of a timestamp's month."""
     c = F.col(col) if isinstance(col, str) else col

@@ -45,6 +45,25 @@ def classify_text(text: Column, rules: Sequence[tuple[Sequence[str], object]], d
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
 
 
+def rate_lookup(label: Column, rates: dict, default=0) -> Column:
+    """Value for an exact label from a small mapping, ``default`` for any other label."""
+    expr = None
+    for key, value in rates.items():
+        cond = label == F.lit(key)
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
+    return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+
+
+def decision_table(rules: Sequence[tuple[Column, object]], default=None) -> Column:
+    """First rule whose condition holds gives the outcome (an ordered ``when`` chain)."""
+    expr = None
+    for cond, value in rules:
+        v = value if isinstance(value, Column) else F.lit(value)
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+    d = default if isinstance(default, Column) else F.lit(default)
+    return expr.otherwise(d) if expr is not None else d
+
+
 # Movement kinds --------------------------------------------------------------
 
 # Points categories by first match on the upper-cased kind name.

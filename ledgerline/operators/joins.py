@@ -71,6 +71,20 @@ def dimension_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
     return fact.join(bounded_broadcast(dim, max_rows), on, how)
 
 
+def snowflake_join(fact: DataFrame, dims: list[tuple]) -> DataFrame:
+    """Chain of lookups: ``dims`` is a list of ``(dim, on)`` or ``(dim, on, how)``.
+
+    Each dimension is broadcast only when its size is proven small; the
+    rest are shuffle joins left to adaptive execution.
+    """
+    out = fact
+    for item in dims:
+        dim, on = item[0], item[1]
+        how = item[2] if len(item) > 2 else "inner"
+        out = dimension_join(out, dim, on, how)
+    return out
+
+
 def attach_total(df: DataFrame, facts: DataFrame, keys: list[str], agg: Column, name: str,
                  default=0) -> DataFrame:
     """Attach a per-key aggregate of ``facts`` to ``df``; ``default`` where nothing matches.

@@ -184,13 +184,25 @@ def advance_levy_summary(txns: DataFrame, cards: DataFrame, clients: DataFrame,
     return _levy_summary_from(detail, scoped)
 
 
+def transaction_report(detail: DataFrame, by_txn_no: bool = True, format_date: bool = False) -> DataFrame:
+    """A movement detail listed by time, RUN and (optionally) movement number.
+
+    With ``format_date`` the time is shown as DD/MM/YYYY in a ``txn_date``
+    column in place of ``txn_at``.
+    """
+    order = [F.col("txn_at").asc_nulls_last(), F.col("run").asc_nulls_last()]
+    if by_txn_no:
+        order.append(F.col("txn_no").asc_nulls_last())
+    listed = detail.orderBy(*order)
+    if not format_date:
+        return listed
+    return listed.select(*[F.date_format("txn_at", "dd/MM/yyyy").alias("txn_date") if c == "txn_at"
+                           else F.col(c) for c in detail.columns])
+
+
 def advance_levy_report(detail: DataFrame) -> DataFrame:
     """The levy detail by date, RUN and movement number, with the date as DD/MM/YYYY."""
-    return (detail.orderBy(F.col("txn_at").asc_nulls_last(), F.col("run").asc_nulls_last(),
-                           F.col("txn_no").asc_nulls_last())
-                  .select("run", "run_check", "card_no", "txn_no",
-                          F.date_format("txn_at", "dd/MM/yyyy").alias("txn_date"),
-                          "txn_kind", "total_amount", "levy"))
+    return transaction_report(detail, by_txn_no=True, format_date=True)
 
 
 def levy_monthly_report(summary: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import in_window, whole_years, year_bounds
 from ledgerline.functions.ids import run_padded8
 from ledgerline.functions.names import fold, name_fixed
+from ledgerline.functions.rules import decision_table, rate_lookup
 from ledgerline.operators.filters import late_rows
 from ledgerline.operators.joins import bounded_broadcast, collect_bounded, join_on_parsed_id
 
@@ -75,23 +76,18 @@ def _c(col) -> Column:
 
 def specialty_fine_rate(name) -> Column:
     """Daily fine for a specialty label (folded before matching)."""
-    folded = fold(_c(name))
-    expr = None
-    for label, rate in SPECIALTY_DAILY_RATES.items():
-        expr = F.when(folded == label, F.lit(rate)) if expr is None else expr.when(folded == label, F.lit(rate))
-    return expr.otherwise(F.lit(0)).cast("long")
+    return rate_lookup(fold(_c(name)), SPECIALTY_DAILY_RATES, 0).cast("long")
 
 
 def unit_destination(unit_name, visits) -> Column:
     """Destination label for a unit and a yearly visit count."""
     folded = fold(_c(unit_name))
     low = _c(visits) <= VISIT_THRESHOLD
-    expr = None
-    for names, at_most, above in UNIT_DESTINATION_RULES:
-        value = F.when(low, F.lit(DESTINATIONS[at_most])).otherwise(F.lit(DESTINATIONS[above]))
-        cond = folded.isin(names)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(F.lit(DESTINATIONS[DEFAULT_DESTINATION]))
+    return decision_table(
+        [(folded.isin(names),
+          F.when(low, F.lit(DESTINATIONS[at_most])).otherwise(F.lit(DESTINATIONS[above])))
+         for names, at_most, above in UNIT_DESTINATION_RULES],
+        DESTINATIONS[DEFAULT_DESTINATION])
 
 
 def _from_end(text: Column, k: int) -> Column:

@@ -148,9 +148,15 @@ def latest_instalment(instalments: DataFrame) -> DataFrame:
         .select("loan_no", "instalment_no", "due_on", "amount")
 
 
-def instalment_tail(instalments: DataFrame, span: int = 2) -> DataFrame:
-    """Rows numbered within ``span`` of their loan's highest number, in schedule order."""
-    tail = tail_per_key(instalments.select(*INSTALMENT_COLUMNS), ["loan_no"], "instalment_no", span)
+def instalment_tail(instalments: DataFrame, span: int = 2, loan_nos: list[int] | None = None) -> DataFrame:
+    """Rows numbered within ``span`` of their loan's highest number, in schedule order.
+
+    ``loan_nos`` limits the report to listed loans (the filter reaches the scan).
+    """
+    rows = instalments.select(*INSTALMENT_COLUMNS)
+    if loan_nos is not None:
+        rows = rows.filter(F.col("loan_no").isin(list(loan_nos)))
+    tail = tail_per_key(rows, ["loan_no"], "instalment_no", span)
     return tail.orderBy(F.col("loan_no").asc_nulls_last(), F.col("due_on").asc_nulls_last(),
                         F.col("instalment_no").asc_nulls_last())
 

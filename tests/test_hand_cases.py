@@ -264,3 +264,27 @@ def test_late_payment_fine_with_age_discount(spark):
                                      "age_low long, age_high long, discount_pct decimal(9,4)")
     got = clinic.late_payment_fines(payments, visits, patients, specs, bands_df, 1998).collect()
     assert [(r.visit_id, r.days_late, r.fine) for r in got] == [(1, 10, 10_800)]
+
+
+def test_period_shifts_cross_years(spark):
+    from ledgerline.functions.dates import shift_period, shift_periods
+
+    rows = spark.createDataFrame([(202601,), (202512,), (199801,)], "p long")
+    got = [r[0] for r in rows.select(shift_periods("p", -1)).collect()]
+    assert got == [202512, 202511, 199712]
+    assert shift_period(202601, -2) == 202511 and shift_period(202511, 2) == 202601
+
+
+def test_tail_report_for_listed_loans(spark):
+    sched = df(spark, "loan_instalment", [(1, n, D(2025, n, 1), 10, None, None, None, None) for n in (1, 2, 3, 5)]
+               + [(2, 1, D(2025, 1, 1), 10, None, None, None, None)])
+    got = [(r.loan_no, r.instalment_no) for r in loans.instalment_tail(sched, loan_nos=[1]).collect()]
+    assert got == [(1, 3), (1, 5)]
+
+
+def test_transaction_report_orders_and_formats(spark):
+    rows = spark.createDataFrame([(2, "b", 5, D(2020, 1, 2)), (1, "a", 7, D(2020, 1, 2)), (1, "a", 6, D(2020, 1, 1))],
+                                 "run long, run_check string, txn_no long, txn_at timestamp_ntz")
+    got = cards.transaction_report(rows, format_date=True).collect()
+    assert [(r.run, r.txn_no, r.txn_date) for r in got] == [(1, 6, "01/01/2020"), (1, 7, "02/01/2020"),
+                                                            (2, 5, "02/01/2020")]

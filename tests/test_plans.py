@@ -39,3 +39,20 @@ def test_month_window_is_pushed_for_loan_arrears(spark, sf0001):
 def test_no_unpartitioned_window(spark, sf0001):
     plan = _plan(loans.instalment_tail_job(spark, sf0001))
     assert "SinglePartition" not in plan
+
+
+def _all_jobs():
+    from ledgerline.plans import cards, credit, loans, staff
+
+    for module in (cards, credit, loans, staff):
+        for name in sorted(dir(module)):
+            if name.endswith("_job") and name not in ("levy_summary_month_replace_job",):
+                yield getattr(module, name)
+
+
+@pytest.mark.parametrize("job", list(_all_jobs()), ids=lambda j: j.__name__)
+def test_no_cartesian_product_or_python(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    assert "CartesianProduct" not in plan
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
+        assert marker not in plan
