@@ -112,12 +112,11 @@ def publish_card_points(spark: SparkSession, base: str, root: str, as_of=POINTS_
     """Write detail and summary as one version under ``root`` (readers switch together)."""
     t = Tables(spark, base)
     detail = card_points(t.card_txn, t.credit_card, t.bank_client, t.client_kind, t.txn_kind, as_of)
-    version_root = scratch_path(spark, "card-points-stage")
-    detail.write.parquet(version_root)
-    staged = spark.read.parquet(version_root)
-    summary = card_points_summary(t.card_txn, t.credit_card, t.bank_client, t.client_kind,
-                                  t.txn_kind, as_of, detail=staged)
-    return sinks.publish_checked(spark, root, {"detail": staged, "summary": summary})
+    return sinks.publish_checked(spark, root, {
+        "detail": detail,
+        "summary": lambda staged: card_points_summary(t.card_txn, t.credit_card, t.bank_client,
+                                                      t.client_kind, t.txn_kind, as_of,
+                                                      detail=staged["detail"])})
 
 
 # Banded levy ------------------------------------------------------------------
@@ -212,16 +211,16 @@ def levy_monthly_report(summary: DataFrame) -> DataFrame:
 
 
 def publish_advance_levy(spark: SparkSession, base: str, root: str, as_of=LEVY_AS_OF) -> str:
-    """Stage detail and summary, check the bands, then publish both together."""
+    """Check the bands, then stage detail and summary (from the staged detail) and publish both."""
     t = Tables(spark, base)
+    problems = validate_bands(t.levy_band).limit(5).collect()
+    if problems:
+        raise LevyError(f"levy_band has problems, e.g. {problems[:3]}")
     detail, scoped = _levy_detail(t.card_txn, t.credit_card, t.bank_client, t.txn_kind,
                                   t.levy_band, as_of)
-    stage = scratch_path(spark, "advance-levy-stage")
-    detail.write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    summary = _levy_summary_from(staged, scoped)
-    return sinks.publish_checked(spark, root, {"detail": staged, "summary": summary},
-                                 {"bands": lambda _: validate_bands(t.levy_band)})
+    return sinks.publish_checked(spark, root, {
+        "detail": detail,
+        "summary": lambda staged: _levy_summary_from(staged["detail"], scoped)})
 
 
 # Reconciled levy ----------------------------------------------------------------

@@ -58,11 +58,13 @@ def _stored(spark: SparkSession, table: str) -> DataFrame | None:
 
 def write_new_movements(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """Store the batch's movements that no earlier batch stored; returns what was stored."""
-    rows = (batch.select(*MOVEMENT_COLUMNS).dropDuplicates(KEY)
-                 .withColumn("month", (F.year("txn_at") * 100 + F.month("txn_at")).cast("long")))
+    month = (F.year("txn_at") * 100 + F.month("txn_at")).cast("long")
+    rows = batch.select(*MOVEMENT_COLUMNS).dropDuplicates(KEY).withColumn("month", month)
     stored = _stored(spark, table)
     if stored is not None:
-        months = [r[0] for r in rows.select("month").distinct().collect()]
+        # The batch's months come from a one-column read of the raw batch, so
+        # the de-duplication shuffle runs only once, for the write below.
+        months = [r[0] for r in batch.select(month.alias("month")).distinct().collect()]
         earlier = (stored.filter((F.col("batch_id") < batch_id) & F.col("month").isin(months))
                          .select(*KEY, "month"))
         rows = rows.join(earlier, [*KEY, "month"], "left_anti")
