@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns for its default parameters.
+"""SQL (DuckDB dialect) stating what each job returns for its default parameters.
 
 Each ``<query>.sql`` file is written independently of the Spark code and reads
 the bank tables as views named after them; the tests compare the two.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 

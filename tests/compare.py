@@ -1,4 +1,4 @@
-"""Helpers comparing a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Helpers comparing a Spark result with DuckDB SQL of the expected result over the same Parquet tables."""
 
 from __future__ import annotations
 

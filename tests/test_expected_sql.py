@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns what the SQL states, on regular and odd tables."""
+"""Every job with expected-result SQL returns what the SQL states, on regular and odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from ledgerline.plans import cards, credit, loans, staff
-from ledgerline.plans.sql import available, reference_sql
+from ledgerline.plans.sql import available, expected_sql
 from ledgerline.streaming import levy_stream, movement_load
 from tests.compare import compare, duck_connection
 
@@ -36,20 +36,20 @@ def duck_odd(odd_dir):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, duck_sf001, name):
-    problems = compare(_job(name)(spark, sf001), duck_sf001, reference_sql(name), ordered=name in ORDERED)
+def test_matches_expected_sql(spark, sf001, duck_sf001, name):
+    problems = compare(_job(name)(spark, sf001), duck_sf001, expected_sql(name), ordered=name in ORDERED)
     assert not problems, problems
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, duck_odd, name):
-    problems = compare(_job(name)(spark, odd_dir), duck_odd, reference_sql(name), ordered=name in ORDERED)
+def test_matches_expected_sql_on_odd_tables(spark, odd_dir, duck_odd, name):
+    problems = compare(_job(name)(spark, odd_dir), duck_odd, expected_sql(name), ordered=name in ORDERED)
     assert not problems, problems
 
 
 def test_stream_summary_equals_batch_summary(spark, sf001, duck_sf001):
     got = levy_stream.advance_levy_summary_stream_job(spark, sf001)
-    assert not compare(got, duck_sf001, reference_sql("advance_levy_summary"))
+    assert not compare(got, duck_sf001, expected_sql("advance_levy_summary"))
 
 
 def test_results_do_not_depend_on_partition_count(spark, sf001):
