@@ -4,9 +4,9 @@ The raw files are read as a file stream with the declared schema; progress is
 kept in a streaming checkpoint, so each run takes only files not yet
 processed and a restart resumes where the last committed batch ended.
 
-Each micro-batch is written by ``foreachBatch`` into its own folder
-``batch_id=<n>/month=<yyyymm>``.  A batch that is replayed after a failure
-overwrites exactly its own folder, so nothing is written twice.  Copies are
+Each micro-batch is written by ``foreachBatch`` into its own folders
+``month=<yyyymm>/batch_id=<n>``.  A batch that is replayed after a failure
+overwrites exactly its own folders, so nothing is written twice.  Copies are
 dropped within the batch, and movements already stored by earlier batches
 are removed with an anti join that reads only the months the batch touches
 (copies share ``txn_at``, hence the month), so the work per batch grows with
@@ -45,33 +45,54 @@ def _as_glob(path: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}" if name else path
 
 
-def _stored(spark: SparkSession, table: str) -> DataFrame | None:
+STORED_SCHEMA = T.StructType(TABLES["card_txn"].fields + [T.StructField("month", T.LongType()),
+                                                           T.StructField("batch_id", T.LongType())])
+
+
+def _fs(spark: SparkSession, path: str):
     from ledgerline.sources.sinks import _hadoop_fs
 
-    fs, path, _ = _hadoop_fs(spark, table)
-    if not fs.exists(path) or not fs.listStatus(path):
+    return _hadoop_fs(spark, path)
+
+
+def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    if not paths:
+        return []
+    fs, _, jvm = _fs(spark, paths[0])
+    return [p for p in paths if fs.exists(jvm.org.apache.hadoop.fs.Path(p))]
+
+
+def _read_stored(spark: SparkSession, table: str, paths: list[str]) -> DataFrame | None:
+    found = _existing(spark, paths)
+    if not found:
         return None
-    schema = T.StructType(TABLES["card_txn"].fields + [T.StructField("batch_id", T.LongType()),
-                                                       T.StructField("month", T.LongType())])
-    return spark.read.schema(schema).option("basePath", table).parquet(table)
+    return spark.read.schema(STORED_SCHEMA).option("basePath", table).parquet(*found)
 
 
 def write_new_movements(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
-    """Store the batch's movements that no earlier batch stored; returns what was stored."""
+    """Store the batch's movements that no earlier batch stored; returns what was stored.
+
+    The table is laid out as ``month=<yyyymm>/batch_id=<n>``: only the folders
+    of the months the batch touches are listed and read, and the batch's own
+    folders are replaced on a replay (dynamic partition overwrite).
+    """
+    table = table.rstrip("/")
     month = (F.year("txn_at") * 100 + F.month("txn_at")).cast("long")
-    rows = batch.select(*MOVEMENT_COLUMNS).dropDuplicates(KEY).withColumn("month", month)
-    stored = _stored(spark, table)
-    if stored is not None:
-        # The batch's months come from a one-column read of the raw batch, so
-        # the de-duplication shuffle runs only once, for the write below.
-        months = [r[0] for r in batch.select(month.alias("month")).distinct().collect()]
-        earlier = (stored.filter((F.col("batch_id") < batch_id) & F.col("month").isin(months))
-                         .select(*KEY, "month"))
-        rows = rows.join(earlier, [*KEY, "month"], "left_anti")
-    out = f"{table.rstrip('/')}/batch_id={batch_id}"
-    rows.write.mode("overwrite").partitionBy("month").parquet(out)
-    written = T.StructType(TABLES["card_txn"].fields + [T.StructField("month", T.LongType())])
-    return spark.read.schema(written).parquet(out).select(*MOVEMENT_COLUMNS)
+    # The batch's months come from a one-column read of the raw batch, so the
+    # de-duplication shuffle runs only once, for the write below.
+    months = sorted(r[0] for r in batch.select(month.alias("month")).distinct().collect())
+    rows = (batch.select(*MOVEMENT_COLUMNS).dropDuplicates(KEY)
+                 .withColumn("month", month).withColumn("batch_id", F.lit(batch_id).cast("long")))
+    earlier = _read_stored(spark, table, [f"{table}/month={m}" for m in months])
+    if earlier is not None:
+        seen = earlier.filter(F.col("batch_id") < batch_id).select(*KEY, "month")
+        rows = rows.join(seen, [*KEY, "month"], "left_anti")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month", "batch_id").parquet(table))
+    written = _read_stored(spark, table, [f"{table}/month={m}/batch_id={batch_id}" for m in months])
+    if written is None:
+        return spark.createDataFrame([], TABLES["card_txn"])
+    return written.select(*MOVEMENT_COLUMNS)
 
 
 def load_card_movements(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -87,7 +108,7 @@ def load_card_movements(spark: SparkSession, source: str, table: str, checkpoint
 
 
 def read_movements(spark: SparkSession, table: str) -> DataFrame:
-    stored = _stored(spark, table)
+    stored = _read_stored(spark, table.rstrip("/"), [table.rstrip("/")])
     if stored is None:
         return spark.createDataFrame([], TABLES["card_txn"])
     return stored.select(*MOVEMENT_COLUMNS)
