@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions import rules
 from ledgerline.functions.dates import (in_window, month_bounds, month_key, month_key_order,
-                                        to_datetime, year_bounds)
+                                        to_datetime, ts_literal, year_bounds)
 from ledgerline.operators.aggregates import (active_months, below_peak, monthly_pivot,
                                              monthly_summary_dense, monthly_summary_sparse)
 from ledgerline.operators.bands import band_first, band_matches, load_bands, validate_bands
@@ -369,13 +369,17 @@ def cards_below_peak(txns: DataFrame, cards: DataFrame, year: int = ACTIVITY_YEA
 
 
 def _parse_month(month) -> tuple[int, int]:
+    """``(year, month)`` from a tuple, ``YYYY-MM``, ``MMYYYY`` or ``YYYYMM`` text.
+
+    Six digits whose first two form a month (01-12) read as ``MMYYYY``.
+    """
     if isinstance(month, tuple):
         return month
-    text = str(month)
+    text = str(month).strip()
     if "-" in text:
         y, m = text.split("-")[:2]
         return int(y), int(m)
-    if len(text) == 6 and text[:2].isdigit() and int(text[:2]) <= 12 and not text.startswith("20"):
+    if len(text) == 6 and text.isdigit() and 1 <= int(text[:2]) <= 12:
         return int(text[2:]), int(text[:2])
     return int(text[:4]), int(text[4:6])
 
@@ -385,8 +389,6 @@ def idle_cards_in_month(txns: DataFrame, cards: DataFrame, month=ACTIVITY_MONTH)
     y, m = _parse_month(month)
     prev_lo, _ = month_bounds(y, m, -1)
     cur_lo, cur_hi = month_bounds(y, m)
-    from ledgerline.functions.dates import ts_literal
-
     flags = (txns.select("card_no", "txn_at").filter(in_window("txn_at", prev_lo, cur_hi))
                  .groupBy("card_no")
                  .agg(F.max(F.col("txn_at") < ts_literal(cur_lo)).alias("used_prev"),

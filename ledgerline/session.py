@@ -55,13 +55,15 @@ def build_session(master: str | None = None, app_name: str = "ledgerline",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at storage every executor can reach;
-    it is only filled in here (with a fresh local folder) when it is unset,
-    which is the case for local runs and tests.
+    On a cluster this setting must point at storage every executor can reach,
+    and an unset value is an error.  Only in local mode is an unset value
+    filled in with a fresh temporary folder (local runs and tests).
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage all executors share")
         current = tempfile.mkdtemp(prefix="ledgerline-ckpt-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():
