@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import shift_period
 from ledgerline.functions.ids import run_grouped
 from ledgerline.functions.names import name_compact
+from ledgerline.operators.windows import missed_periods
 from ledgerline.sources import sinks
 
 UNIT = ["building_id", "unit_no"]
@@ -60,10 +61,8 @@ def _missed(charges: DataFrame, payments: DataFrame, period: int) -> DataFrame:
     # Null-safe: a unit whose building is unknown still matches its own payments.
     on = [due[c].eqNullSafe(flags[f"__{c}"]) for c in UNIT]
     flagged = due.join(flags, on, "left").drop(*[f"__{c}" for c in UNIT])
-    paid_prev = F.coalesce(F.col("paid_prev"), F.lit(False))
-    paid_prev2 = F.coalesce(F.col("paid_prev2"), F.lit(False))
-    return (flagged.filter(~paid_prev)
-                   .withColumn("missed", F.when(paid_prev2, 1).otherwise(2).cast("int")))
+    return missed_periods(flagged, F.coalesce(F.col("paid_prev"), F.lit(False)),
+                          F.coalesce(F.col("paid_prev2"), F.lit(False)))
 
 
 def arrears_fines(charges: DataFrame, payments: DataFrame, period: int, uf: int) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgerline.functions import rules
 from ledgerline.functions.dates import in_window, period_bounds, period_of, shift_period, year_bounds
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.gates import first_failure
-from ledgerline.operators.windows import extend_schedule, latest_per_key, tail_per_key
+from ledgerline.operators.windows import extend_schedule, latest_per_key, missed_periods, tail_per_key
 from ledgerline.operators.filters import late_rows
 from ledgerline.schemas import INSTALMENT_COLUMNS
 from ledgerline.sources import sinks
@@ -184,9 +184,9 @@ def loan_arrears(instalments: DataFrame, period: int = ARREARS_PERIOD) -> DataFr
         F.max(F.col("p") == period).alias("due_now"),
         F.max((F.col("p") == prev) & paid).alias("paid_prev"),
         F.max((F.col("p") == prev2) & paid).alias("paid_prev2"))
-    return (flags.filter(F.col("due_now") & ~F.col("paid_prev"))
-                 .select("loan_no", F.lit(period).cast("long").alias("period"),
-                         F.when(F.col("paid_prev2"), 1).otherwise(2).cast("int").alias("missed")))
+    due = flags.filter(F.col("due_now"))
+    return (missed_periods(due, F.col("paid_prev"), F.col("paid_prev2"))
+            .select("loan_no", F.lit(period).cast("long").alias("period"), "missed"))
 
 
 # Entry points over a folder of tables ----------------------------------------------
