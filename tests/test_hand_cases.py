@@ -288,3 +288,14 @@ def test_transaction_report_orders_and_formats(spark):
     got = cards.transaction_report(rows, format_date=True).collect()
     assert [(r.run, r.txn_no, r.txn_date) for r in got] == [(1, 6, "01/01/2020"), (1, 7, "02/01/2020"),
                                                             (2, 5, "02/01/2020")]
+
+
+def test_rewards_for_typed_runs(spark):
+    clients = df(spark, "bank_client", [(1, 1234567, "k", "Ana", None, "Soto", None, 20),
+                                        (2, 7654321, "3", "Juan", None, "Rey", None, 20)])
+    kinds = df(spark, "client_kind", [(20, "Independiente")])
+    loans_df = df(spark, "loan", [(1, 1, 1, 250_000, D(2024, 5, 2), D(2024, 5, 2))])
+    runs = spark.createDataFrame([("1.234.567-K",), ("1234567k",), ("7.654.321-4",), ("bad",), ("9.999.999-9",)],
+                                 "run_text string")
+    got = credit.credit_rewards(clients, kinds, loans_df, "2025-03-10", runs=runs).collect()
+    assert [(r.client_no, r.reward) for r in got] == [(1, 2 * 1200 + 2 * 100)]
