@@ -19,6 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     # Tables that grow with the data are broadcast only behind an explicit
     # row-count check (``operators.joins``).  Besides that, Spark may broadcast
     # a plain scan whose files total under 10 MB, and adaptive execution a side
@@ -32,18 +33,33 @@ RECOMMENDED_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200) -> int:
+    """Shuffle partitions so that each holds about 128 MB of the input.
+
+    Adaptive execution coalesces partitions that turn out small, so erring on
+    the high side is cheap; too few partitions would spill at scale.
+    """
+    return max(minimum, -(-int(input_bytes) // TARGET_PARTITION_BYTES))
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerline",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, input_bytes: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    On a cluster leave ``master`` unset so the launcher decides; size
-    ``shuffle_partitions`` to the input (roughly input bytes / 128 MB).
+    On a cluster leave ``master`` unset so the launcher decides, and pass
+    ``input_bytes`` (the size of the largest table a job reads) or an explicit
+    ``shuffle_partitions``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if shuffle_partitions is None and input_bytes:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
