@@ -36,13 +36,16 @@ RECOMMENDED_CONF = {
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
-def shuffle_partitions_for(input_bytes: int, minimum: int = 200) -> int:
-    """Shuffle partitions so that each holds about 128 MB of the input.
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200, maximum: int = 50_000) -> int:
+    """Shuffle partitions so that each holds about 128 MB of the input, within bounds.
 
     Adaptive execution coalesces partitions that turn out small, so erring on
-    the high side is cheap; too few partitions would spill at scale.
+    the high side is cheap; too few partitions would spill at scale.  The
+    upper bound keeps the shuffle bookkeeping manageable: the jobs shuffle a
+    fraction of their input (one year, few columns), so 50,000 partitions
+    still stay near the target size for a 100 TB table.
     """
-    return max(minimum, -(-int(input_bytes) // TARGET_PARTITION_BYTES))
+    return min(maximum, max(minimum, -(-int(input_bytes) // TARGET_PARTITION_BYTES)))
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerline",
