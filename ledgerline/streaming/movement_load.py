@@ -81,8 +81,15 @@ def write_new_movements(spark: SparkSession, batch: DataFrame, batch_id: int, ta
     # The batch's months come from a one-column read of the raw batch, so the
     # de-duplication shuffle runs only once, for the write below.
     months = sorted(r[0] for r in batch.select(month.alias("month")).distinct().collect())
-    rows = (batch.select(*MOVEMENT_COLUMNS).dropDuplicates(KEY)
-                 .withColumn("month", month).withColumn("batch_id", F.lit(batch_id).cast("long")))
+    # One range shuffle on (month, card_no, txn_no) serves both the removal of
+    # copies (copies share their month) and the write: each task holds a
+    # contiguous run of months, so a batch writes about one file per task and
+    # month boundary instead of one per task and month.  The full key keeps a
+    # busy card splittable.
+    rows = (batch.select(*MOVEMENT_COLUMNS).withColumn("month", month)
+                 .repartitionByRange("month", "card_no", "txn_no")
+                 .dropDuplicates(["month", *KEY])
+                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
     earlier = _read_stored(spark, table, [f"{table}/month={m}" for m in months])
     if earlier is not None:
         seen = earlier.filter(F.col("batch_id") < batch_id).select(*KEY, "month")
