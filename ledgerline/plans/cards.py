@@ -56,19 +56,17 @@ def _kind_flags(client_kinds: DataFrame) -> DataFrame:
 
 # Points ------------------------------------------------------------------------
 
-def card_points(txns: DataFrame, cards: DataFrame, clients: DataFrame, client_kinds: DataFrame,
-                txn_kinds: DataFrame, as_of=POINTS_AS_OF) -> DataFrame:
-    """Points per movement of the year before ``as_of``.
-
-    ``points = floor(amount / 100000) * (250 + extra)``; ``extra`` comes from
-    the holder's yearly total over all registered cards and kinds, and only
-    for client kinds that earn extra points.
-    """
+def held_movements(txns: DataFrame, cards: DataFrame, as_of=POINTS_AS_OF) -> DataFrame:
+    """Distinct movements of the year before ``as_of`` on registered cards, with the holder run."""
     lo, hi = year_bounds(as_of, -1)
     movements = distinct_movements(
         txns.select("card_no", "txn_no", "txn_at", "txn_kind_id", "amount"), lo, hi)
-    held = with_holder(movements, cards)
+    return with_holder(movements, cards)
+
 
+def points_from_held(held: DataFrame, clients: DataFrame, client_kinds: DataFrame,
+                     txn_kinds: DataFrame) -> DataFrame:
+    """Points per held movement; the holder's yearly total is taken over ``held``."""
     # One row per holder: check character, kind flag and yearly total -> extra.
     totals = held.groupBy("run").agg(F.sum("amount").alias("year_total"))
     holders = (clients.select("run", "run_check", "client_kind_id")
@@ -84,6 +82,18 @@ def card_points(txns: DataFrame, cards: DataFrame, clients: DataFrame, client_ki
     return detail.select(*DETAIL_COLUMNS, "amount", points.alias("points"))
 
 
+def card_points(txns: DataFrame, cards: DataFrame, clients: DataFrame, client_kinds: DataFrame,
+                txn_kinds: DataFrame, as_of=POINTS_AS_OF) -> DataFrame:
+    """Points per movement of the year before ``as_of``.
+
+    ``points = floor(amount / 100000) * (250 + extra)``; ``extra`` comes from
+    the holder's yearly total over all registered cards and kinds, and only
+    for client kinds that earn extra points.  Lazily, the year is read twice
+    (detail and totals); :func:`publish_card_points` stages it once instead.
+    """
+    return points_from_held(held_movements(txns, cards, as_of), clients, client_kinds, txn_kinds)
+
+
 POINTS_SUMMARY_COLUMNS = ["month_year", "purchase_amount", "purchase_points", "advance_amount",
                           "advance_points", "super_amount", "super_points"]
 
@@ -111,12 +121,22 @@ def card_points_summary(txns: DataFrame, cards: DataFrame, clients: DataFrame,
 def publish_card_points(spark: SparkSession, base: str, root: str, as_of=POINTS_AS_OF) -> str:
     """Write detail and summary as one version under ``root`` (readers switch together)."""
     t = Tables(spark, base)
-    detail = card_points(t.card_txn, t.credit_card, t.bank_client, t.client_kind, t.txn_kind, as_of)
-    return sinks.publish_checked(spark, root, {
-        "detail": detail,
-        "summary": lambda staged: card_points_summary(t.card_txn, t.credit_card, t.bank_client,
-                                                      t.client_kind, t.txn_kind, as_of,
-                                                      detail=staged["detail"])})
+    # The year's distinct, card-joined movements are written once to the
+    # shared checkpoint folder; totals and detail both read that copy, so the
+    # year is de-duplicated (shuffled) once.  The copy is removed afterwards.
+    stage = scratch_path(spark, "card-points-held")
+    held_movements(t.card_txn, t.credit_card, as_of).write.parquet(stage)
+    try:
+        held = spark.read.parquet(stage)
+        detail = points_from_held(held, t.bank_client, t.client_kind, t.txn_kind)
+        return sinks.publish_checked(spark, root, {
+            "detail": detail,
+            "summary": lambda staged: card_points_summary(t.card_txn, t.credit_card, t.bank_client,
+                                                          t.client_kind, t.txn_kind, as_of,
+                                                          detail=staged["detail"])})
+    finally:
+        fs, path, _ = sinks._hadoop_fs(spark, stage)
+        fs.delete(path, True)
 
 
 # Banded levy ------------------------------------------------------------------

@@ -41,6 +41,7 @@ def test_points_detail_and_summary_are_published_together(spark, sf0001, scratch
     cards.publish_card_points(spark, sf0001, root)
     detail = sinks.read_published(spark, root, "detail")
     summary = sinks.read_published(spark, root, "summary")
+    assert sorted(map(tuple, detail.collect())) == sorted(map(tuple, cards.card_points_job(spark, sf0001).collect()))
     total = sum(r.points for r in detail.select("points").collect())
     assert total == sum(r.purchase_points + r.advance_points + r.super_points for r in summary.collect())
 
