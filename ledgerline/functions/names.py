@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Precomposed accented capitals and their plain letters, for folding names.
@@ -50,3 +50,21 @@ def name_upper_joined(first, middle, last, mother, width: int | None = None) ->
     """Upper-cased parts, null as empty, single-space joined, outer spaces trimmed, cut."""
     whole = F.trim(F.upper(F.concat_ws(" ", *[_blank(_c(p)) for p in (first, middle, last, mother)])))
     return F.substring(whole, 1, width) if width else whole
+
+
+def full_names(df: DataFrame, parts: tuple[str, str, str, str], out: str, style: str = "fixed",
+               width: int | None = None) -> DataFrame:
+    """Add a full-name column in the ``fixed``, ``compact`` or ``upper`` style."""
+    styles = {"fixed": name_fixed, "compact": name_compact}
+    if style == "upper":
+        return df.withColumn(out, name_upper_joined(*parts, width=width))
+    c = styles[style](*parts)
+    return df.withColumn(out, F.substring(c, 1, width) if width else c)
+
+
+def fold_text(df: DataFrame, columns: list[str], wide: bool = True, suffix: str = "_folded") -> DataFrame:
+    """Add folded copies of ``columns`` (wide map for names and labels, narrow for statuses)."""
+    src, dst = (FOLD_WIDE_FROM, FOLD_WIDE_TO) if wide else (FOLD_STATUS_FROM, FOLD_STATUS_TO)
+    for c in columns:
+        df = df.withColumn(f"{c}{suffix}", fold(c, src, dst))
+    return df

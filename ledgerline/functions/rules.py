@@ -146,6 +146,15 @@ def floor_div(amount: Column, divisor: int) -> Column:
     return ((amount - F.pmod(amount, F.lit(divisor))) / F.lit(divisor)).cast("long")
 
 
+def tiered_points(df, amount: str, basis: str, eligible: str, out: str = "points",
+                  tiers=POINTS_EXTRA_TIERS, block: int = POINTS_BLOCK, base: int = POINTS_BASE):
+    """``floor(amount / block) * (base + tier bonus)``; the bonus comes from ``basis``
+    (for example a yearly total) and applies only where ``eligible`` is true."""
+    bonus = F.when(F.col(eligible), tier_value(F.col(basis), tiers)).otherwise(0)
+    blocks = floor_div(F.coalesce(F.col(amount), F.lit(0)), block)
+    return df.withColumn(out, (blocks * (F.lit(base) + bonus)).cast("long"))
+
+
 # Loan deferral classes --------------------------------------------------------
 
 # Product classes by first match on the upper-cased product name.

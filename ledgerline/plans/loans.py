@@ -68,9 +68,15 @@ def _checked_requests(requests: DataFrame, loans: DataFrame, products: DataFrame
     return checked.withColumn("class", cls).withColumn("rate", rate).withColumn("reason", reason)
 
 
+def validate_requests(requests, loans, products, instalments) -> DataFrame:
+    """Every request with its product class, rate and first failing reason (null when accepted)."""
+    checked = _checked_requests(requests, loans, products, instalments)
+    return checked.select(*REQUEST_COLUMNS, "class", "rate", "reason")
+
+
 def deferral_rejects(requests, loans, products, instalments) -> DataFrame:
     """Requests that cannot be applied, each with its first failing reason."""
-    checked = _checked_requests(requests, loans, products, instalments)
+    checked = validate_requests(requests, loans, products, instalments)
     return checked.filter(F.col("reason").isNotNull()).select(*REQUEST_COLUMNS, "reason")
 
 
@@ -161,6 +167,11 @@ def instalment_tail(instalments: DataFrame, span: int = 2, loan_nos: list[int] |
                         F.col("instalment_no").asc_nulls_last())
 
 
+def schedule_tail_report(instalments: DataFrame, loan_nos: list[int]) -> DataFrame:
+    """The last instalments (within two of the highest number) of the listed loans, in order."""
+    return instalment_tail(instalments, 2, loan_nos)
+
+
 def late_instalments(instalments: DataFrame) -> DataFrame:
     """Instalments paid on a calendar day after the due day, with days late."""
     return late_rows(instalments.select("loan_no", "instalment_no", "due_on", "paid_on"),

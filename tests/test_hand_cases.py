@@ -299,3 +299,18 @@ def test_rewards_for_typed_runs(spark):
                                  "run_text string")
     got = credit.credit_rewards(clients, kinds, loans_df, "2025-03-10", runs=runs).collect()
     assert [(r.client_no, r.reward) for r in got] == [(1, 2 * 1200 + 2 * 100)]
+
+
+def test_dataframe_level_helpers(spark):
+    from ledgerline.functions import rules
+    from ledgerline.functions.names import fold_text, full_names
+
+    people = spark.createDataFrame([("Ana", None, "Núñez ", "Vera")], "a string, b string, c string, d string")
+    named = full_names(people, ("a", "b", "c", "d"), "n", "compact")
+    named = full_names(named, ("a", "b", "c", "d"), "u", "upper", width=8)
+    row = fold_text(named, ["c"]).first()
+    assert (row.n, row.u, row.c_folded) == ("Ana Núñez  Vera", "ANA  NÚÑ", "NUNEZ")
+    rows = spark.createDataFrame([(250_000, 750_000, True), (250_000, 750_000, False), (None, 0, True)],
+                                 "amount long, total long, ok boolean")
+    got = [r.points for r in rules.tiered_points(rows, "amount", "total", "ok").collect()]
+    assert got == [1_600, 500, 0]
