@@ -65,6 +65,39 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if bound > 0 and fits(df, bound) else df
 
 
+HOT_KEY_SHARE_CONF = "spark.ledgerline.skew.hotKeyShare"
+
+
+def hot_keys(fact: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys holding at least ``share`` of all rows of ``fact``.
+
+    There can be at most ``1 / share`` such keys, so the result is small by
+    construction.  Counts per key are combined map-side; the total is a
+    one-row aggregate joined back through a broadcast of that row.
+    """
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n").alias("__total"))
+    return (counts.join(F.broadcast(total), F.col("__n") >= F.col("__total") * F.lit(share))
+                  .select(key))
+
+
+def isolate_hot_keys_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                          share: float = 0.01) -> DataFrame:
+    """Join ``fact`` to ``dim`` (unique on ``key``) with hot keys handled map-side.
+
+    Rows of keys that hold at least ``share`` of the fact are joined against
+    a broadcast of just those keys' dimension rows (at most ``1 / share``
+    rows), so no single reducer receives them; all other rows take the
+    ordinary shuffle join.  The result equals ``fact.join(dim, key, how)``
+    for ``how`` in inner and left.
+    """
+    hot = F.broadcast(hot_keys(fact, key, share))
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_rows = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
+    cold_rows = fact.join(hot, key, "left_anti").join(dim, key, how)
+    return hot_rows.unionByName(cold_rows)
+
+
 def dimension_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
                    max_rows: int | None = None) -> DataFrame:
     """Look up a dimension; broadcast it only when its size is proven small."""

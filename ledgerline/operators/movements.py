@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import in_window
-from ledgerline.operators.joins import bounded_broadcast
+from ledgerline.operators.joins import HOT_KEY_SHARE_CONF, bounded_broadcast, isolate_hot_keys_join
 
 MOVEMENT_KEY = ["card_no", "txn_no"]
 
@@ -28,9 +28,17 @@ def with_holder(movements: DataFrame, cards: DataFrame, max_rows: int | None = N
 
     The card table grows with the data, so it is broadcast only below the row
     bound; above it the join shuffles on card_no and adaptive execution splits
-    the partition of a busy card.
+    the partition of a busy card.  With ``spark.ledgerline.skew.hotKeyShare``
+    set (for example 0.01), cards holding that share of the movements are
+    joined map-side instead (see :func:`isolate_hot_keys_join`).
     """
-    return movements.join(bounded_broadcast(cards.select("card_no", "run"), max_rows), "card_no")
+    dim = cards.select("card_no", "run")
+    small = bounded_broadcast(dim, max_rows)
+    share = movements.sparkSession.conf.get(HOT_KEY_SHARE_CONF, None)
+    if share and small is dim:
+        # Cards too many to broadcast: keep the busiest cards off the shuffle.
+        return isolate_hot_keys_join(movements, dim, "card_no", "inner", float(share))
+    return movements.join(small, "card_no")
 
 
 def with_client(df: DataFrame, clients: DataFrame, columns: list[str],
