@@ -22,11 +22,23 @@ class TooLarge(ValueError):
     """A table that must be small (a rule table) has more rows than allowed."""
 
 
+_COLLECTED: dict[tuple, list] = {}
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a rule table to the driver, refusing anything above ``max_rows`` rows."""
+    """Collect a rule table to the driver, refusing anything above ``max_rows`` rows.
+
+    A table read from files is collected once per plan and set of input files.
+    """
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows)
+    if files and key in _COLLECTED:
+        return _COLLECTED[key]
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise TooLarge(f"{what} has more than {max_rows} rows")
+    if files:
+        _COLLECTED[key] = rows
     return rows
 
 
