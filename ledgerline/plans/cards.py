@@ -27,7 +27,7 @@ from ledgerline.operators.aggregates import (active_months, below_peak, monthly_
 from ledgerline.operators.bands import band_first, band_matches, load_bands, validate_bands
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.movements import distinct_movements, with_client, with_holder, with_kind
-from ledgerline.session import scratch_path, stable_key
+from ledgerline.session import checkpoint_dir, scratch_path, stable_key
 from ledgerline.sources import sinks
 from ledgerline.sources.tables import Tables, read_table
 
@@ -88,10 +88,14 @@ def card_points(txns: DataFrame, cards: DataFrame, clients: DataFrame, client_ki
 
     ``points = floor(amount / 100000) * (250 + extra)``; ``extra`` comes from
     the holder's yearly total over all registered cards and kinds, and only
-    for client kinds that earn extra points.  Lazily, the year is read twice
-    (detail and totals); :func:`publish_card_points` stages it once instead.
+    for client kinds that earn extra points.  The year's distinct, card-joined
+    movements are checkpointed (written once to the shared checkpoint folder,
+    lineage cut), so both the per-holder totals and the detail read them
+    without de-duplicating the year twice.
     """
-    return points_from_held(held_movements(txns, cards, as_of), clients, client_kinds, txn_kinds)
+    held = held_movements(txns, cards, as_of)
+    checkpoint_dir(held.sparkSession)
+    return points_from_held(held.checkpoint(eager=True), clients, client_kinds, txn_kinds)
 
 
 POINTS_SUMMARY_COLUMNS = ["month_year", "purchase_amount", "purchase_points", "advance_amount",
@@ -119,24 +123,17 @@ def card_points_summary(txns: DataFrame, cards: DataFrame, clients: DataFrame,
 
 
 def publish_card_points(spark: SparkSession, base: str, root: str, as_of=POINTS_AS_OF) -> str:
-    """Write detail and summary as one version under ``root`` (readers switch together)."""
+    """Write detail and summary as one version under ``root`` (readers switch together).
+
+    The summary is derived from the staged detail, so nothing is computed twice.
+    """
     t = Tables(spark, base)
-    # The year's distinct, card-joined movements are written once to the
-    # shared checkpoint folder; totals and detail both read that copy, so the
-    # year is de-duplicated (shuffled) once.  The copy is removed afterwards.
-    stage = scratch_path(spark, "card-points-held")
-    held_movements(t.card_txn, t.credit_card, as_of).write.parquet(stage)
-    try:
-        held = spark.read.parquet(stage)
-        detail = points_from_held(held, t.bank_client, t.client_kind, t.txn_kind)
-        return sinks.publish_checked(spark, root, {
-            "detail": detail,
-            "summary": lambda staged: card_points_summary(t.card_txn, t.credit_card, t.bank_client,
-                                                          t.client_kind, t.txn_kind, as_of,
-                                                          detail=staged["detail"])})
-    finally:
-        fs, path, _ = sinks._hadoop_fs(spark, stage)
-        fs.delete(path, True)
+    detail = card_points(t.card_txn, t.credit_card, t.bank_client, t.client_kind, t.txn_kind, as_of)
+    return sinks.publish_checked(spark, root, {
+        "detail": detail,
+        "summary": lambda staged: card_points_summary(t.card_txn, t.credit_card, t.bank_client,
+                                                      t.client_kind, t.txn_kind, as_of,
+                                                      detail=staged["detail"])})
 
 
 # Banded levy ------------------------------------------------------------------
@@ -265,6 +262,14 @@ def _reconciled_frame(txns, cards, clients, txn_kinds, bands, as_of) -> DataFram
          .otherwise(F.lit(STRICT_PLAIN)).alias("txn_type"))
 
 
+def _checkpointed_frame(txns, cards, clients, txn_kinds, bands, as_of) -> DataFrame:
+    """The flagged frame written once to the checkpoint folder: the gate counts and
+    the published rows then read the same rows instead of computing them twice."""
+    frame = _reconciled_frame(txns, cards, clients, txn_kinds, bands, as_of)
+    checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint(eager=True)
+
+
 def _reconciled_counts(frame: DataFrame) -> DataFrame:
     bad = F.col("registered") & (F.col("total_amount").isNull() | (F.col("band_matches") != 1))
     return frame.agg(F.count(F.lit(1)).alias("expected"),
@@ -285,7 +290,7 @@ def advance_levy_reconciled(txns: DataFrame, cards: DataFrame, clients: DataFram
 
     The gates are one global aggregate evaluated before the detail is returned.
     """
-    frame = _frame if _frame is not None else _reconciled_frame(txns, cards, clients, txn_kinds, bands, as_of)
+    frame = _frame if _frame is not None else _checkpointed_frame(txns, cards, clients, txn_kinds, bands, as_of)
     ok = _reconciled_pass(frame)
     detail = frame.filter(F.col("registered") & F.lit(ok))
     return detail.select(*DETAIL_COLUMNS, "total_amount", "levy")
@@ -303,7 +308,7 @@ def advance_levy_reconciled_summary(txns: DataFrame, cards: DataFrame, clients:
                                     txn_kinds: DataFrame, bands: DataFrame,
                                     as_of=RECONCILED_AS_OF) -> DataFrame:
     """Per month and advance type with a positive total; empty whenever the detail is."""
-    frame = _reconciled_frame(txns, cards, clients, txn_kinds, bands, as_of)
+    frame = _checkpointed_frame(txns, cards, clients, txn_kinds, bands, as_of)
     ok = _reconciled_pass(frame)
     return _reconciled_summary_from(frame.filter(F.col("registered") & F.lit(ok)))
 

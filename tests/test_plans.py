@@ -25,7 +25,11 @@ def test_no_python_udf(spark, sf0001, job):
 
 
 def test_year_window_is_pushed_to_the_scan(spark, sf0001):
-    plan = _plan(cards.card_points_job(spark, sf0001))
+    from ledgerline.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    # card_points checkpoints these rows; the scan below them carries the window.
+    plan = _plan(cards.held_movements(t.card_txn, t.credit_card))
     assert "PushedFilters: [IsNotNull(txn_at), GreaterThanOrEqual(txn_at" in plan
     scan = [line for line in plan.splitlines() if "card_txn" in line and "ReadSchema" in line]
     assert scan and "total_amount" not in scan[0]

@@ -23,9 +23,14 @@ def test_busy_card_is_split_and_results_match(spark, sf001):
     try:
         for k, v in SHUFFLE_ONLY.items():
             spark.conf.set(k, v)
-        df = cards.card_points_job(spark, sf001)
-        got = sorted(map(tuple, df.collect()))
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, cards.card_points_job(spark, sf001).collect()))
+        # The busy card's join runs in the checkpointed movements step.
+        from ledgerline.sources.tables import Tables
+
+        t = Tables(spark, sf001)
+        held = cards.held_movements(t.card_txn, t.credit_card)
+        held.collect()
+        plan = held._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in before.items():
             if v is None:
