@@ -77,3 +77,36 @@ def test_account_codes_publish_only_when_ids_complete(spark, sf0001, scratch):
         raised = True
     assert raised
     assert sinks.read_published(spark, root, "accounts").count() == 23
+
+
+def test_arrears_publish_replaces_one_period_and_fines_its_charges(spark, scratch):
+    import datetime as dt
+
+    from ledgerline.plans import arrears
+
+    # Made-up building, people and fee rows for the test.
+    charges = spark.createDataFrame(
+        [(p, 1, u, 100 + u, dt.datetime(p // 100, p % 100, 10), None)
+         for p in (202512, 202601) for u in (1, 2, 3)],
+        "period long, building_id long, unit_no long, payer_run long, paid_on timestamp_ntz, fine long")
+    payments = spark.createDataFrame([(202511, 1, 1), (202511, 1, 2), (202512, 1, 1), (202510, 1, 3)],
+                                     "period long, building_id long, unit_no long")
+    buildings = spark.createDataFrame([(1, "Torre Norte", 7)], "building_id long, building_name string, admin_run long")
+    people = "first_name string, middle_name string, last_name string, mother_last_name string"
+    admins = spark.createDataFrame([(7, "k", "Ana", None, "Soto", "Vera")], f"admin_run long, admin_check string, {people}")
+    payers = spark.createDataFrame([(100 + u, "1", "Eva", None, "Paz", None) for u in (1, 2, 3)],
+                                   f"payer_run long, payer_check string, {people}")
+    root = f"{scratch}/fees"
+    args = (charges, payments, buildings, admins, payers)
+    arrears.publish_arrears(spark, root, *args, 202512, 29509)
+    arrears.publish_arrears(spark, root, *args, 202601, 29509)
+    table = sorted((r.period, r.unit_no, r.fine) for r in sinks.read_published(spark, root, "arrears").collect())
+    # 202512: unit 3 missed 202511 and paid 202510 -> 1; 202601: unit 2 missed 202512 but paid 202511 -> 1;
+    # unit 3 missed both -> 2; unit 1 paid 202512 -> no row.
+    assert table == [(202512, 3, 29509), (202601, 2, 29509), (202601, 3, 59018)]
+    fined = sorted((r.period, r.unit_no, r.fine) for r in sinks.read_published(spark, root, "charges").collect())
+    assert fined == [(202512, 1, None), (202512, 2, None), (202512, 3, 29509),
+                     (202601, 1, None), (202601, 2, 29509), (202601, 3, 59018)]
+    arrears.publish_arrears(spark, root, *args, 202601, 29509)
+    again = sorted((r.period, r.unit_no, r.fine) for r in sinks.read_published(spark, root, "arrears").collect())
+    assert again == table
