@@ -110,3 +110,14 @@ def test_arrears_publish_replaces_one_period_and_fines_its_charges(spark, scratc
     arrears.publish_arrears(spark, root, *args, 202601, 29509)
     again = sorted((r.period, r.unit_no, r.fine) for r in sinks.read_published(spark, root, "arrears").collect())
     assert again == table
+
+
+def test_rewards_publication_has_unique_client_numbers(spark, sf0001, scratch):
+    from ledgerline.plans import credit
+
+    root = f"{scratch}/rewards"
+    credit.publish_credit_rewards(spark, sf0001, root)
+    rewards = sinks.read_published(spark, root, "rewards")
+    assert rewards.count() == rewards.select("client_no").distinct().count() > 0
+    twice = rewards.unionByName(rewards.limit(1))
+    assert credit.duplicate_keys(twice, ["client_no"]).count() == 1
