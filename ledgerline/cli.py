@@ -63,6 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--root", help="publication folder for 'publish'")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     args = parser.parse_args(argv)
 
     if args.job == "list":
@@ -77,6 +78,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0 if version is not None else 1
     fn = jobs()[args.job]
     df = fn(spark, args.tables, **_params(fn, args))
+    if args.explain:
+        df.explain("formatted")
+        return 0
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     if args.show:

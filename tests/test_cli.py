@@ -18,3 +18,8 @@ def test_publish(spark, sf0001, scratch):
     root = f"{scratch}/pub"
     assert cli.main(["publish", "advance_levy_reconciled", "--tables", sf0001, "--root", root]) == 0
     assert sinks.read_published(spark, root, "summary").count() > 0
+
+
+def test_explain(sf0001, capsys):
+    assert cli.main(["advance_levy", "--tables", sf0001, "--explain"]) == 0
+    assert "PushedFilters" in capsys.readouterr().out
