@@ -8,9 +8,11 @@ their hashes with array operations, so no step loops over characters in Python.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 #: Text bytes worked on at once.  A longer text forms a slice of its own.
 SLICE_BYTES = 1 << 20
@@ -23,6 +25,10 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+LETTER, NUMBER, WHITE, OTHER = 1, 2, 3, 0
+#: Unicode's White_Space characters.
+WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -50,6 +56,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+@lru_cache(maxsize=1)
+def character_classes() -> np.ndarray:
+    """The kind of every code point."""
+    classes = np.zeros(0x110000, dtype=np.uint8)
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for value, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for run in regex.finditer(pattern, every):
+            low, high = ord(every[run.start()]), ord(every[run.end() - 1])
+            classes[low:high + 1] = value
+    classes[0xD800:0xE000] = OTHER
+    classes[WHITE_SPACE] = WHITE
+    return classes
+
+
 class Texts:
     """Consecutive texts in one byte array; text i lies at ``offsets[i]:offsets[i + 1]``."""
 
@@ -72,6 +92,24 @@ class Texts:
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         return starts, ends, np.searchsorted(starts, self.offsets)
 
+    def characters(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All code points, the byte at which each begins, and their kinds."""
+        chars = np.frombuffer(self.data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)
+        return chars, np.flatnonzero((self.data & 0xC0) != 0x80), character_classes()[chars]
+
+    def letter_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of letters as character positions (first, end), and the byte of every character (and the end)."""
+        _, places, kinds = self.characters()
+        letters = kinds == LETTER
+        first = letters.copy()
+        first[1:] &= ~letters[:-1]
+        edges = np.searchsorted(places, self.offsets)
+        inner = edges[(edges > 0) & (edges < len(letters))]
+        first[inner] = letters[inner]
+        last = letters.copy()
+        last[:-1] &= ~letters[1:] | first[1:]
+        return np.flatnonzero(first), np.flatnonzero(last) + 1, np.append(places, len(self.data))
+
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
         """A 64-bit hash of every span of bytes; equal spans have equal hashes wherever they stand."""
         return self.hasher(lower)(starts, ends)
@@ -106,8 +144,9 @@ def sliced(column: pa.LargeStringArray, limit: int = SLICE_BYTES) -> Iterator[tu
         low = high
 
 
-def per_slice(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def per_slice(batches: Iterator[pa.RecordBatch], name: str,
+              limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """All slices of a task's batches: the rows of the slice and their texts."""
     for batch in batches:
-        for low, high, texts in sliced(text_column(batch, name)):
+        for low, high, texts in sliced(text_column(batch, name), limit):
             yield batch.slice(low, high - low), texts
