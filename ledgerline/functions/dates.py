@@ -97,15 +97,12 @@ def whole_years(start: str | Column, as_of, at_least: int | None = None) -> Colu
     """Completed years from ``start`` to ``as_of``.
 
     An anniversary counts once ``as_of`` reaches the same month, day and time
-    of day; a month-end start has its anniversary on the month-end of the same
-    month (so 28 Feb 2023 is matched by 29 Feb 2024).
+    of day; a start on 29 February has its anniversary on 28 February of other years.
     """
     s = F.col(start) if isinstance(start, str) else start
     a = ts_literal(as_of) if not isinstance(as_of, Column) else as_of
     years = F.year(a) - F.year(s)
-    s_date = F.to_date(s)
-    plain = F.add_months(s_date, years * 12)
-    anniversary = F.when(s_date == F.last_day(s_date), F.last_day(plain)).otherwise(plain)
+    anniversary = F.add_months(F.to_date(s), years * 12)
     a_date = F.to_date(a)
     before = (a_date < anniversary) | ((a_date == anniversary) & (_time_of_day(a) < _time_of_day(s)))
     result = (years - F.when(before, 1).otherwise(0)).cast("int")

@@ -32,6 +32,13 @@ def run_padded8(run: str | Column, check: str | Column) -> Column:
                     F.substring(digits, 6, 3), F.lit("-"), _c(check))
 
 
+def run_padded(run: str | Column, check: str | Column) -> Column:
+    """All digits, zero-padded to 8 at least and grouped as dd.ddd.ddd or ddd.ddd.ddd; check as stored."""
+    digits = _c(run).cast("string")
+    digits = F.when(F.length(digits) < 8, F.lpad(digits, 8, "0")).otherwise(digits)
+    return F.concat(_group_by_length(digits), F.lit("-"), _c(check))
+
+
 def run_grouped(run: str | Column, check: str | Column) -> Column:
     """A dot every three digits from the right, check character as stored."""
     return F.concat(F.replace(F.format_number(_c(run), 0), F.lit(","), F.lit(".")),

@@ -1,22 +1,22 @@
 """Inclusive band lookups (value between ``band_low`` and ``band_high``).
 
-A band table is a small rule table (a handful of rows that does not grow with
-the facts).  Its size is checked before use; it is then compiled into a
-``when`` chain over the value column, which keeps the lookup inside the scan's
-code-generated stage: no join, no shuffle and no per-row Python.  A band with
-a null bound contains nothing.
+A band table is a rule table that does not grow with the facts.  It is read each
+time a job is planned, so a rewritten table takes effect at once, and becomes part
+of the value column's expression: no join, no shuffle and no per-row Python.  A few
+bands make a ``when`` chain, more are searched in one constant list.  A band with a
+null bound contains nothing.
 """
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import collect_bounded
-
-MAX_BANDS = 1000
+#: Up to this many bands a ``when`` chain is used.
+CHAINED_BANDS = 64
 
 
 class Band:
@@ -27,9 +27,9 @@ class Band:
 
 
 def load_bands(bands: DataFrame, low: str = "band_low", high: str = "band_high",
-               pct: str = "levy_pct", max_rows: int = MAX_BANDS) -> list[Band]:
+               pct: str = "levy_pct") -> list[Band]:
     """Usable bands ordered by lower bound (rows with a null bound are skipped)."""
-    rows = collect_bounded(bands.select(low, high, pct), max_rows, "band table")
+    rows = bands.select(low, high, pct).collect()
     usable = [Band(r[0], r[1], r[2]) for r in rows if r[0] is not None and r[1] is not None]
     usable.sort(key=lambda b: (b.low, b.high, b.pct if b.pct is not None else Decimal(0)))
     return usable
@@ -43,8 +43,18 @@ def _pct_lit(band: Band) -> Column:
     return F.lit(band.pct).cast("decimal(9,4)")
 
 
+def _percentages(value: Column, bands: list[Band]) -> Column:
+    """Percentages of all bands that contain the value, by lower bound."""
+    text = json.dumps([{"low": b.low, "high": b.high, "pct": None if b.pct is None else str(b.pct)} for b in bands])
+    listed = F.from_json(F.lit(text), "array<struct<low: bigint, high: bigint, pct: string>>")
+    return F.transform(F.filter(listed, lambda b: (value >= b["low"]) & (value <= b["high"])),
+                       lambda b: b["pct"].cast("decimal(9,4)"))
+
+
 def band_first(value: Column, bands: list[Band]) -> Column:
     """Percentage of the matching band with the lowest lower bound; null when none."""
+    if len(bands) > CHAINED_BANDS:
+        return F.get(_percentages(value, bands), 0)
     expr = None
     for b in bands:
         expr = F.when(_contains(value, b), _pct_lit(b)) if expr is None else expr.when(_contains(value, b), _pct_lit(b))
@@ -53,6 +63,8 @@ def band_first(value: Column, bands: list[Band]) -> Column:
 
 def band_matches(value: Column, bands: list[Band]) -> Column:
     """How many bands contain the value (0 for a null value)."""
+    if len(bands) > CHAINED_BANDS:
+        return F.coalesce(F.size(_percentages(value, bands)), F.lit(0))
     total = F.lit(0)
     for b in bands:
         total = total + F.when(_contains(value, b), 1).otherwise(0)
@@ -63,6 +75,8 @@ def band_max(value: Column, bands: list[Band]) -> Column:
     """Largest percentage among all bands containing the value; null when none."""
     if not bands:
         return F.lit(None).cast("decimal(9,4)")
+    if len(bands) > CHAINED_BANDS:
+        return F.array_max(_percentages(value, bands))
     if len(bands) == 1:
         b = bands[0]
         return F.when(_contains(value, b), _pct_lit(b))

@@ -1,9 +1,8 @@
 """Join operators.
 
 Broadcasting is only used behind a size check: :func:`bounded_broadcast`
-counts at most ``max_rows + 1`` rows of the candidate side (a cheap, early-
-stopping scan) and falls back to a regular shuffle join when the side is
-larger.  Shuffle joins run with adaptive execution, which splits skewed
+compares Spark's size estimate of the candidate side with a bound and falls back
+to a regular shuffle join when the side may be larger.  Shuffle joins run with adaptive execution, which splits skewed
 partitions (one busy card or client) at runtime.
 """
 
@@ -18,45 +17,21 @@ BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_ROWS_CONF = "spark.ledgerline.broadcast.maxRows"
 
 
-class TooLarge(ValueError):
-    """A table that must be small (a rule table) has more rows than allowed."""
+# Bytes that a row of a dimension takes in its files, on average and at most.
+ROW_BYTES = 32
 
 
-_COLLECTED: dict[tuple, list] = {}
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of a plan's size, from file sizes; it reads no data and runs no job.
 
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a rule table to the driver, refusing anything above ``max_rows`` rows.
-
-    A table read from files is collected once per plan and set of input files.
+    Joins multiply the sizes of their sides, so an estimate errs on the large side.
     """
-    files = tuple(sorted(df.inputFiles()))
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows)
-    if files and key in _COLLECTED:
-        return _COLLECTED[key]
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise TooLarge(f"{what} has more than {max_rows} rows")
-    if files:
-        _COLLECTED[key] = rows
-    return rows
-
-
-_FITS: dict[tuple, bool] = {}
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``).
-
-    The answer is remembered for the same plan over the same input files (new
-    or rewritten data lands in new files, which gives a new key), so a rule
-    table checked by one job is not counted again by the next.
-    """
-    files = tuple(sorted(df.inputFiles()))
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows)
-    if not files or key not in _FITS:
-        _FITS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _FITS[key]
+    """Whether ``df`` is estimated to hold at most ``max_rows`` rows."""
+    return estimated_bytes(df) <= max_rows * ROW_BYTES
 
 
 def broadcast_bound(df: DataFrame, max_rows: int | None = None) -> int:
@@ -67,7 +42,7 @@ def broadcast_bound(df: DataFrame, max_rows: int | None = None) -> int:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven below the bound, else ``df``.
+    """``broadcast(df)`` when its estimated size is below the bound, else ``df``.
 
     Beyond the bound the caller's join stays a shuffle join, which adaptive
     execution may still turn into a broadcast once the shuffle has measured

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import add_months_keep_month_end
@@ -24,14 +24,10 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str, columns: list[str
 def tail_per_key(df: DataFrame, keys: list[str], order: str, span: int = 2) -> DataFrame:
     """Rows with ``order >= max(order) - span`` within their key (by value, not by rank).
 
-    The per-key maximum is a map-side combined aggregate joined back on the
-    key, rather than a window: a window would sort a key's rows in one task,
-    while the join lets adaptive execution split a key that holds many rows.
+    The rows are read and shuffled once; a key's rows (a loan's schedule) are few.
     """
-    top = df.groupBy(*keys).agg(F.max(order).alias("__top"))
-    return (df.join(top, keys)
-              .filter(F.col(order) >= F.col("__top") - span)
-              .select(*df.columns))
+    top = F.max(order).over(Window.partitionBy(*keys))
+    return df.withColumn("__top", top).filter(F.col(order) >= F.col("__top") - span).select(*df.columns)
 
 
 def extend_schedule(last: DataFrame, n: str, rate: str, key: str = "loan_no",

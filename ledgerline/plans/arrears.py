@@ -124,7 +124,8 @@ def publish_arrears(spark: SparkSession, root: str, charges: DataFrame, payments
                     period: int, uf: int) -> str:
     """Replace ``period`` in the arrears table and fine its charges, as one published version.
 
-    Other periods of the previously published arrears table are carried over;
+    Other periods of the previously published arrears table are carried over, and
+    charges that arrived since then are added;
     rerunning the same period yields the same tables.
     """
     rows = arrears_rows(charges, payments, buildings, admins, payers, period, uf)
@@ -132,7 +133,9 @@ def publish_arrears(spark: SparkSession, root: str, charges: DataFrame, payments
     if previous is not None:
         kept = spark.read.parquet(f"{root}/{previous}/arrears").filter(F.col("period") != period)
         table = kept.unionByName(rows)
-        base_charges = spark.read.parquet(f"{root}/{previous}/charges")
+        published = spark.read.parquet(f"{root}/{previous}/charges")
+        arrived = charges.join(published.select(*KEY), KEY, "left_anti").select(*published.columns)
+        base_charges = published.unionByName(arrived)
     else:
         table = rows
         base_charges = charges

@@ -25,7 +25,7 @@ from ledgerline.functions.dates import (in_window, month_bounds, month_key, mont
 from ledgerline.operators.aggregates import (active_months, below_peak, monthly_pivot,
                                              monthly_summary_dense, monthly_summary_sparse)
 from ledgerline.operators.bands import band_first, band_matches, load_bands, validate_bands
-from ledgerline.operators.joins import bounded_broadcast
+from ledgerline.operators.joins import bounded_broadcast, isolate_hot_keys_join
 from ledgerline.operators.movements import distinct_movements, with_client, with_holder, with_kind
 from ledgerline.session import checkpoint_dir, scratch_path, stable_key
 from ledgerline.sources import sinks
@@ -76,7 +76,9 @@ def points_from_held(held: DataFrame, clients: DataFrame, client_kinds: DataFram
                    rules.tier_value(F.col("year_total"), rules.POINTS_EXTRA_TIERS)).otherwise(0)
     holders = holders.select("run", "run_check", extra.alias("extra"))
 
-    detail = with_kind(held.join(holders, "run"), txn_kinds, "txn_kind")
+    # The holders are partitioned by run already, so adaptive execution could not split the
+    # busiest holder's movements; they are joined map-side instead.
+    detail = with_kind(isolate_hot_keys_join(held, holders, "run"), txn_kinds, "txn_kind")
     blocks = rules.floor_div(F.coalesce(F.col("amount"), F.lit(0)), rules.POINTS_BLOCK)
     points = (blocks * (F.lit(rules.POINTS_BASE) + F.col("extra"))).cast("long")
     return detail.select(*DETAIL_COLUMNS, "amount", points.alias("points"))
@@ -227,12 +229,17 @@ def levy_monthly_report(summary: DataFrame) -> DataFrame:
                            F.col("txn_type").asc_nulls_last())
 
 
+def require_valid_bands(bands: DataFrame) -> None:
+    """Stop a job that writes levies when the band table has a problem."""
+    problems = validate_bands(bands).limit(5).collect()
+    if problems:
+        raise LevyError(f"levy_band has problems, e.g. {problems[:3]}")
+
+
 def publish_advance_levy(spark: SparkSession, base: str, root: str, as_of=LEVY_AS_OF) -> str:
     """Check the bands, then stage detail and summary (from the staged detail) and publish both."""
     t = Tables(spark, base)
-    problems = validate_bands(t.levy_band).limit(5).collect()
-    if problems:
-        raise LevyError(f"levy_band has problems, e.g. {problems[:3]}")
+    require_valid_bands(t.levy_band)
     detail, scoped = _levy_detail(t.card_txn, t.credit_card, t.bank_client, t.txn_kind,
                                   t.levy_band, as_of)
     return sinks.publish_checked(spark, root, {
@@ -336,6 +343,7 @@ def publish_advance_levy_reconciled(spark: SparkSession, base: str, root: str,
     published tables are left as they were).
     """
     t = Tables(spark, base)
+    require_valid_bands(t.levy_band)
     frame = _reconciled_frame(t.card_txn, t.credit_card, t.bank_client, t.txn_kind, t.levy_band, as_of)
     stage = scratch_path(spark, "reconciled-levy-stage")
     frame.write.parquet(stage)
@@ -472,6 +480,7 @@ def replace_levy_summary_month(spark: SparkSession, base: str, table: str, month
     y, m = _parse_month(month)
     key = f"{m:02d}{y:04d}"
     t = Tables(spark, base)
+    require_valid_bands(t.levy_band)
     as_of = f"{y:04d}-{m:02d}-01"
     fs, path, _ = sinks._hadoop_fs(spark, table)
     if not fs.exists(path):
@@ -538,6 +547,21 @@ def levy_monthly_report_job(spark, base, as_of=LEVY_AS_OF):
     return levy_monthly_report(advance_levy_summary_job(spark, base, as_of))
 
 
+def card_points_report_job(spark, base, as_of=POINTS_AS_OF):
+    """The points detail by date, RUN and movement number."""
+    return transaction_report(card_points_job(spark, base, as_of))
+
+
+def advance_levy_reconciled_report_job(spark, base, as_of=RECONCILED_AS_OF):
+    """The reconciled levy detail by date and RUN."""
+    return transaction_report(advance_levy_reconciled_job(spark, base, as_of), by_txn_no=False)
+
+
+def levy_reconciled_monthly_report_job(spark, base, as_of=RECONCILED_AS_OF):
+    """The reconciled levy summary in calendar order."""
+    return levy_monthly_report(advance_levy_reconciled_summary_job(spark, base, as_of))
+
+
 def validate_bands_job(spark, base):
     return validate_bands(Tables(spark, base).levy_band)
 

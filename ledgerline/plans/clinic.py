@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import in_window, whole_years, year_bounds
-from ledgerline.functions.ids import run_padded8
+from ledgerline.functions.ids import run_padded
 from ledgerline.functions.names import fold, name_fixed
 from ledgerline.functions.rules import decision_table, rate_lookup
 from ledgerline.operators.filters import late_rows
-from ledgerline.operators.joins import bounded_broadcast, collect_bounded, join_on_parsed_id
+from ledgerline.operators.bands import band_max, load_bands
+from ledgerline.operators.joins import bounded_broadcast, join_on_parsed_id
 
 # Daily late-payment fine (pesos) by folded specialty name; other specialties pay 0.
 SPECIALTY_DAILY_RATES = {
@@ -65,7 +66,6 @@ VISIT_THRESHOLD = 3
 # Institutional mail domain appended to every doctor mailbox.
 EMAIL_DOMAIN = "@medicocktk.cl"
 EMAIL_WIDTH = 25
-VISITS_CAP = 99
 
 
 def _c(col) -> Column:
@@ -171,7 +171,7 @@ def late_payment_fines(payments: DataFrame, visits: DataFrame, patients: DataFra
 
     ``fine = round(days_late * daily_rate * (1 - discount / 100))``; the
     discount is the largest (rounded) percentage among age bands containing
-    the patient's age on 31 December of that year, else 0.
+    the patient's age on 31 December of that year, else 0.  Halves round up.
     """
     report_year = year - 1
     lo, hi = year_bounds(f"{report_year}-01-01")
@@ -181,23 +181,17 @@ def late_payment_fines(payments: DataFrame, visits: DataFrame, patients: DataFra
                 .join(bounded_broadcast(specialties.select("specialty_id", F.col("name").alias("specialty")),
                                         100_000), "specialty_id"))
     age = whole_years("born_on", f"{report_year}-12-31")
-    bands = collect_bounded(age_bands.select("age_low", "age_high", "discount_pct"), 10_000, "age bands")
-    discount = None
-    for low, high, pct in bands:
-        if low is None or high is None or pct is None:
-            continue
-        hit = F.when((age >= low) & (age <= high), F.lit(round(float(pct))))
-        discount = hit if discount is None else F.greatest(discount, hit)
-    discount = F.coalesce(discount, F.lit(0)) if discount is not None else F.lit(0)
+    whole = age_bands.withColumn("discount_pct", F.round(F.col("discount_pct").cast("decimal(9,4)"), 0))
+    bands = load_bands(whole.filter("discount_pct is not null"), "age_low", "age_high", "discount_pct")
+    discount = F.coalesce(band_max(age, bands), F.lit(0))
     base = F.col("days_late").cast("decimal(20,0)") * specialty_fine_rate("specialty").cast("decimal(20,0)")
     factor = F.lit(1).cast("decimal(10,4)") - discount.cast("decimal(10,4)") / F.lit(100)
     fine = F.round(base * factor, 0).cast("long")
     return rows.select(
         "pac_run", "pac_check",
-        F.substring(name_fixed("first_name", "middle_name", "last_name", "mother_last_name"), 1, 50)
-         .alias("patient_name"),
+        name_fixed("first_name", "middle_name", "last_name", "mother_last_name").alias("patient_name"),
         "visit_id", "due_on", "paid_on", F.col("days_late").cast("long").alias("days_late"),
-        F.substring("specialty", 1, 30).alias("specialty"), fine.alias("fine"))
+        "specialty", fine.alias("fine"))
 
 
 def fines_report(fines: DataFrame) -> DataFrame:
@@ -223,13 +217,12 @@ def staff_assignment(doctors: DataFrame, units: DataFrame, visits: DataFrame, as
                    .withColumn("visits", F.coalesce(F.col("n"), F.lit(0))))
     below = docs.join(F.broadcast(peak), F.col("visits") < F.col("__peak"), "inner")
     return below.select(
-        F.substring("unit", 1, 50).alias("unit"),
-        run_padded8("doctor_run", "doctor_check").alias("doctor_run"),
-        F.substring(name_fixed("first_name", "middle_name", "last_name", "mother_last_name"), 1, 50)
-         .alias("doctor_name"),
+        "unit",
+        run_padded("doctor_run", "doctor_check").alias("doctor_run"),
+        name_fixed("first_name", "middle_name", "last_name", "mother_last_name").alias("doctor_name"),
         doctor_email("unit", "last_name", "phone").alias("email"),
-        F.least(F.col("visits"), F.lit(VISITS_CAP)).cast("long").alias("visits"),
-        F.substring(unit_destination("unit", "visits"), 1, 50).alias("destination"))
+        F.col("visits").cast("long").alias("visits"),
+        unit_destination("unit", "visits").alias("destination"))
 
 
 def assignment_report(assignments: DataFrame, doctors: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ silent cast.  Only the footer metadata is touched by the check.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -39,7 +41,7 @@ _CHECKED: set[tuple] = set()
 
 
 def check_stored_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Compare the stored schema of ``path`` with the declaration of table ``name``.
+    """Compare the schema of every file of ``path`` with the declaration of table ``name``.
 
     A passed check is remembered for the path's current modification time and
     length, so repeated reads within a run cost one file-status call.
@@ -49,7 +51,11 @@ def check_stored_schema(spark: SparkSession, path: str, name: str) -> None:
     status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
     key = (path, name, status.getModificationTime(), status.getLen())
     if key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, TABLES[name], name)
+        try:
+            stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except (PySparkException, Py4JJavaError) as error:
+            raise SchemaMismatch(f"table {name}: its files differ in type") from error
+        check_schema(stored, TABLES[name], name)
         _CHECKED.add(key)
 
 

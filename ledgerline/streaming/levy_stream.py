@@ -68,6 +68,7 @@ def run_levy_summary_stream(spark: SparkSession, base: str, root: str, as_of=car
                             files_per_batch: int | None = None) -> DataFrame:
     """Process all arrived movement files, then return the current summary."""
     t = Tables(spark, base)
+    cards.require_valid_bands(t.levy_band)
     stream = movement_stream(spark, table_path(base, "card_txn"), files_per_batch)
     query = (stream.writeStream
                    .foreachBatch(lambda df, bid: update_totals(spark, df, bid, t, as_of,

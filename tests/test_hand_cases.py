@@ -135,7 +135,8 @@ def test_completed_years(spark):
     assert got == [9, 10, 2, -4]
     leap = spark.createDataFrame([(D(2023, 2, 28),)], "s timestamp_ntz")
     assert leap.select(whole_years("s", "2024-02-29")).first()[0] == 1
-    assert leap.select(whole_years("s", "2024-02-28 23:00")).first()[0] == 0
+    assert leap.select(whole_years("s", "2024-02-28 23:00")).first()[0] == 1
+    assert leap.select(whole_years("s", "2024-02-27 23:00")).first()[0] == 0
 
 
 def test_month_end_shift(spark):

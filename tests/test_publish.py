@@ -98,7 +98,8 @@ def test_arrears_publish_replaces_one_period_and_fines_its_charges(spark, scratc
                                    f"payer_run long, payer_check string, {people}")
     root = f"{scratch}/fees"
     args = (charges, payments, buildings, admins, payers)
-    arrears.publish_arrears(spark, root, *args, 202512, 29509)
+    # The charges of 202601 arrive after 202512 was published.
+    arrears.publish_arrears(spark, root, charges.filter("period = 202512"), *args[1:], 202512, 29509)
     arrears.publish_arrears(spark, root, *args, 202601, 29509)
     table = sorted((r.period, r.unit_no, r.fine) for r in sinks.read_published(spark, root, "arrears").collect())
     # 202512: unit 3 missed 202511 and paid 202510 -> 1; 202601: unit 2 missed 202512 but paid 202511 -> 1;
