@@ -134,7 +134,7 @@ def predict_language(docs: DataFrame, model: Frequencies) -> DataFrame:
             best, share = np.full(len(texts), len(model.langs)), np.zeros(len(texts))
             if len(model.langs):
                 mean = np.stack([np.bincount(owner, scores[:, k], len(texts)) for k in range(len(model.langs))], axis=1)
-                mean /= np.maximum(count, 1)[:, None]
+                mean = mean / np.maximum(count, 1)[:, None]
                 odds = np.exp(mean - mean.max(axis=1, keepdims=True))
                 best = np.where(count > 0, mean.argmax(axis=1), best)
                 share = np.where(count > 0, 1 / odds.sum(axis=1), 0.0)

@@ -159,7 +159,7 @@ def score_fluency(docs: DataFrame, model: tuple[Vocabulary, np.ndarray]) -> Data
             for low in range(0, len(at), _CHUNK):
                 scores[low:low + _CHUNK] += _forward(padded, at[low:low + _CHUNK], parts)[2]
             count = np.diff(first)
-            total = np.bincount(np.repeat(np.arange(len(count)), count), scores, len(count))
+            total = np.bincount(np.repeat(np.arange(len(count)), count), scores, len(count)).astype(np.float64)
             mean = pa.array(total / np.maximum(count, 1), mask=count == 0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count), pa.array(total), mean],
                                              names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
