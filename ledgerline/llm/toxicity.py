@@ -32,7 +32,7 @@ LEAST_TEXTS = 4
 #: Pull of all parameters towards zero.
 DECAY = 2e-5
 #: Labelled texts used for training, at most.
-MOST_TRAINING = 5000
+MOST_TRAINING = 4000
 #: A text is rejected from this score on.
 LIMIT = 0.7
 
@@ -87,7 +87,7 @@ def fit(bags: pa.Table, steps: int = 60, rate: float = 0.1, seed: int = 5) -> tu
         values = vectors @ layer
         odds = np.bincount(owner, (values[:, 1] - values[:, 0])[index] * shares, len(label)) * SCALE + bias[1] - bias[0]
         error = (1 / (1 + np.exp(-odds)) - label) / len(label) * SCALE
-        each = np.bincount(index, error[owner] * shares, BUCKETS).astype(np.float32)
+        each = np.bincount(index, error.astype(np.float32)[owner] * shares, BUCKETS).astype(np.float32)
         sides = np.stack([-each, each], axis=1)
         for parameter, moment, slope in ((vectors, moments[0], sides @ layer.T + DECAY * vectors),
                                          (layer, moments[1], vectors.T @ sides + DECAY * layer)):
