@@ -21,6 +21,8 @@ from ledgerline.llm.components import saved
 TABLES, PROBED = 10, 0.09
 #: Vectors compared in one task at once; fuller buckets are split into several parts.
 PART = 4096
+#: Pairs whose final scores are computed at once.
+_PAIRS = 1 << 15
 
 
 def _turned(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -80,7 +82,12 @@ def _buckets(vectors: DataFrame, longest: float, queries: bool) -> DataFrame:
 
 
 def _best(queries: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
-    """The ``count`` nearest of one part of a bucket for each of its queries."""
+    """The ``count`` nearest of one part of a bucket for each of its queries.
+
+    A matrix product finds the candidates.  Its last digits may depend on where a vector stands
+    in the matrix, so their scores are summed again pair by pair: equal vectors get equal scores,
+    and of a vector with very many copies only the first ``count`` leave the task.
+    """
     ids, own = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     found = {"query_id": [], "vec_id": [], "score": []}
     if len(ids) and len(own):
@@ -91,10 +98,17 @@ def _best(queries: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
             scores[own[at:at + 256, None] == ids] = -np.inf
             # Everything that ties with the last place stays in.
             least = -np.partition(-scores, min(count, len(ids)) - 1, axis=1)[:, min(count, len(ids)) - 1]
-            row, column = np.nonzero((scores >= least[:, None] - 1e-9) & np.isfinite(scores))
-            found["query_id"].append(own[at + row])
-            found["vec_id"].append(ids[column])
-            found["score"].append(scores[row, column])
+            row, column = np.nonzero((scores >= least[:, None] - 1e-9 * np.abs(least[:, None])) & np.isfinite(scores))
+            exact = np.empty(len(row))
+            for low in range(0, len(row), _PAIRS):
+                pairs = slice(low, low + _PAIRS)
+                exact[pairs] = (lines[at + row[pairs]] * matrix[column[pairs]]).sum(axis=1)
+            order = np.lexsort((ids[column], -exact, row))
+            row, column, exact = row[order], column[order], exact[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < count
+            found["query_id"].append(own[at + row[first]])
+            found["vec_id"].append(ids[column[first]])
+            found["score"].append(exact[first])
     return pa.table({k: np.concatenate(v) if v else np.zeros(0, np.float64 if k == "score" else np.int64)
                      for k, v in found.items()})
 

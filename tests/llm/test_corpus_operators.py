@@ -225,6 +225,20 @@ def test_neighbours_reach_recall_and_exact_scores(spark):
     assert len(few) == 4 and nearest.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_a_vector_rank_by_id(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(900, 16))
+    vectors[rng.permutation(900)[:400]] = vectors[0]
+    copies = [i for i in range(900) if (vectors[i] == vectors[0]).all()]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest(frame, F.col("vec_id").isin(copies[:3]), 10).collect()
+    exact = vectors @ vectors[0]
+    for q in copies[:3]:
+        own = [r.vec_id for r in sorted((r for r in found if r.query_id == q), key=lambda r: r.rank)]
+        longer = [i for i in range(900) if exact[i] > exact[copies[0]] + 1e-9]
+        assert [i for i in own if i not in longer] == [i for i in copies if i != q][:10 - len(set(own) & set(longer))]
+
+
 def test_fingerprints_of_neighbours(spark, odd_docs):
     rng = random.Random(8)
     rows = [(i, " ".join(words(rng, rng.randrange(3, 400), 3000)), None, None) for i in range(0, 240, 2)] + [(1, None, None, None), (3, "é", None, None)]
