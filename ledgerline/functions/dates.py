@@ -29,10 +29,6 @@ def ts_literal(value) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{to_datetime(value):%Y-%m-%d %H:%M:%S.%f}'")
 
 
-def date_literal(value) -> Column:
-    return F.expr(f"DATE '{to_datetime(value):%Y-%m-%d}'")
-
-
 def year_bounds(as_of, offset: int = 0) -> tuple[dt.datetime, dt.datetime]:
     """Half-open bounds of the calendar year ``year(as_of) + offset``."""
     year = to_datetime(as_of).year + offset

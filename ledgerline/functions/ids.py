@@ -45,11 +45,6 @@ def run_grouped(run: str | Column, check: str | Column) -> Column:
                     F.lit("-"), _c(check))
 
 
-def format_ids(df: DataFrame, number: str, check: str, style: str, out: str) -> DataFrame:
-    styles = {"by_length": run_by_length, "padded8": run_padded8, "grouped": run_grouped}
-    return df.withColumn(out, styles[style](number, check))
-
-
 def parse_ids(df: DataFrame, col: str, prefix: str = "parsed") -> DataFrame:
     """Split typed RUN text into number and check character.
 

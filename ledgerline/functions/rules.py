@@ -130,6 +130,21 @@ def tier_value(amount: Column, tiers: Sequence[tuple[int | None, int | None, int
     return F.coalesce(expr, F.lit(default)) if expr is not None else F.lit(default)
 
 
+def check_tiers(tiers: Sequence[tuple[int | None, int | None, int]], open_low: bool = False) -> None:
+    """Reject tiers that are missing, incomplete or inverted.
+
+    Only the last tier may lack its upper bound; lower bounds may be left open
+    with ``open_low``, where tiers are told apart by their upper bounds alone.
+    """
+    if not tiers:
+        raise ValueError("no tiers are given")
+    for place, (low, high, value) in enumerate(tiers, 1):
+        if value is None or (low is None and not open_low) or (high is None and place < len(tiers)):
+            raise ValueError(f"tier {place} is incomplete: {(low, high, value)}")
+        if low is not None and high is not None and low > high:
+            raise ValueError(f"tier {place} is inverted: {low} > {high}")
+
+
 # Extra points per block by the holder's yearly card total.
 POINTS_EXTRA_TIERS = [(500_000, 700_000, 300), (700_001, 900_000, 550), (900_001, None, 700)]
 POINTS_BLOCK = 100_000

@@ -83,17 +83,6 @@ def band_max(value: Column, bands: list[Band]) -> Column:
     return F.greatest(*[F.when(_contains(value, b), _pct_lit(b)) for b in bands])
 
 
-def band_join_first(df: DataFrame, value: str, bands: DataFrame, out: str = "levy_pct") -> DataFrame:
-    return df.withColumn(out, band_first(F.col(value), load_bands(bands)))
-
-
-def band_join_unique(df: DataFrame, value: str, bands: DataFrame, out: str = "levy_pct",
-                     matches: str = "band_matches") -> DataFrame:
-    loaded = load_bands(bands)
-    return (df.withColumn(matches, band_matches(F.col(value), loaded))
-              .withColumn(out, F.when(F.col(matches) == 1, band_first(F.col(value), loaded))))
-
-
 def band_join_max(df: DataFrame, value: str, bands: DataFrame, out: str = "levy_pct",
                   default: Decimal | None = Decimal("0")) -> DataFrame:
     pct = band_max(F.col(value), load_bands(bands))

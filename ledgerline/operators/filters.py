@@ -1,22 +1,10 @@
-"""Row filters and column conforming."""
+"""Row filters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import calendar_window
-
-__all__ = ["calendar_window", "key_filter", "stepped_id_filter", "text_filter", "late_rows",
-           "conform_columns"]
-
-
-def key_filter(df: DataFrame, col: str, values: Iterable, negate: bool = False) -> DataFrame:
-    cond = F.col(col).isin(list(values))
-    return df.filter(~cond if negate else cond)
-
 
 def stepped_id_filter(df: DataFrame, col: str, lo: int, hi: int, step: int) -> DataFrame:
     """Ids in ``[lo, hi]`` lying on the step from ``lo``."""
@@ -24,42 +12,7 @@ def stepped_id_filter(df: DataFrame, col: str, lo: int, hi: int, step: int) -> D
     return df.filter(c.between(lo, hi) & (((c - lo) % step) == 0))
 
 
-def text_filter(df: DataFrame, col: str, include: Sequence[str] = (), exclude: Sequence[str] = ()) -> DataFrame:
-    """Case-folded contains-all / contains-none test on a text column."""
-    u = F.upper(F.coalesce(F.col(col), F.lit("")))
-    cond = F.lit(True)
-    for w in include:
-        cond = cond & F.contains(u, F.lit(w.upper()))
-    for w in exclude:
-        cond = cond & ~F.contains(u, F.lit(w.upper()))
-    return df.filter(cond)
-
-
 def late_rows(df: DataFrame, due: str, paid: str, name: str = "days_late") -> DataFrame:
     """Rows paid on a calendar day after the due day, with the whole days late."""
     days = F.datediff(F.to_date(F.col(paid)), F.to_date(F.col(due)))
     return df.filter(F.col(paid).isNotNull() & (days > 0)).withColumn(name, days.cast("int"))
-
-
-def conform_columns(df: DataFrame, spec: Sequence[tuple]) -> DataFrame:
-    """Project to an output layout.
-
-    ``spec`` items are ``(name, source)`` where ``source`` is a column name or
-    expression, optionally followed by a type, a width cut (strings) and a cap
-    (numbers).  ``source=None`` gives a typed null column.
-    """
-    cols = []
-    for item in spec:
-        name, source = item[0], item[1]
-        dtype = item[2] if len(item) > 2 else None
-        width = item[3] if len(item) > 3 else None
-        cap = item[4] if len(item) > 4 else None
-        c = F.lit(None) if source is None else (F.col(source) if isinstance(source, str) else source)
-        if width:
-            c = F.substring(c, 1, width)
-        if cap is not None:
-            c = F.least(c, F.lit(cap))
-        if dtype:
-            c = c.cast(dtype)
-        cols.append(c.alias(name))
-    return df.select(*cols)

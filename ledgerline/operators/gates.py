@@ -7,19 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.bands import unbanded_rows, validate_bands
 
-__all__ = ["reconcile_counts", "missing_keys", "expected_ids", "validate_bands", "unbanded_rows",
-           "first_failure"]
-
-
-def reconcile_counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """One row ``(expected, processed)`` when the two row counts differ, else nothing.
-
-    Both counts are global aggregates (one row each), so the join below pairs
-    exactly one row with one row.
-    """
-    e = expected.agg(F.count(F.lit(1)).alias("expected"))
-    a = actual.agg(F.count(F.lit(1)).alias("processed"))
-    return e.join(F.broadcast(a), F.col("expected") != F.col("processed"), "inner")
+__all__ = ["missing_keys", "expected_ids", "validate_bands", "unbanded_rows", "first_failure"]
 
 
 def expected_ids(spark: SparkSession, lo: int, hi: int, step: int, name: str) -> DataFrame:

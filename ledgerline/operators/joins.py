@@ -2,13 +2,13 @@
 
 Broadcasting is only used behind a size check: :func:`bounded_broadcast`
 compares Spark's size estimate of the candidate side with a bound and falls back
-to a regular shuffle join when the side may be larger.  Shuffle joins run with adaptive execution, which splits skewed
-partitions (one busy card or client) at runtime.
+to a regular shuffle join when the side may be larger.  Shuffle joins run with
+adaptive execution, which splits skewed partitions (one busy card or client) at runtime.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Default bound for broadcasting a dimension side (rows); a session can lower or
@@ -85,45 +85,6 @@ def isolate_hot_keys_join(fact: DataFrame, dim: DataFrame, key: str, how: str =
     return hot_rows.unionByName(cold_rows)
 
 
-def dimension_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int | None = None) -> DataFrame:
-    """Look up a dimension; broadcast it only when its size is proven small."""
-    return fact.join(bounded_broadcast(dim, max_rows), on, how)
-
-
-def snowflake_join(fact: DataFrame, dims: list[tuple]) -> DataFrame:
-    """Chain of lookups: ``dims`` is a list of ``(dim, on)`` or ``(dim, on, how)``.
-
-    Each dimension is broadcast only when its size is proven small; the
-    rest are shuffle joins left to adaptive execution.
-    """
-    out = fact
-    for item in dims:
-        dim, on = item[0], item[1]
-        how = item[2] if len(item) > 2 else "inner"
-        out = dimension_join(out, dim, on, how)
-    return out
-
-
-def attach_total(df: DataFrame, facts: DataFrame, keys: list[str], agg: Column, name: str,
-                 default=0) -> DataFrame:
-    """Attach a per-key aggregate of ``facts`` to ``df``; ``default`` where nothing matches.
-
-    The facts are aggregated first (partial aggregation happens before the
-    shuffle), so only one row per key travels to the join.
-    """
-    totals = facts.groupBy(*keys).agg(agg.alias(name))
-    out = df.join(totals, keys, "left")
-    if default is not None:
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(default)))
-    return out
-
-
-def missing_in_period(df: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``df`` with no event for their key (events already cut to the period)."""
-    return df.join(events.select(*keys), keys, "left_anti")
-
-
 def present_in_period(df: DataFrame, events: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Flag rows of ``df`` that have at least one event for their key."""
     marks = events.select(*keys).distinct().withColumn(flag, F.lit(True))

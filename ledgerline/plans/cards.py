@@ -25,7 +25,7 @@ from ledgerline.functions.dates import (in_window, month_bounds, month_key, mont
 from ledgerline.operators.aggregates import (active_months, below_peak, monthly_pivot,
                                              monthly_summary_dense, monthly_summary_sparse)
 from ledgerline.operators.bands import band_first, band_matches, load_bands, validate_bands
-from ledgerline.operators.joins import bounded_broadcast, isolate_hot_keys_join
+from ledgerline.operators.joins import bounded_broadcast, isolate_hot_keys_join, present_in_period
 from ledgerline.operators.movements import distinct_movements, with_client, with_holder, with_kind
 from ledgerline.session import checkpoint_dir, scratch_path, stable_key
 from ledgerline.sources import sinks
@@ -64,40 +64,44 @@ def held_movements(txns: DataFrame, cards: DataFrame, as_of=POINTS_AS_OF) -> Dat
     return with_holder(movements, cards)
 
 
-def points_from_held(held: DataFrame, clients: DataFrame, client_kinds: DataFrame,
-                     txn_kinds: DataFrame) -> DataFrame:
+def points_from_held(held: DataFrame, clients: DataFrame, client_kinds: DataFrame, txn_kinds: DataFrame,
+                     tiers=rules.POINTS_EXTRA_TIERS, base_points: int = rules.POINTS_BASE) -> DataFrame:
     """Points per held movement; the holder's yearly total is taken over ``held``."""
+    rules.check_tiers(tiers)
     # One row per holder: check character, kind flag and yearly total -> extra.
     totals = held.groupBy("run").agg(F.sum("amount").alias("year_total"))
     holders = (clients.select("run", "run_check", "client_kind_id")
                .join(bounded_broadcast(_kind_flags(client_kinds), 100_000), "client_kind_id")
                .join(totals, "run", "left"))
     extra = F.when(F.col("points_extra"),
-                   rules.tier_value(F.col("year_total"), rules.POINTS_EXTRA_TIERS)).otherwise(0)
+                   rules.tier_value(F.col("year_total"), tiers)).otherwise(0)
     holders = holders.select("run", "run_check", extra.alias("extra"))
 
     # The holders are partitioned by run already, so adaptive execution could not split the
     # busiest holder's movements; they are joined map-side instead.
     detail = with_kind(isolate_hot_keys_join(held, holders, "run"), txn_kinds, "txn_kind")
     blocks = rules.floor_div(F.coalesce(F.col("amount"), F.lit(0)), rules.POINTS_BLOCK)
-    points = (blocks * (F.lit(rules.POINTS_BASE) + F.col("extra"))).cast("long")
+    points = (blocks * (F.lit(base_points) + F.col("extra"))).cast("long")
     return detail.select(*DETAIL_COLUMNS, "amount", points.alias("points"))
 
 
 def card_points(txns: DataFrame, cards: DataFrame, clients: DataFrame, client_kinds: DataFrame,
-                txn_kinds: DataFrame, as_of=POINTS_AS_OF) -> DataFrame:
+                txn_kinds: DataFrame, as_of=POINTS_AS_OF, tiers=rules.POINTS_EXTRA_TIERS,
+                base_points: int = rules.POINTS_BASE) -> DataFrame:
     """Points per movement of the year before ``as_of``.
 
-    ``points = floor(amount / 100000) * (250 + extra)``; ``extra`` comes from
-    the holder's yearly total over all registered cards and kinds, and only
-    for client kinds that earn extra points.  The year's distinct, card-joined
+    ``points = floor(amount / 100000) * (base_points + extra)``; ``extra`` is the
+    value of the tier ``(low, high, value)`` that holds the holder's yearly total
+    over all registered cards and kinds, and only for client kinds that earn extra
+    points.  Missing or inverted tiers are an error.  The year's distinct, card-joined
     movements are checkpointed (written once to the shared checkpoint folder,
     lineage cut), so both the per-holder totals and the detail read them
     without de-duplicating the year twice.
     """
+    rules.check_tiers(tiers)
     held = held_movements(txns, cards, as_of)
     checkpoint_dir(held.sparkSession)
-    return points_from_held(held.checkpoint(eager=True), clients, client_kinds, txn_kinds)
+    return points_from_held(held.checkpoint(eager=True), clients, client_kinds, txn_kinds, tiers, base_points)
 
 
 POINTS_SUMMARY_COLUMNS = ["month_year", "purchase_amount", "purchase_points", "advance_amount",
@@ -141,24 +145,25 @@ def publish_card_points(spark: SparkSession, base: str, root: str, as_of=POINTS_
 # Banded levy ------------------------------------------------------------------
 
 def _levy_scope(txns, txn_kinds, lo, hi, scope) -> DataFrame:
-    """Distinct in-scope movements of the window with their kind name.
+    """Stored in-scope movements of the window, copies included, with their kind name.
 
-    The kind filter runs before the de-duplication shuffle (copies share their
-    kind), so only cash advances are shuffled.
+    The kind filter runs before copies are removed (they share their kind), so
+    only cash advances are shuffled.
     """
     kinds = txn_kinds.filter(scope(F.col("name")))
     rows = (txns.select("card_no", "txn_no", "txn_at", "txn_kind_id", "total_amount")
                 .filter(in_window("txn_at", lo, hi)))
-    return distinct_movements(with_kind(rows, kinds, "kind_name"))
+    return with_kind(rows, kinds, "kind_name")
 
 
 def _levy_detail(txns, cards, clients, txn_kinds, bands, as_of, window=None) -> tuple[DataFrame, DataFrame]:
+    """The levy rows, and the stored rows from which a summary lists its months."""
     lo, hi = window or year_bounds(as_of, 0)
     loaded = load_bands(bands)
     if not loaded:
         raise LevyError("levy_band holds no usable band")
     scoped = _levy_scope(txns, txn_kinds, lo, hi, rules.levy_scope)
-    joined = with_client(with_holder(scoped, cards), clients, ["run_check"])
+    joined = with_client(with_holder(distinct_movements(scoped), cards), clients, ["run_check"])
     value = F.coalesce(F.col("total_amount"), F.lit(0))
     pct = band_first(value, loaded)
     levy = F.when(pct.isNull(), F.raise_error(F.concat(
@@ -253,7 +258,7 @@ def _reconciled_frame(txns, cards, clients, txn_kinds, bands, as_of) -> DataFram
     """In-scope movements with registration flag, band match count and levy."""
     lo, hi = year_bounds(as_of, 0)
     loaded = load_bands(bands)
-    scoped = _levy_scope(txns, txn_kinds, lo, hi, rules.strict_scope)
+    scoped = distinct_movements(_levy_scope(txns, txn_kinds, lo, hi, rules.strict_scope))
     holders = (cards.select("card_no", "run")
                .join(clients.select("run", "run_check", F.lit(True).alias("registered")), "run"))
     flagged = scoped.join(bounded_broadcast(holders), "card_no", "left")
@@ -324,7 +329,7 @@ def levy_count_reconciliation(txns: DataFrame, cards: DataFrame, clients: DataFr
                               txn_kinds: DataFrame, as_of=RECONCILED_AS_OF) -> DataFrame:
     """One row: in-scope advances of the year, how many reach a card and client, and whether equal."""
     lo, hi = year_bounds(as_of, 0)
-    scoped = _levy_scope(txns, txn_kinds, lo, hi, rules.strict_scope)
+    scoped = distinct_movements(_levy_scope(txns, txn_kinds, lo, hi, rules.strict_scope))
     holders = (cards.select("card_no", "run")
                .join(clients.select("run", F.lit(True).alias("registered")), "run"))
     flagged = scoped.join(bounded_broadcast(holders), "card_no", "left")
@@ -337,20 +342,17 @@ def levy_count_reconciliation(txns: DataFrame, cards: DataFrame, clients: DataFr
 
 def publish_advance_levy_reconciled(spark: SparkSession, base: str, root: str,
                                     as_of=RECONCILED_AS_OF) -> str | None:
-    """Stage the flagged frame once, gate on the staged copy, publish detail and summary.
+    """Compute the flagged frame once, gate on it, publish detail and summary.
 
     Returns the new version, or ``None`` when a gate failed (the previously
     published tables are left as they were).
     """
     t = Tables(spark, base)
     require_valid_bands(t.levy_band)
-    frame = _reconciled_frame(t.card_txn, t.credit_card, t.bank_client, t.txn_kind, t.levy_band, as_of)
-    stage = scratch_path(spark, "reconciled-levy-stage")
-    frame.write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    if not _reconciled_pass(staged):
+    frame = _checkpointed_frame(t.card_txn, t.credit_card, t.bank_client, t.txn_kind, t.levy_band, as_of)
+    if not _reconciled_pass(frame):
         return None
-    detail = staged.filter("registered")
+    detail = frame.filter("registered")
     return sinks.publish_checked(spark, root, {
         "detail": detail.select(*DETAIL_COLUMNS, "total_amount", "levy"),
         "summary": _reconciled_summary_from(detail)})
@@ -434,10 +436,8 @@ def cards_active_in_month(txns: DataFrame, cards: DataFrame, month=ACTIVITY_MONT
     """Every registered card with whether it has any movement in ``month``."""
     y, m = _parse_month(month)
     lo, hi = month_bounds(y, m)
-    used = (txns.select("card_no", "txn_at").filter(in_window("txn_at", lo, hi))
-                .select("card_no").distinct().withColumn("active", F.lit(True)))
-    return (cards.select("card_no").join(used, "card_no", "left")
-            .select("card_no", F.coalesce("active", F.lit(False)).alias("active")))
+    used = txns.select("card_no", "txn_at").filter(in_window("txn_at", lo, hi))
+    return present_in_period(cards.select("card_no"), used, ["card_no"], "active")
 
 
 # Rule tables ----------------------------------------------------------------------

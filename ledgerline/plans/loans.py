@@ -167,11 +167,6 @@ def instalment_tail(instalments: DataFrame, span: int = 2, loan_nos: list[int] |
                         F.col("instalment_no").asc_nulls_last())
 
 
-def schedule_tail_report(instalments: DataFrame, loan_nos: list[int]) -> DataFrame:
-    """The last instalments (within two of the highest number) of the listed loans, in order."""
-    return instalment_tail(instalments, 2, loan_nos)
-
-
 def late_instalments(instalments: DataFrame) -> DataFrame:
     """Instalments paid on a calendar day after the due day, with days late."""
     return late_rows(instalments.select("loan_no", "instalment_no", "due_on", "paid_on"),

@@ -37,6 +37,15 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, paths: list[str], name: str) -> None:
+    """Compare the footers of all files of ``paths`` with the declaration of table ``name``."""
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(*paths).schema
+    except (PySparkException, Py4JJavaError) as error:
+        raise SchemaMismatch(f"table {name}: its files differ in type") from error
+    check_schema(stored, TABLES[name], name)
+
+
 _CHECKED: set[tuple] = set()
 
 
@@ -51,11 +60,7 @@ def check_stored_schema(spark: SparkSession, path: str, name: str) -> None:
     status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
     key = (path, name, status.getModificationTime(), status.getLen())
     if key not in _CHECKED:
-        try:
-            stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-        except (PySparkException, Py4JJavaError) as error:
-            raise SchemaMismatch(f"table {name}: its files differ in type") from error
-        check_schema(stored, TABLES[name], name)
+        check_files(spark, [path], name)
         _CHECKED.add(key)
 
 
@@ -80,11 +85,6 @@ def read_table(spark: SparkSession, base: str, name: str,
     return df
 
 
-def scan_table(spark: SparkSession, base: str, name: str, columns: list[str]) -> DataFrame:
-    """Read and project a table (the plain scan every job starts from)."""
-    return read_table(spark, base, name, columns)
-
-
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, base).card_txn``."""
 

@@ -26,7 +26,7 @@ from ledgerline.plans import cards
 from ledgerline.session import scratch_path, stable_key
 from ledgerline.sources.sinks import _hadoop_fs
 from ledgerline.sources.tables import Tables, table_path
-from ledgerline.streaming.movement_load import movement_stream, write_new_movements
+from ledgerline.streaming.movement_load import check_arrived_files, movement_stream, write_new_movements
 
 SUMMARY_KEY = ["month_year", "txn_type"]
 
@@ -50,6 +50,7 @@ def _latest_totals(spark: SparkSession, totals: str, before: int) -> DataFrame |
 
 def update_totals(spark: SparkSession, batch: DataFrame, batch_id: int, t: Tables, as_of,
                   store: str, totals: str) -> None:
+    check_arrived_files(spark, batch)
     lo, hi = year_bounds(as_of, 0)
     kinds = t.txn_kind.filter(rules.levy_scope(F.col("name"))).select("txn_kind_id")
     in_scope = (batch.filter(in_window("txn_at", lo, hi))

@@ -15,24 +15,37 @@ the batch, not with the table.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import MOVEMENT_COLUMNS, TABLES
 from ledgerline.session import scratch_path, stable_key
-from ledgerline.sources.tables import check_schema, table_path
+from ledgerline.sources.tables import check_files, check_schema, table_path
 
 KEY = ["card_no", "txn_no"]
 
 
 def movement_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over the raw movements with the declared schema enforced."""
+    """A file stream over the raw movements with the declared schema.
+
+    Each row carries its file in ``source_file``, by which every batch checks the
+    types of the files that arrived (:func:`check_arrived_files`).
+    """
     check_schema(spark.read.parquet(source).schema, TABLES["card_txn"], "card_txn")
     reader = spark.readStream.schema(TABLES["card_txn"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_as_glob(source))
+    return reader.parquet(_as_glob(source)).select("*", F.col("_metadata.file_path").alias("source_file"))
+
+
+def check_arrived_files(spark: SparkSession, batch: DataFrame) -> None:
+    """Stop the load if a file of the batch does not have the declared column types."""
+    files = [unquote(r.source_file) for r in batch.select("source_file").distinct().collect()]
+    if files:
+        check_files(spark, files, "card_txn")
 
 
 def _as_glob(path: str) -> str:
@@ -102,12 +115,17 @@ def write_new_movements(spark: SparkSession, batch: DataFrame, batch_id: int, ta
     return written.select(*MOVEMENT_COLUMNS)
 
 
+def _load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
+    check_arrived_files(spark, batch)
+    write_new_movements(spark, batch, batch_id, table)
+
+
 def load_card_movements(spark: SparkSession, source: str, table: str, checkpoint: str,
                         files_per_batch: int | None = None) -> None:
     """Process every raw file not yet loaded, then stop (restart-safe)."""
     stream = movement_stream(spark, source, files_per_batch)
     query = (stream.writeStream
-                   .foreachBatch(lambda df, bid: write_new_movements(spark, df, bid, table))
+                   .foreachBatch(lambda df, bid: _load_batch(spark, df, bid, table))
                    .option("checkpointLocation", checkpoint)
                    .trigger(availableNow=True)
                    .start())

@@ -162,6 +162,11 @@ def test_points_tiers_and_categories(spark):
                                   (Decimal(9), 4, D(2024, 5, 1), 1, 5, None)])
     pts = {r.txn_no: r.points for r in cards.card_points(txns, cards_df, clients, ckinds, tkinds).collect()}
     assert pts == {1: 2 * 800, 2: 5 * 800, 3: 2 * 250}
+    other = cards.card_points(txns, cards_df, clients, ckinds, tkinds, tiers=[(1, None, 10)], base_points=1)
+    assert {r.txn_no: r.points for r in other.collect()} == {1: 2 * 11, 2: 5 * 11, 3: 2 * 1}
+    for wrong in ([], [(None, 5, 1)], [(1, None, 1), (2, 3, 1)], [(5, 4, 1)]):
+        with pytest.raises(ValueError):
+            cards.card_points(txns, cards_df, clients, ckinds, tkinds, tiers=wrong)
     summary = {r.month_year: r for r in cards.card_points_summary(txns, cards_df, clients, ckinds, tkinds).collect()}
     assert set(summary) == {"032024", "052024"}
     assert summary["032024"].advance_amount == 500_000 and summary["032024"].super_amount == 250_000

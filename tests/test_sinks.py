@@ -37,6 +37,18 @@ def test_replace_period_only_touches_its_folder(spark, scratch):
     assert sorted(tuple(r) for r in read.collect()) == [(5, "022020")]
 
 
+def test_failed_replacement_leaves_the_period_as_it_was(spark, scratch):
+    table = f"{scratch}/by_month"
+    spark.createDataFrame([("012020", 1)], "m string, v long").write.partitionBy("m").parquet(table)
+    stored = spark.read.schema("v long, m string").parquet(table)
+    failing = stored.select("m", F.raise_error(F.lit("made up for the test")).cast("long").alias("v"))
+    with pytest.raises(Exception, match="made up"):
+        sinks.replace_period(failing, table, "m", "012020")
+    assert [tuple(r) for r in stored.collect()] == [(1, "012020")]
+    sinks.replace_period(stored.select("m", (F.col("v") + 1).alias("v")), table, "m", "012020")
+    assert [r.v for r in spark.read.schema("v long, m string").parquet(table).collect()] == [2]
+
+
 def test_upsert_and_update_are_idempotent(spark):
     target = spark.createDataFrame([(1, None, "a"), (2, 1, "b")], "k long, j long, v string")
     changes = spark.createDataFrame([(1, None, "z"), (3, 3, "c")], "k long, j long, v string")

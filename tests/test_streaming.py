@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerline.plans import cards
-from ledgerline.sources.tables import Tables
+from ledgerline.sources.tables import SchemaMismatch, Tables
 from ledgerline.streaming import levy_stream
-from ledgerline.streaming.movement_load import load_card_movements, read_movements
+from ledgerline.streaming.movement_load import load_card_movements, read_movements, write_new_movements
 
 
 def _split_source(spark, base, folder, parts):
@@ -59,6 +61,29 @@ def test_load_survives_restart(spark, sf0001, scratch):
     assert read_movements(spark, table).count() == expected.count()
 
 
+def test_file_of_another_type_that_arrives_later_stops_the_load(spark, sf0001, scratch):
+    source, table, progress = f"{scratch}/source", f"{scratch}/table", f"{scratch}/progress"
+    some = Tables(spark, sf0001).card_txn.limit(20)
+    some.coalesce(1).write.parquet(source)
+    load_card_movements(spark, source, table, progress)
+    before = read_movements(spark, table).count()
+    some.withColumn("amount", F.col("amount").cast("int")).coalesce(1).write.mode("append").parquet(source)
+    with pytest.raises((SchemaMismatch, StreamingQueryException), match="stored int"):
+        load_card_movements(spark, source, table, progress)
+    assert read_movements(spark, table).count() == before
+
+
+def test_replayed_batch_changes_nothing(spark, sf0001, scratch):
+    """A batch that failed after part of its writes is delivered again under its number."""
+    txns, table = Tables(spark, sf0001).card_txn, f"{scratch}/table"
+    first, second = txns.filter("txn_no % 2 = 0"), txns.filter("txn_no % 3 = 0")
+    write_new_movements(spark, first, 0, table)
+    write_new_movements(spark, second.filter(F.year("txn_at") < 2023), 1, table)
+    for _ in range(2):
+        write_new_movements(spark, second, 1, table)
+        assert _key_set(read_movements(spark, table)) == _key_set(first.union(second).dropDuplicates(["card_no", "txn_no"]))
+
+
 def test_stream_summary_matches_batch_with_late_rows(spark, sf0001, scratch, monkeypatch):
     staging = f"{scratch}/staging"
     files = _split_source(spark, sf0001, staging, 3)
