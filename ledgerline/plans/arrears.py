@@ -125,8 +125,8 @@ def publish_arrears(spark: SparkSession, root: str, charges: DataFrame, payments
     """Replace ``period`` in the arrears table and fine its charges, as one published version.
 
     Other periods of the previously published arrears table are carried over, and
-    charges that arrived since then are added;
-    rerunning the same period yields the same tables.
+    charges that arrived since then are added.  Rerunning the same period yields the
+    same tables, also for units whose building is unknown.
     """
     rows = arrears_rows(charges, payments, buildings, admins, payers, period, uf)
     previous = sinks.current_version(spark, root)
@@ -134,8 +134,7 @@ def publish_arrears(spark: SparkSession, root: str, charges: DataFrame, payments
         kept = spark.read.parquet(f"{root}/{previous}/arrears").filter(F.col("period") != period)
         table = kept.unionByName(rows)
         published = spark.read.parquet(f"{root}/{previous}/charges")
-        arrived = charges.join(published.select(*KEY), KEY, "left_anti").select(*published.columns)
-        base_charges = published.unionByName(arrived)
+        base_charges = sinks.upsert(charges.select(*published.columns), published, KEY)
     else:
         table = rows
         base_charges = charges

@@ -243,6 +243,16 @@ def test_arrears_levels(spark):
     assert spark.range(1).select(notice).first()[0].endswith("a contar del 10/01/2026")
 
 
+def test_building_fee_reports_list_in_order(spark):
+    rows = spark.createDataFrame([("Torre B", 2), ("Torre A", 10), (None, 1), ("Torre A", 9)], "building_name string, unit_no long")
+    assert [tuple(r) for r in arrears.arrears_report(rows).collect()] == [("Torre A", 9), ("Torre A", 10), ("Torre B", 2), (None, 1)]
+    charges = spark.createDataFrame(
+        [(202601, 2, 1, 5), (202601, 1, 7, 9), (202601, 1, 3, 9), (202601, 1, 4, 0), (202601, 1, 5, None), (202512, 1, 3, 9), (202601, None, 1, 1)],
+        "period long, building_id long, unit_no long, fine long")
+    assert [(r.building_id, r.unit_no, r.fine) for r in arrears.fined_charges_report(charges, 202601).collect()] == [
+        (1, 3, 9), (1, 7, 9), (2, 1, 5), (None, 1, 1)]
+
+
 def test_clinic_rules(spark):
     rows = spark.createDataFrame([("ATENCIÓN URGENCIA", "Muñoz", 912345678, 3),
                                   ("ATENCIÓN URGENCIA", "Li", 5, 4)], "u string, s string, p long, n long")
@@ -251,6 +261,8 @@ def test_clinic_rules(spark):
     assert out[0].e == "ATno2345678@medicocktk.cl"
     assert out[1].e == "ATl0000005@medicocktk.cl"
     assert out[0].d == clinic.DESTINATIONS[1] and out[1].d == clinic.DESTINATIONS[4]
+    other = spark.createDataFrame([("PEDIATRÍA", 1), (None, 9)], "u string, n long").select(clinic.unit_destination("u", "n"))
+    assert [r[0] for r in other.collect()] == [clinic.DESTINATIONS[3]] * 2
     rate = spark.createDataFrame([("Dermatología",), ("Neurología",)], "s string") \
         .select(clinic.specialty_fine_rate("s")).collect()
     assert [r[0] for r in rate] == [1200, 0]

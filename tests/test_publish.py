@@ -111,6 +111,11 @@ def test_arrears_publish_replaces_one_period_and_fines_its_charges(spark, scratc
     arrears.publish_arrears(spark, root, *args, 202601, 29509)
     again = sorted((r.period, r.unit_no, r.fine) for r in sinks.read_published(spark, root, "arrears").collect())
     assert again == table
+    # A unit whose building is unknown stays one row however often the period is published.
+    unknown = spark.createDataFrame([(202601, None, 8, 108, dt.datetime(2026, 1, 10), None)], charges.schema)
+    for _ in range(2):
+        arrears.publish_arrears(spark, root, charges.union(unknown), *args[1:], 202601, 29509)
+        assert sinks.read_published(spark, root, "charges").count() == 7
 
 
 def test_rewards_publication_has_unique_client_numbers(spark, sf0001, scratch):
