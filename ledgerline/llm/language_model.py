@@ -28,8 +28,8 @@ CLASSES = FREQUENT + SHARED
 #: Neighbours on each side.
 SIDE = 2
 HIDDEN = 32
-#: Rounds of training; in each, one word in ``EVERY`` of every text is predicted.
-ROUNDS, EVERY = 2, 8
+#: Rounds of training; in each, every word of every text is predicted.
+ROUNDS = 2
 _SHAPES = [(2 * SIDE, CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
 _CHUNK = 4096
 
@@ -106,6 +106,21 @@ def _learn(padded: np.ndarray, at: np.ndarray, parts: list[np.ndarray], squares:
         part -= rate * change / (np.sqrt(square) + 1e-6)
 
 
+def _steps(batches: Iterator[pa.RecordBatch], classes: np.ndarray, start: np.ndarray) -> tuple[int, np.ndarray]:
+    """Small steps on every word of a task's texts; returns the number of words and the parameters."""
+    own = start.copy()
+    parts, squares, seen = _split(own), [np.full(s, 1e-6, np.float32) for s in _SHAPES], 0
+    chance = np.random.default_rng(13)
+    for _, texts in per_slice(batches, "text"):
+        cells, first = _cells(texts)
+        padded, at = _neighbours(classes[cells], first)
+        at = chance.permutation(at)
+        for low in range(0, len(at), 1024):
+            _learn(padded, at[low:low + 1024], parts, squares)
+        seen += len(at)
+    return seen, own
+
+
 def train(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     """Word classes from the counts of all documents, and the network's parameters."""
     spark, texts_only = docs.sparkSession, docs.select("text")
@@ -120,17 +135,7 @@ def train(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
         shared = spark.sparkContext.broadcast((vocabulary.classes, flat))
 
         def steps(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            classes, start = shared.value
-            own = start.copy()
-            parts, squares, seen = _split(own), [np.full(s, 1e-6, np.float32) for s in _SHAPES], 0
-            chance = np.random.default_rng(13)
-            for _, texts in per_slice(batches, "text"):
-                cells, first = _cells(texts)
-                padded, at = _neighbours(classes[cells], first)
-                at = chance.permutation(at[chance.integers(EVERY)::EVERY])
-                for low in range(0, len(at), 1024):
-                    _learn(padded, at[low:low + 1024], parts, squares)
-                seen += len(at)
+            seen, own = _steps(batches, *shared.value)
             yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([own], pa.list_(pa.float32()))],
                                              names=["seen", "values"])
 

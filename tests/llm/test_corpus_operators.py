@@ -13,6 +13,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,6 +173,13 @@ def test_fluency_prefers_known_order(spark, odd_docs):
     assert language_model.score_fluency(odd_docs.limit(0), language_model.train(odd_docs.limit(0))).count() == 0
 
 
+def test_fluency_learns_from_every_word():
+    batch = pa.RecordBatch.from_pydict({"text": ["one two three", None, "four " * 50]})
+    start = np.zeros(sum(math.prod(s) for s in language_model._SHAPES), np.float32)
+    seen, learned = language_model._steps(iter([batch]), np.zeros(language_model.CELLS, np.int16), start)
+    assert seen == 53 and not np.array_equal(learned, start)
+
+
 def test_mix_meets_targets(spark, odd_docs):
     rng = random.Random(6)
     rows = [(i, " ".join(words(rng, rng.randrange(1, 60))), None, rng.choice(["a", "b", "c", "d", None, "a", "a"])) for i in range(900)]
