@@ -1,9 +1,14 @@
 """Masked pseudo-likelihood: how well each word of a text fits between its neighbours.
 
-Words are counted over the whole corpus.  The most frequent have a class of their own, all
-others share classes.  A small network predicts the class of every word from the two
-words before and the two after it; the word's share of its class does the rest.  The sum of
-these conditional log probabilities scores a text.
+Words are counted over the whole corpus, in a table that grows with it.  Frequent words have
+a class of their own; the others share a class with words of the same ending.  A small network
+predicts the class of every word from the two words before and the two after it; the
+word's share of its class does the rest.  The sum of these conditional log probabilities
+scores a text.
+
+There are more classes the more distinct words the corpus has.  They form as many groups as a
+group has classes: the network predicts the group first and then the place within it, so its
+work for each word grows with the square root of the number of classes.
 
 The network is trained in numpy where the texts are: every task takes steps on words of
 all its texts, and the tasks' parameters are averaged after each round.
@@ -12,166 +17,271 @@ all its texts, and the tasks' parameters are averaged after each round.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.components import saved
 from ledgerline.llm.textbytes import Texts, per_slice
 
-#: Word counts are kept by hash, in this many cells.
-CELLS = 1 << 20
-#: Classes of single frequent words, and classes that other words share.
-FREQUENT, SHARED = 96, 32
-CLASSES = FREQUENT + SHARED
+#: A word's number: a hash of the word above these bits, one of its last three bytes in them.
+ENDING = (1 << 16) - 1
 #: Neighbours on each side.
 SIDE = 2
 HIDDEN = 32
 #: Rounds of training; in each, every word of every text is predicted.
 ROUNDS = 2
-_SHAPES = [(2 * SIDE, CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
-_CHUNK = 4096
+#: Words in one step.
+BATCH = 1024
+#: What is added to a count, so that words and classes without any stay possible.
+UNSEEN = 0.5
+#: Words counted at once, words scored at once, and parameters averaged at once.
+_HELD, _CHUNK, _BLOCK = 1 << 21, 1024, 1 << 13
 
 
-def _cells(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each word, and the index of each text's first word."""
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word, and the index of each text's first word."""
     starts, ends, first = texts.words()
-    return (texts.span_hashes(starts, ends) >> np.uint64(30)).astype(np.int64) % CELLS, first
+    hashes = texts.hasher()
+    endings = hashes(np.maximum(starts, ends - 3), ends) >> np.uint64(48)
+    return (hashes(starts, ends) & ~np.uint64(ENDING) | endings).view(np.int64), first
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CELLS, dtype=np.int64)
+    def counts() -> pa.RecordBatch:
+        words, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
+
+    held = []
     for _, texts in per_slice(batches, "text"):
-        counts += np.bincount(_cells(texts)[0], minlength=CELLS)
-    cells = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], names=["cell", "n"])
+        held.append(_words(texts)[0])
+        if sum(map(len, held)) > _HELD:
+            yield counts()
+            held = []
+    if held:
+        yield counts()
 
 
+@dataclass
 class Vocabulary:
-    """The class of each cell and the log share of its class."""
-
-    def __init__(self, counts: np.ndarray):
-        self.classes = (FREQUENT + np.arange(CELLS) % SHARED).astype(np.int16)
-        top = np.argsort(-counts, kind="stable")[:FREQUENT]
-        self.classes[top] = np.arange(FREQUENT)
-        smooth = counts + 0.5
-        self.shares = np.log(smooth / np.bincount(self.classes, smooth, CLASSES)[self.classes]).astype(np.float32)
-        weights = np.bincount(self.classes, smooth, CLASSES)
-        self.start = np.log(weights / weights.sum())
-
-
-def _split(flat: np.ndarray) -> list[np.ndarray]:
-    ends = np.cumsum([int(np.prod(s)) for s in _SHAPES])
-    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), _SHAPES, strict=True)]
+    """Frequent words in ascending order with their classes, and the words counted in each class."""
+
+    groups: int
+    frequent: np.ndarray
+    own: np.ndarray
+    #: Classes from here on are shared.
+    shared: int
+    #: Occurrences and distinct words of each class.
+    total: np.ndarray
+    distinct: np.ndarray
+
+    def classes(self, words: np.ndarray) -> np.ndarray:
+        found = self.shared + (words & ENDING) % (self.groups ** 2 - self.shared)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+            found = np.where(self.frequent[at] == words, self.own[at], found)
+        return found
+
+
+def vocabulary_of(counts: DataFrame) -> Vocabulary:
+    """Classes for a table of ``word`` and ``n``: about six times the square root of its rows."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toArrow()
+    n, many = sizes["n"].to_numpy(), sizes["words"].to_numpy()
+    groups = max(8, int(np.ceil(2.5 * many.sum() ** 0.25)))
+    shared = groups ** 2 - groups ** 2 // 8
+    order = np.argsort(-n)
+    fitting = n[order][np.cumsum(many[order]) <= shared]
+    frequent = F.col("n") >= int(fitting[-1] if len(fitting) else n.max(initial=0) + 1)
+    top = counts.where(frequent).toArrow()
+    words, seen = top["word"].to_numpy(), top["n"].to_numpy()
+    rank = np.lexsort((words, -seen))
+    own = np.empty(len(words), np.int64)
+    own[rank] = np.arange(len(words))
+    total, distinct = np.zeros(groups ** 2), np.zeros(groups ** 2)
+    total[own], distinct[own] = seen, 1
+    ending = F.col("word").bitwiseAND(F.lit(ENDING)) % (groups ** 2 - shared)
+    rest = counts.where(~frequent).groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
+    at = shared + rest["ending"].to_numpy()
+    total[at], distinct[at] = rest["n"].to_numpy(), rest["words"].to_numpy()
+    ascending = np.argsort(words)
+    return Vocabulary(groups, words[ascending], own[ascending], shared, total, distinct)
+
+
+def _split(flat: np.ndarray, groups: int) -> list[np.ndarray]:
+    """Neighbours, offset; weights and offsets of the groups; groups, weights and offsets of the places in them."""
+    shapes = [(2 * SIDE * (groups ** 2 + 1), HIDDEN), (HIDDEN,), (HIDDEN, groups), (groups,),
+              (groups, HIDDEN), (HIDDEN, groups), (groups, groups)]
+    ends = np.cumsum([int(np.prod(s)) for s in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(flat[:ends[-1]], ends[:-1]), shapes, strict=True)]
+
+
+def untrained(vocabulary: Vocabulary) -> np.ndarray:
+    """Parameters that predict every class by its frequency."""
+    groups = vocabulary.groups
+    rng = np.random.default_rng(11)
+    size = 2 * SIDE * (groups ** 2 + 1) * HIDDEN + HIDDEN + 3 * groups * HIDDEN + groups + groups ** 2
+    flat = rng.normal(0, 0.1, size).astype(np.float32)
+    weights = (vocabulary.total + UNSEEN).reshape(groups, groups)
+    parts = _split(flat, groups)
+    parts[3][:] = np.log(weights.sum(axis=1) / weights.sum())
+    parts[6][:] = np.log(weights / weights.sum(axis=1, keepdims=True))
+    return flat
 
 
-def _neighbours(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes with empty places between texts, and the position of every word among them."""
+def _neighbours(classes: np.ndarray, first: np.ndarray, empty: int) -> tuple[np.ndarray, np.ndarray]:
+    """Classes with ``empty`` places between texts, and the position of every word among them."""
     at = np.arange(len(classes)) + SIDE * (np.repeat(np.arange(len(first) - 1), np.diff(first)) + 1)
-    padded = np.full(len(classes) + SIDE * len(first), CLASSES, dtype=np.int64)
+    padded = np.full(len(classes) + SIDE * len(first), empty, dtype=np.int64)
     padded[at] = classes
     return padded, at
 
 
-_OFFSETS = [k for k in range(-SIDE, SIDE + 1) if k]
+_OFFSETS = np.array([k for k in range(-SIDE, SIDE + 1) if k])
 
 
-def _forward(padded: np.ndarray, at: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hidden values, class probabilities and the log probability of the class that stands there."""
-    near, offset, out, bias = parts
-    hidden = np.tanh(sum(near[i][padded[at + k]] for i, k in enumerate(_OFFSETS)) + offset)
-    values = hidden @ out + bias
-    values -= values.max(axis=1, keepdims=True)
-    own = values[np.arange(len(at)), padded[at]]
+def _softmax(values: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities in place of the values, and the log probability of each row's own column."""
+    if values.max() > 80 or values.min() < -80:
+        values -= values.max(axis=1, keepdims=True)
+    chosen = values[np.arange(len(own)), own]
     np.exp(values, out=values)
-    total = values.sum(axis=1)
-    return hidden, values / total[:, None], own - np.log(total)
-
-
-def _learn(padded: np.ndarray, at: np.ndarray, parts: list[np.ndarray], squares: list[np.ndarray], rate: float = 0.05) -> None:
+    total = values @ np.ones(values.shape[1], np.float32)
+    values *= (1 / total)[:, None]
+    return values, chosen - np.log(total)
+
+
+def _forward(padded: np.ndarray, at: np.ndarray, parts: list[np.ndarray], groups: int) -> tuple:
+    """Log probability of the class that stands at each place, and what a step needs besides."""
+    near, offset, out, bias, inner, inner_out, inner_bias = parts
+    rows = padded[at + _OFFSETS[:, None]] + np.arange(2 * SIDE)[:, None] * (groups ** 2 + 1)
+    group, place = np.divmod(padded[at], groups)
+    before = near.take(rows[0], axis=0)
+    for row in rows[1:]:
+        before += near.take(row, axis=0)
+    before += offset
+    hidden = np.tanh(before + inner.take(group, axis=0)), np.tanh(before)
+    first, one = _softmax(hidden[1] @ out + bias, group)
+    second, two = _softmax(hidden[0] @ inner_out + inner_bias.take(group, axis=0), place)
+    return one + two, rows, group, place, hidden[1], hidden[0], first, second
+
+
+def _learn(padded: np.ndarray, at: np.ndarray, parts: list[np.ndarray], squares: list[np.ndarray], groups: int,
+           rate: float = 0.05) -> None:
     """One step with rates that shrink for parameters that have moved much."""
-    near, _, out, _ = parts
-    hidden, error, _ = _forward(padded, at, parts)
-    error[np.arange(len(at)), padded[at]] -= 1
-    error /= len(at)
-    back = (error @ out.T) * (1 - hidden * hidden)
-    slope = np.zeros_like(near)
-    for i, k in enumerate(_OFFSETS):
-        marks = np.zeros((len(at), CLASSES + 1), dtype=np.float32)
-        marks[np.arange(len(at)), padded[at + k]] = 1
-        slope[i] = marks.T @ back
-    for part, square, change in zip(parts, squares, (slope, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)), strict=True):
+    _, rows, group, place, hidden, inner_hidden, error, inner_error = _forward(padded, at, parts, groups)
+    each, size = np.arange(len(at)), np.float32(1 / len(at))
+    error[each, group] -= 1
+    inner_error[each, place] -= 1
+    error *= size
+    inner_error *= size
+    inner_back = (inner_error @ parts[5].T) * (1 - inner_hidden * inner_hidden)
+    back = (error @ parts[2].T) * (1 - hidden * hidden) + inner_back
+    marks = np.zeros((groups, len(at)), dtype=np.float32)
+    marks[group, each] = 1
+    # Only the vectors of neighbours that occur here move.
+    rows = rows.ravel()
+    order = np.argsort(rows)
+    rows = rows[order]
+    starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    moved, change = rows[starts], np.add.reduceat(back.take(order % len(at), axis=0), starts)
+    square = squares[0].take(moved, axis=0) + change * change
+    squares[0][moved] = square
+    parts[0][moved] -= rate * change / (np.sqrt(square) + 1e-6)
+    slopes = (back.sum(axis=0), hidden.T @ error, error.sum(axis=0), marks @ inner_back, inner_hidden.T @ inner_error,
+              marks @ inner_error)
+    for part, square, change in zip(parts[1:], squares[1:], slopes, strict=True):
         square += change * change
         part -= rate * change / (np.sqrt(square) + 1e-6)
 
 
-def _steps(batches: Iterator[pa.RecordBatch], classes: np.ndarray, start: np.ndarray) -> tuple[int, np.ndarray]:
+def _steps(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, start: np.ndarray) -> tuple[int, np.ndarray]:
     """Small steps on every word of a task's texts; returns the number of words and the parameters."""
-    own = start.copy()
-    parts, squares, seen = _split(own), [np.full(s, 1e-6, np.float32) for s in _SHAPES], 0
+    own, groups, seen = start.copy(), vocabulary.groups, 0
+    parts, squares = _split(own, groups), _split(np.full(len(own), 1e-6, np.float32), groups)
     chance = np.random.default_rng(13)
     for _, texts in per_slice(batches, "text"):
-        cells, first = _cells(texts)
-        padded, at = _neighbours(classes[cells], first)
+        words, first = _words(texts)
+        padded, at = _neighbours(vocabulary.classes(words), first, groups ** 2)
         at = chance.permutation(at)
-        for low in range(0, len(at), 1024):
-            _learn(padded, at[low:low + 1024], parts, squares)
+        for low in range(0, len(at), BATCH):
+            _learn(padded, at[low:low + BATCH], parts, squares, groups)
         seen += len(at)
     return seen, own
 
 
-def train(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
-    """Word classes from the counts of all documents, and the network's parameters."""
+def _mean(parts: pa.Table) -> pa.Table:
+    """The mean of one block of parameters over all tasks, weighted by their words."""
+    seen = parts["seen"].to_numpy().astype(np.float64)
+    values = parts["values"].combine_chunks().flatten().to_numpy().reshape(len(seen), -1)
+    mean = (seen / seen.sum() @ values).astype(np.float32)
+    return pa.table({"block": parts["block"][:1], "values": pa.array([mean], pa.list_(pa.float32()))})
+
+
+def train(docs: DataFrame) -> tuple[DataFrame, Vocabulary, np.ndarray]:
+    """Counts of all words of all documents, their classes, and the network's parameters."""
     spark, texts_only = docs.sparkSession, docs.select("text")
-    found = texts_only.mapInArrow(_counted, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CELLS)
-    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    vocabulary = Vocabulary(counts)
-    rng = np.random.default_rng(11)
-    flat = np.concatenate([rng.normal(0, 0.1, int(np.prod(s))) for s in _SHAPES]).astype(np.float32)
-    flat[-CLASSES:] = vocabulary.start
+    counts = saved(texts_only.mapInArrow(_counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    vocabulary = vocabulary_of(counts)
+    flat = untrained(vocabulary)
     for _ in range(ROUNDS):
-        shared = spark.sparkContext.broadcast((vocabulary.classes, flat))
+        shared = spark.sparkContext.broadcast((vocabulary, flat))
 
         def steps(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             seen, own = _steps(batches, *shared.value)
-            yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([own], pa.list_(pa.float32()))],
-                                             names=["seen", "values"])
+            for at in range(0, len(own) if seen else 0, _BLOCK):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([at]), pa.array([seen], pa.int64()), pa.array([own[at:at + _BLOCK]], pa.list_(pa.float32()))],
+                    names=["block", "seen", "values"])
 
-        learned = texts_only.mapInArrow(steps, "seen bigint, values array<float>").where("seen > 0")
-        mean = (learned.select("seen", F.posexplode("values").alias("place", "value")).groupBy("place")
-                .agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value")).toArrow())
-        if mean.num_rows:
-            flat[mean["place"].to_numpy()] = mean["value"].to_numpy()
-    return vocabulary, flat
+        learned = texts_only.mapInArrow(steps, "block bigint, seen bigint, values array<float>")
+        mean = learned.groupBy("block").applyInArrow(_mean, "block bigint, values array<float>").toArrow()
+        flat = flat.copy()
+        for at, values in zip(mean["block"].to_pylist(), mean["values"], strict=True):
+            flat[at:at + _BLOCK] = values.values.to_numpy()
+    return counts, vocabulary, flat
 
 
-def score_fluency(docs: DataFrame, model: tuple[Vocabulary, np.ndarray]) -> DataFrame:
+def score_fluency(docs: DataFrame, model: tuple[DataFrame, Vocabulary, np.ndarray]) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (sum over all words) and ``mean_log_likelihood`` for every row.
 
     Whole texts are scored.  A text without words, empty or null has the sum 0 and no mean.
+    The counts of words that share a class are joined from the table of all words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    counts, *network = model
+    shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, flat = shared.value
-        parts = _split(flat)
+        parts = _split(flat, vocabulary.groups)
+        # A shared class also holds one word that was never seen.
+        sizes = np.log(vocabulary.total + UNSEEN * (vocabulary.distinct + 1))
         for batch, texts in per_slice(batches, "text"):
-            cells, first = _cells(texts)
-            padded, at = _neighbours(vocabulary.classes[cells], first)
-            scores = vocabulary.shares[cells].astype(np.float64)
+            words, first = _words(texts)
+            classes = vocabulary.classes(words)
+            padded, at = _neighbours(classes, first, vocabulary.groups ** 2)
+            rare = classes >= vocabulary.shared
+            scores = np.where(rare, -sizes[classes], 0.0)
             for low in range(0, len(at), _CHUNK):
-                scores[low:low + _CHUNK] += _forward(padded, at[low:low + _CHUNK], parts)[2]
+                scores[low:low + _CHUNK] += _forward(padded, at[low:low + _CHUNK], parts, vocabulary.groups)[0]
             count = np.diff(first)
             total = np.bincount(np.repeat(np.arange(len(count)), count), scores, len(count)).astype(np.float64)
-            mean = pa.array(total / np.maximum(count, 1), mask=count == 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count), pa.array(total), mean],
-                                             names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
+            ends = np.append(0, np.cumsum(rare))[first].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(count), pa.array(total), pa.ListArray.from_arrays(ends, words[rare])],
+                names=["place", "doc_id", "n_words", "total", "rare"])
 
-    picked = docs.select("doc_id", "text")
+    picked = docs.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text")
     kind = picked.schema["doc_id"].dataType.simpleString()
-    return picked.mapInArrow(rows, f"doc_id {kind}, n_words bigint, log_likelihood double, mean_log_likelihood double")
+    found = saved(picked.mapInArrow(rows, f"place bigint, doc_id {kind}, n_words bigint, total double, rare array<bigint>"))
+    own = (found.select("place", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("place")
+           .agg(F.sum(F.log(F.coalesce("n", F.lit(0)) + UNSEEN)).alias("own")))
+    total = F.col("total") + F.coalesce("own", F.lit(0.0))
+    return found.drop("rare").join(own, "place", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
 
 
 def document_fluency_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -175,11 +176,24 @@ def test_fluency_prefers_known_order(spark, odd_docs):
 
 def test_fluency_learns_from_every_word():
     batch = pa.RecordBatch.from_pydict({"text": ["one two three", None, "four " * 50]})
-    start = np.zeros(sum(math.prod(s) for s in language_model._SHAPES), np.float32)
-    seen, learned = language_model._steps(iter([batch]), np.zeros(language_model.CELLS, np.int16), start)
+    none = np.zeros(0, np.int64)
+    vocabulary = language_model.Vocabulary(8, none, none, 56, np.ones(64), np.ones(64))
+    start = language_model.untrained(vocabulary)
+    seen, learned = language_model._steps(iter([batch]), vocabulary, start)
     assert seen == 53 and not np.array_equal(learned, start)
 
 
+def test_fluency_counts_every_word_and_adds_classes(spark):
+    rng = random.Random(10)
+    texts = [" ".join(words(rng, 2000, 30_000)) for _ in range(40)]
+    counts, large, _ = language_model.train(table(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
+    want = Counter(" ".join(texts).split())
+    assert sorted(r.n for r in counts.collect()) == sorted(want.values())
+    assert large.total.sum() == 80_000 and large.distinct.sum() == len(want)
+    small = language_model.vocabulary_of(counts.limit(100))
+    assert len(small.total) < len(large.total) > 6 * len(want) ** 0.5
+
+
 def test_mix_meets_targets(spark, odd_docs):
     rng = random.Random(6)
     rows = [(i, " ".join(words(rng, rng.randrange(1, 60))), None, rng.choice(["a", "b", "c", "d", None, "a", "a"])) for i in range(900)]
