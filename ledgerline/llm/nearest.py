@@ -4,6 +4,9 @@ Pseudo-rotations (random signs and fast Hadamard transforms) turn the vectors; t
 signed axis nearest to a turned vector is its bucket.  Several tables use different
 rotations, and a query looks into the buckets of its nearest few axes in each.  The
 vectors found there are ranked by their exact inner product with the query.
+
+Vectors of about the same length form a band with buckets of its own, and a query looks
+into every band, so a few long vectors do not crowd the others into the same buckets.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from ledgerline.llm.components import saved
 
 #: Hash tables, and buckets a query looks into as a share of a table's buckets.
 TABLES, PROBED = 10, 0.09
+#: Bands of length for each doubling; vectors of length 1 lie in the middle of one.
+BANDS = 4
 #: Vectors compared in one task at once; fuller buckets are split into several parts.
 PART = 4096
 #: Pairs whose final scores are computed at once.
@@ -40,15 +45,16 @@ def _turned(vectors: np.ndarray, table: int) -> np.ndarray:
     return vectors
 
 
-def _unit(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
+def _unit(vectors: np.ndarray, longest: np.ndarray, query: bool) -> np.ndarray:
     """Unit vectors whose nearness follows the inner product, with zeros up to a power of two.
 
-    Shorter vectors get an extra coordinate that fills up their length; queries have 0 there.
+    Vectors shorter than the longest of their band get an extra coordinate that fills up
+    their length; queries have 0 there.
     """
     norms = np.linalg.norm(vectors, axis=1)
     size = vectors.shape[1]
     out = np.zeros((len(vectors), 1 << size.bit_length()))
-    out[:, :size] = vectors / (norms[:, None] if query else longest)
+    out[:, :size] = vectors / (norms if query else longest)[:, None]
     if not query:
         out[:, size] = np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2))
     return out
@@ -58,15 +64,18 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _buckets(vectors: DataFrame, longest: float, queries: bool) -> DataFrame:
-    """A row for each table (and probed axis) with its ``bucket``; vectors may have different widths."""
+def _buckets(vectors: DataFrame, queries: bool) -> DataFrame:
+    """A row for each table (and probed axis) with its ``bucket``; vectors may have different widths.
+
+    ``vectors`` has ``vec_id``, ``vector``, ``band`` and the length of the band's ``longest`` vector.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = batch.column(1).value_lengths().to_numpy()
             for width in np.unique(widths):
                 for at in range(0, int((widths == width).sum()), 2048):
                     part = batch.take(pa.array(np.flatnonzero(widths == width)[at:at + 2048]))
-                    unit = _unit(_matrix(part.column(1)), longest, queries)
+                    unit = _unit(_matrix(part.column(1)), part.column(3).to_numpy(), queries)
                     axes = unit.shape[1]
                     many = max(1, round(2 * axes * PROBED)) if queries else 1
                     for table in range(TABLES):
@@ -75,10 +84,11 @@ def _buckets(vectors: DataFrame, longest: float, queries: bool) -> DataFrame:
                         best = np.argpartition(-both, many - 1, axis=1)[:, :many]
                         for k in range(many):
                             yield pa.RecordBatch.from_arrays(
-                                [part.column(0), part.column(1), pa.array(best[:, k] + 2 * axes * table)],
-                                names=["vec_id", "vector", "bucket"])
+                                [part.column(0), part.column(1), part.column(2), pa.array(best[:, k] + 2 * axes * table)],
+                                names=["vec_id", "vector", "band", "bucket"])
 
-    return vectors.mapInArrow(rows, "vec_id bigint, vector array<double>, bucket bigint")
+    return (vectors.select("vec_id", "vector", "band", "longest")
+            .mapInArrow(rows, "vec_id bigint, vector array<double>, band bigint, bucket bigint"))
 
 
 def _best(queries: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
@@ -131,30 +141,35 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, id_column: st
     usable = vectors.select(F.col(id_column).cast("bigint").alias("vec_id"), vector.alias("vector"), is_query.alias("asks"))
     fine = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = saved(usable.where(F.col("vec_id").isNotNull() & fine & F.exists("vector", lambda v: v != 0)).distinct())
-    longest = usable.agg(F.max(F.sqrt(_inner("vector", "vector"))).alias("m"), F.count("*").alias("n")).first()
-    placed = _buckets(usable.select("vec_id", "vector"), longest.m or 1.0, queries=False)
-    asked = _buckets(usable.where("asks").select("vec_id", "vector"), longest.m or 1.0, queries=True)
+    total = usable.count()
+    length = F.sqrt(_inner("vector", "vector"))
+    band = F.coalesce(F.floor(F.log2(length) * BANDS + 0.5), F.lit(0)).cast("bigint")
+    bands = saved(usable.select(band.alias("band"), length.alias("length")).groupBy("band").agg(F.max("length").alias("longest"))
+                  .withColumn("longest", F.when(F.col("longest") > 0, F.col("longest")).otherwise(1.0)))
+    placed = _buckets(usable.withColumn("band", band).join(F.broadcast(bands), "band"), queries=False)
+    asked = _buckets(usable.where("asks").withColumns({"band": F.lit(0).cast("bigint"), "longest": F.lit(1.0)}), queries=True)
+    asked = asked.drop("band").crossJoin(F.broadcast(bands.select("band")))
     # One row for each bucket that needs more than one part; at most n / PART of them in a table.
-    sizes = saved(placed.groupBy("bucket").agg(F.ceil(F.count("*") / PART).alias("parts")).where("parts > 1"))
+    sizes = saved(placed.groupBy("band", "bucket").agg(F.ceil(F.count("*") / PART).alias("parts")).where("parts > 1"))
     parts = F.coalesce("parts", F.lit(1).cast("bigint"))
-    placed = placed.join(sizes, "bucket", "left").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
-    asked = asked.join(sizes, "bucket", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    placed = placed.join(sizes, ["band", "bucket"], "left").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
+    asked = asked.join(sizes, ["band", "bucket"], "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
 
     def compared(asked_rows: pa.Table, placed_rows: pa.Table) -> pa.Table:
         return _best(asked_rows, placed_rows, count)
 
     result = "query_id bigint, vec_id bigint, score double"
-    found = (asked.select("vec_id", "vector", "bucket", "part").groupBy("bucket", "part")
-             .cogroup(placed.select("vec_id", "vector", "bucket", "part").groupBy("bucket", "part"))
+    found = (asked.select("vec_id", "vector", "band", "bucket", "part").groupBy("band", "bucket", "part")
+             .cogroup(placed.select("vec_id", "vector", "band", "bucket", "part").groupBy("band", "bucket", "part"))
              .applyInArrow(compared, result))
     found = saved(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     full = found.groupBy("query_id").count().where(F.col("count") >= count)
     short = saved(usable.where("asks").join(full, F.col("vec_id") == F.col("query_id"), "left_anti"))
-    if longest.n and not short.isEmpty():
+    if total and not short.isEmpty():
         # Too few found: every part of the table against these queries, whatever the buckets say.
-        blocks = -(-longest.n // PART)
+        blocks = -(-total // PART)
         everyone = usable.withColumn("part", F.expr(f"pmod(xxhash64(vec_id), {blocks}L)"))
         again = short.withColumn("part", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
         all_found = (again.select("vec_id", "vector", "part").groupBy("part")

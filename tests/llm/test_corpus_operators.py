@@ -247,6 +247,19 @@ def test_neighbours_reach_recall_and_exact_scores(spark):
     assert len(few) == 4 and nearest.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_long_vector_does_not_hide_the_others(spark):
+    rng = np.random.default_rng(12)
+    vectors = rng.normal(size=(40, 32))[rng.integers(40, size=3000)] + rng.normal(size=(3000, 32)) * 0.6
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[1] *= 20
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest(frame, F.col("vec_id") % 20 == 0, 10).collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    want = {(q, int(i)) for q in range(0, 3000, 20) for i in np.argsort(-scores[q])[:10]}
+    assert len(found & want) / len(want) >= 0.9
+
+
 def test_copies_of_a_vector_rank_by_id(spark):
     rng = np.random.default_rng(9)
     vectors = rng.normal(size=(900, 16))
