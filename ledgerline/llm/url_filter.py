@@ -22,9 +22,6 @@ RULES = [("net/", False), ("example.net/en/", True), ("example.com/de/", False),
 LONGEST = 4
 #: Weight of the shorter context in a smoothed probability, in characters seen.
 SMOOTHING = 4.0
-#: A run is kept if it makes up at least this share of all training characters, so the
-#: model has at most ``LONGEST / SMALLEST_SHARE`` runs for any amount of input.
-SMALLEST_SHARE = 1 / 100_000
 
 
 def host_of(url: Column) -> Column:
@@ -52,31 +49,34 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, bool]]) ->
 
 
 def _runs(text: Column) -> Column:
-    """All runs of one to ``LONGEST`` characters of a text with an end mark."""
+    """For each character of a text with an end mark, the run of up to ``LONGEST`` characters that ends there."""
     chars = F.split(F.concat(text, F.lit("\x03")), "")
     chars = F.filter(chars, lambda c: c != "")
-    return F.flatten(F.transform(chars, lambda _, i: F.transform(
-        F.sequence(F.lit(1), F.least(i + 1, F.lit(LONGEST))),
-        lambda k: F.array_join(F.slice(chars, i - k + 2, k), ""))))
+    return F.transform(chars, lambda _, i: F.array_join(
+        F.slice(chars, F.greatest(i + 2 - LONGEST, F.lit(1)), F.least(i + 1, F.lit(LONGEST))), ""))
 
 
-def train(labelled: DataFrame) -> DataFrame:
-    """The models of ``labelled`` (``text``, ``allow``) as ``run`` and ``gain``.
+#: A run and the shorter ones that end with it.
+_ENDINGS = "explode(transform(sequence(1, length(run)), k -> right(run, k)))"
+
+
+def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The models of ``labelled`` (``text``, ``allow``): ``run`` and ``gain``, ``context`` and ``missing``.
 
     ``gain`` is what a run adds to the log ratio of its last character compared with the
-    run without its first character, so the gains of all known runs of a text add up
-    to the difference of its log likelihoods.
+    run without its first character; ``missing`` is the same for all characters that never
+    followed a context.  So these add up to the difference of a text's log likelihoods.
     """
     counts = (labelled.select("allow", F.explode(_runs(F.col("text"))).alias("run"))
               .groupBy("run").agg(F.sum(F.col("allow").cast("int")).alias("yes"), F.count("*").alias("all"))
+              .select(F.expr(_ENDINGS).alias("run"), "yes", "all")
+              .groupBy("run").agg(F.sum("yes").alias("yes"), F.sum("all").alias("all"))
               .select("run", F.length("run").alias("size"), F.col("yes").cast("double").alias("yes"),
                       (F.col("all") - F.col("yes")).cast("double").alias("no")))
     counts = saved(counts)
-    total = counts.where("size = 1").agg(F.sum(F.col("yes") + F.col("no")).alias("total"))
-    counts = counts.join(F.broadcast(total)).where(F.col("yes") + F.col("no") >= F.col("total") * SMALLEST_SHARE)
     model = None
     for size in range(1, LONGEST + 1):
-        level = counts.where(F.col("size") == size).drop("total")
+        level = counts.where(F.col("size") == size)
         context = level.withColumn("context", F.expr(f"left(run, {size - 1})"))
         seen = context.groupBy("context").agg(F.sum("yes").alias("seen_yes"), F.sum("no").alias("seen_no"))
         level = context.join(seen, "context").withColumn("shorter", F.expr(f"right(run, {size - 1})"))
@@ -88,8 +88,23 @@ def train(labelled: DataFrame) -> DataFrame:
         model = saved(level.select(
             "run", smooth["yes"].alias("p_yes"), smooth["no"].alias("p_no"),
             (F.log(smooth["yes"] / smooth["no"]) - F.log(F.col("p_yes") / F.col("p_no"))).alias("gain")))
+        absent = seen.select("context", F.log((F.col("seen_no") + SMOOTHING) / (F.col("seen_yes") + SMOOTHING)).alias("missing"))
         gains = model.select("run", "gain") if size == 1 else gains.union(model.select("run", "gain"))
-    return gains
+        contexts = absent if size == 1 else contexts.union(absent)
+    return gains, contexts
+
+
+def log_ratios(texts: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """``place`` and ``ratio``, the difference of the log likelihoods, of every row of ``place`` and ``text``.
+
+    Every distinct run is looked up once; its sum is then joined to the places where it stands.
+    """
+    gains, contexts = model
+    runs = texts.select("place", F.explode(_runs(F.col("text"))).alias("run"))
+    each = (runs.select("run").distinct().select(F.col("run").alias("whole"), F.expr(_ENDINGS).alias("run"))
+            .join(gains, "run", "left").withColumn("context", F.expr("left(run, length(run) - 1)")).join(contexts, "context", "left")
+            .groupBy(F.col("whole").alias("run")).agg(F.sum(F.coalesce("gain", "missing", F.lit(0.0))).alias("ratio")))
+    return runs.join(saved(each), "run").groupBy("place").agg(F.sum("ratio").alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, bool]] = RULES) -> DataFrame:
@@ -106,14 +121,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, bool]] = RULES) -> DataF
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule, allow = matching_rule(F.col("host"), F.col("path"), rules)
     parsed = saved(parsed.groupBy("page_id", "host", "path").agg(F.count("*").alias("copies"))
-                   .withColumns({"rule": rule, "allow": allow}))
+                   .withColumns({"rule": rule, "allow": allow, "place": F.monotonically_increasing_id()}))
     text = F.concat("host", "path")
-    gains = train(parsed.where("allow is not null").select("allow", text.alias("text")))
+    model = train(parsed.where("allow is not null").select("allow", text.alias("text")))
 
-    keys = ["page_id", "host", "path", "copies", "rule", "allow"]
-    runs = parsed.select(*keys, F.explode(_runs(text)).alias("run"))
-    score = F.coalesce(F.sum("gain"), F.lit(0.0)) / (F.length(text) + 1)
-    scored = saved(runs.join(F.broadcast(gains), "run", "left").groupBy(*keys).agg(score.alias("score")))
+    ratios = log_ratios(parsed.select("place", text.alias("text")), model)
+    scored = saved(parsed.join(ratios, "place").withColumn("score", F.col("ratio") / (F.length(text) + 1)))
 
     def side(allowed: bool) -> list[Column]:
         own = F.when(F.col("allow") == allowed, F.col("score"))

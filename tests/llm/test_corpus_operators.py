@@ -102,6 +102,29 @@ def test_url_rules_and_models(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_scores_are_smoothed_log_likelihoods(spark):
+    learned = [("ab/abc", True), ("ab/abd", True), ("xb/abc", False), ("ab/x", True)]
+    seen = {True: Counter(), False: Counter()}
+    for text, allow in learned:
+        text += "\x03"
+        seen[allow].update(text[i - k:i + 1] for i in range(len(text)) for k in range(min(i + 1, 4)))
+
+    def chance(run, allow):
+        if not run:
+            return 1 / 256
+        context = sum(n for r, n in seen[allow].items() if len(r) == len(run) and r[:-1] == run[:-1])
+        return (seen[allow][run] + 4 * chance(run[1:], allow)) / (context + 4)
+
+    model = url_filter.train(spark.createDataFrame(learned, "text string, allow boolean"))
+    texts = ["ab/abc", "ab/abx", "xb/q", "zz", ""]
+    got = url_filter.log_ratios(spark.createDataFrame(list(enumerate(texts)), "place long, text string"), model).collect()
+    for place, ratio in got:
+        text = texts[place] + "\x03"
+        runs = [text[max(0, i - 3):i + 1] for i in range(len(text))]
+        assert ratio == pytest.approx(sum(math.log(chance(r, True) / chance(r, False)) for r in runs)), text
+    assert len(got) == len(texts)
+
+
 def test_tokens_match_plain_merges_and_decode_exactly(spark, odd_docs):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, byte_bpe.read_ranks().splitlines())}
     tiktoken = pytest.importorskip("tiktoken")
