@@ -20,30 +20,34 @@ from ledgerline.llm.components import saved
 
 BUCKETS = 128
 _TABLES = [np.random.default_rng(40 + k).permutation(256).astype(np.uint8) for k in range(3)]
-#: Mean code difference of unrelated texts; from there on the likeness is 0.
-UNRELATED = 1.25
+#: Mean code difference of unrelated texts over buckets that either uses; from there on the likeness is 0.
+UNRELATED = 4 / 3
 #: Each step of the length byte stands for a tenth more bytes.
 LENGTH_STEP = np.log(1.1)
 
 
 def digest(text: bytes) -> bytes:
-    """A length byte and two bits for each bucket."""
-    data = np.frombuffer(text, dtype=np.uint8)
+    """A length byte and two bits for each bucket; texts too short for a triplet are filled up with zeros."""
+    data = np.frombuffer(text.ljust(5, b"\0") if text else text, dtype=np.uint8)
     n = max(len(data) - 4, 0)
     hashed = _TABLES[0][data[:n]] ^ _TABLES[1][data[2:2 + n]] ^ _TABLES[2][data[4:4 + n]]
     counts = np.bincount(hashed, minlength=256).reshape(2, BUCKETS).sum(axis=0)
     quarters = np.sort(counts)[[BUCKETS // 4 - 1, BUCKETS // 2 - 1, 3 * BUCKETS // 4 - 1]]
     codes = (counts[:, None] > quarters).sum(axis=1).astype(np.uint8).reshape(-1, 4)
     packed = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
-    return bytes([min(255, int(np.log1p(len(data)) / LENGTH_STEP))]) + packed.tobytes()
+    return bytes([min(255, int(np.log1p(len(text)) / LENGTH_STEP))]) + packed.tobytes()
 
 
 def likeness(one: bytes, other: bytes) -> float:
-    """1 for equal digests, 0 for those that differ as much as unrelated texts or more."""
+    """1 for equal digests, 0 for those that differ as much as unrelated texts or more.
+
+    Buckets in the lowest quarter of both texts tell nothing: most are empty in short texts.
+    """
     a, b = np.frombuffer(one, dtype=np.uint8), np.frombuffer(other, dtype=np.uint8)
     shifts = np.arange(0, 8, 2, dtype=np.uint8)
     codes = [(x[1:, None] >> shifts & 3).astype(np.int8) for x in (a, b)]
-    apart = np.abs(codes[0] - codes[1]).mean() / UNRELATED + max(0, abs(int(a[0]) - int(b[0])) - 1) / 50
+    used = max(1, np.count_nonzero(codes[0] | codes[1]))
+    apart = np.abs(codes[0] - codes[1]).sum() / used / UNRELATED + max(0, abs(int(a[0]) - int(b[0])) - 1) / 50
     return max(0.0, 1.0 - float(apart))
 
 

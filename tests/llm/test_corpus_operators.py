@@ -312,6 +312,15 @@ def test_fingerprints_of_neighbours(spark, odd_docs):
     assert fingerprints.fingerprint_pairs(odd_docs).count() == 10 and fingerprints.fingerprint_pairs(odd_docs.limit(0)).count() == 0
 
 
+def test_short_texts_are_told_apart():
+    def near(one, other):
+        return fingerprints.likeness(fingerprints.digest(one), fingerprints.digest(other))
+
+    for one, other in [(b"a", b"b"), (b"yes", b"nay"), (b"orange", b"violet"), (b"a green garden", b"7 dull lorries")]:
+        assert near(one, other) < 0.3 and near(one, one) == 1
+    assert near(b"", b"") == 1
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     import corpus_pipeline
 
