@@ -42,6 +42,12 @@ TABLES: dict[str, T.StructType] = {
                         ("base_salary", L), ("born_on", TS), ("hired_on", TS),
                         ("marital_status_id", L)),
     "marital_status": _schema(("marital_status_id", L), ("name", S)),
+    "typed_run": _schema(("entry_id", L), ("run_text", S)),
+    "building": _schema(("building_id", L), ("name", S), ("admin_run", L)),
+    "unit_charge": _schema(("building_id", L), ("unit_no", L), ("period", L), ("payer_run", L), ("from_on", TS),
+                           ("to_on", TS), ("pay_by", TS), ("fee", L), ("fine", L)),
+    "unit_payment": _schema(("payment_id", L), ("building_id", L), ("unit_no", L), ("period", L), ("paid_on", TS),
+                            ("amount", L)),
 }
 
 INSTALMENT_COLUMNS = [f.name for f in TABLES["loan_instalment"].fields]

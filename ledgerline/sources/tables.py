@@ -8,13 +8,14 @@ silent cast.  Only the footer metadata is touched by the check.
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerline.schemas import TABLES
 
+#: Footers read at the same time.
+FOOTER_READERS = 32
+
 
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared column types."""
@@ -37,13 +38,39 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def _different_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """One file for every different set of stored columns among all Parquet files under ``paths``.
+
+    The files' footers are read side by side by Parquet's own reader, through whatever
+    storage Spark reads; no data is read.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = jvm.java.util.ArrayList()
+    for path in paths:
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        listed = root.getFileSystem(conf).listFiles(root, True)
+        while listed.hasNext():
+            status = listed.next()
+            inner = status.getPath().toString()[len(root.toString()):]
+            if status.getLen() and not any(part.startswith((".", "_")) for part in inner.split("/")):
+                files.add(status)
+    conf = jvm.org.apache.hadoop.conf.Configuration(conf)
+    conf.setInt("parquet.metadata.read.parallelism", FOOTER_READERS)
+    footers = jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(conf, files, True)
+    found = {}
+    for footer in footers:
+        found.setdefault(footer.getParquetMetadata().getFileMetaData().getSchema().hashCode(), footer.getFile().toString())
+    return list(found.values())
+
+
 def check_files(spark: SparkSession, paths: list[str], name: str) -> None:
-    """Compare the footers of all files of ``paths`` with the declaration of table ``name``."""
-    try:
-        stored = spark.read.option("mergeSchema", "true").parquet(*paths).schema
-    except (PySparkException, Py4JJavaError) as error:
-        raise SchemaMismatch(f"table {name}: its files differ in type") from error
-    check_schema(stored, TABLES[name], name)
+    """Compare every single file of ``paths`` with the declaration of table ``name``.
+
+    A column that only one part file lacks, or stores in a narrower type, is an error:
+    a merged schema would hide both.
+    """
+    for file in _different_files(spark, paths):
+        check_schema(spark.read.parquet(file).schema, TABLES[name], f"{name}, file {file}")
 
 
 _CHECKED: set[tuple] = set()
