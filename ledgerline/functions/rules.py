@@ -158,7 +158,7 @@ REWARD_EXTRA_TIERS = [(None, 1_000_000, 100), (None, 3_000_000, 300), (None, Non
 
 def floor_div(amount: Column, divisor: int) -> Column:
     """Exact floor division of a long (also for negatives)."""
-    return ((amount - F.pmod(amount, F.lit(divisor))) / F.lit(divisor)).cast("long")
+    return F.call_function("div", amount - F.pmod(amount, F.lit(divisor)), F.lit(divisor).cast("long"))
 
 
 def tiered_points(df, amount: str, basis: str, eligible: str, out: str = "points",

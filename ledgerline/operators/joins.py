@@ -41,15 +41,18 @@ def broadcast_bound(df: DataFrame, max_rows: int | None = None) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, str(BROADCAST_MAX_ROWS)))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, within: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when its estimated size is below the bound, else ``df``.
 
+    Estimates of joined tables are far too large.  ``within`` names a table that has at
+    least as many rows as ``df``, by which the size is judged instead.
+
     Beyond the bound the caller's join stays a shuffle join, which adaptive
     execution may still turn into a broadcast once the shuffle has measured
     the side, and which it splits when one key is skewed.
     """
     bound = broadcast_bound(df, max_rows)
-    return F.broadcast(df) if bound > 0 and fits(df, bound) else df
+    return F.broadcast(df) if bound > 0 and fits(df if within is None else within, bound) else df
 
 
 HOT_KEY_SHARE_CONF = "spark.ledgerline.skew.hotKeyShare"

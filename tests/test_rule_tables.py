@@ -8,9 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.bands import band_first, band_matches, band_max, load_bands
+from ledgerline.operators.bands import BandTable, band_first, band_first_low, band_matches, band_max, load_bands
 from ledgerline.plans import cards, clinic
-from ledgerline.sources.tables import SchemaMismatch, read_table
+from ledgerline.sources.tables import SchemaMismatch, Tables, read_table
 
 BANDS = "band_low long, band_high long, levy_pct decimal(9,4)"
 
@@ -23,12 +23,43 @@ def test_rewritten_bands_take_effect_in_the_same_session(spark, scratch):
 
 
 def test_many_bands_give_the_same_as_few(spark):
-    many = load_bands(spark.createDataFrame([(i * 10, i * 10 + 12, Decimal(i)) for i in range(2000)], BANDS))
-    few = [b for b in many if b.low < 600]
+    many = spark.createDataFrame([(i * 10, i * 10 + 12, Decimal(i)) for i in range(2000)], BANDS)
+    few = load_bands(many.filter("band_low < 600"))
     values = spark.createDataFrame([(v,) for v in (0, 5, 10, 12, 13, 595, None)], "v long")
-    got = [values.select(band_first(F.col("v"), b), band_max(F.col("v"), b), band_matches(F.col("v"), b)).collect()
-           for b in (many, few)]
-    assert got[0] == got[1]
+    v = F.col("v")
+    want = values.select("v", band_first(v, few), band_first_low(v, few), band_matches(v, few), band_max(v, few))
+    got = BandTable(many).attach(values, "v", "first", "low", "matches", "largest")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_long_band_tables_are_joined_and_not_collected(spark):
+    # 100,000 growing bands, with wide, inverted, open and negative ones among them.
+    odd = spark.createDataFrame([(0, 1 << 40, Decimal(9)), (7, 3, Decimal(8)), (None, 5, Decimal(8)),
+                                 (-50, -1, Decimal(7)), (-(1 << 62), 1 << 62, None)], BANDS)
+    grown = spark.range(100_000).selectExpr("id * id as band_low", "id * id + 2 * id as band_high", "cast(id % 90 as decimal(9,4)) as levy_pct")
+    values = [0, 1, 3, 4, 99, 10**6, 10**10 - 1, 10**10, 1 << 41, -1, -51, -(1 << 62), None]
+    table = BandTable(grown.unionByName(odd))
+    assert len(table.few) == 65
+    got = {r.v: tuple(r)[1:] for r in table.attach(spark.createDataFrame([(v,) for v in values], "v long"), "v", "first", "low", "matches", "largest").collect()}
+    for v in values:
+        if v is None:
+            assert got[v] == (None, None, 0, None)
+            continue
+        hits = [(-(1 << 62), None)] + [(-50, 7)] * (-50 <= v <= -1) + [(0, 9)] * (0 <= v <= 1 << 40)
+        root = int(v ** 0.5) if v >= 0 else -1
+        hits += [(root * root, root % 90)] * (0 <= root < 100_000)
+        assert got[v] == (None, -(1 << 62), len(hits), max((p for _, p in hits if p is not None), default=None)), v
+
+
+def test_total_outside_all_bands_fails_even_if_the_levy_is_not_read(spark, sf001):
+    t = Tables(spark, sf001)
+    narrow = spark.createDataFrame([(0, 10, Decimal(1))], BANDS)
+    levy = cards.advance_levy(t.card_txn, t.credit_card, t.bank_client, t.txn_kind, narrow)
+    with pytest.raises(Exception, match="lies in no levy band"):
+        levy.count()
+    # Totals of cards that nobody holds are no error.
+    nobody = t.credit_card.limit(0)
+    assert cards.advance_levy(t.card_txn, nobody, t.bank_client, t.txn_kind, narrow).count() == 0
 
 
 def test_inverted_band_stops_every_job_that_writes_levies(spark, scratch):
@@ -52,6 +83,16 @@ def test_one_file_of_another_type_is_an_error(spark, scratch):
         read_table(spark, scratch, "levy_band")
 
 
+@pytest.mark.parametrize("change", ["total_amount", "card_no"])
+def test_one_part_file_with_a_missing_or_narrower_column_is_an_error(spark, sf0001, scratch, change):
+    rows = Tables(spark, sf0001).card_txn.limit(3)
+    other = rows.drop(change) if change == "total_amount" else rows.withColumn(change, F.lit(1).cast("decimal(20,0)"))
+    rows.write.parquet(f"{scratch}/card_txn.parquet")
+    other.write.mode("append").parquet(f"{scratch}/card_txn.parquet")
+    with pytest.raises(SchemaMismatch, match=change):
+        read_table(spark, scratch, "card_txn")
+
+
 def test_doctor_with_nine_digits_is_found_again(spark):
     people = "first_name string, middle_name string, last_name string, mother_last_name string"
     doctors = spark.createDataFrame([(123456789, "1", 1, 5551234, "Ana", None, "Soto", "Vera"), (7654321, "K", 1, 5551235, "Eva", None, "Paz", None)],
