@@ -234,7 +234,7 @@ def test_below_peak_drops_ties(spark):
 def test_arrears_levels(spark):
     charges = spark.createDataFrame(
         [(202601, 1, u, 9, D(2026, 1, 10), None) for u in (1, 2, 3)],
-        "period long, building_id long, unit_no long, payer_run long, paid_on timestamp_ntz, fine long")
+        "period long, building_id long, unit_no long, payer_run long, pay_by timestamp_ntz, fine long")
     pays = spark.createDataFrame([(202512, 1, 1), (202511, 1, 2), (202512, 1, 1)],
                                  "period long, building_id long, unit_no long")
     got = sorted((r.unit_no, r.missed, r.fine) for r in arrears.arrears_fines(charges, pays, 202601, 29509).collect())

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from ledgerline.plans import cards, loans, staff
-from ledgerline.sources import sinks
-
+import datetime as dt
+import os
+from decimal import Decimal
+from pathlib import Path
 
-def test_reconciled_levy_keeps_previous_publication_when_counts_differ(spark, sf0001, scratch):
-    import datetime as dt
-    import os
-    from decimal import Decimal
+import pytest
+from pyspark.sql import functions as F
 
-    from pyspark.sql import functions as F
+from ledgerline.plans import arrears, cards, loans, staff
+from ledgerline.schemas import TABLES
+from ledgerline.sources import sinks
+from ledgerline.sources.tables import Tables
 
-    from ledgerline.schemas import TABLES
-    from ledgerline.sources.tables import Tables
 
+def test_reconciled_levy_keeps_previous_publication_when_counts_differ(spark, sf0001, scratch):
     root = f"{scratch}/reconciled"
     first = cards.publish_advance_levy_reconciled(spark, sf0001, root, as_of="2025-03-31")
     assert first is not None
@@ -60,8 +61,6 @@ def test_deferral_publication_row_counts(spark, sf0001, scratch):
     loans.publish_deferral(spark, sf0001, root)
     schedule = sinks.read_published(spark, root, "schedule")
     added = loans.defer_instalments_job(spark, sf0001).count()
-    from ledgerline.sources.tables import Tables
-
     assert schedule.count() == Tables(spark, sf0001).loan_instalment.count() + added
     assert schedule.select("loan_no", "instalment_no").distinct().count() == schedule.count()
 
@@ -80,15 +79,11 @@ def test_account_codes_publish_only_when_ids_complete(spark, sf0001, scratch):
 
 
 def test_arrears_publish_replaces_one_period_and_fines_its_charges(spark, scratch):
-    import datetime as dt
-
-    from ledgerline.plans import arrears
-
     # Made-up building, people and fee rows for the test.
     charges = spark.createDataFrame(
         [(p, 1, u, 100 + u, dt.datetime(p // 100, p % 100, 10), None)
          for p in (202512, 202601) for u in (1, 2, 3)],
-        "period long, building_id long, unit_no long, payer_run long, paid_on timestamp_ntz, fine long")
+        "period long, building_id long, unit_no long, payer_run long, pay_by timestamp_ntz, fine long")
     payments = spark.createDataFrame([(202511, 1, 1), (202511, 1, 2), (202512, 1, 1), (202510, 1, 3)],
                                      "period long, building_id long, unit_no long")
     buildings = spark.createDataFrame([(1, "Torre Norte", 7)], "building_id long, building_name string, admin_run long")
@@ -101,21 +96,73 @@ def test_arrears_publish_replaces_one_period_and_fines_its_charges(spark, scratc
     # The charges of 202601 arrive after 202512 was published.
     arrears.publish_arrears(spark, root, charges.filter("period = 202512"), *args[1:], 202512, 29509)
     arrears.publish_arrears(spark, root, *args, 202601, 29509)
-    table = sorted((r.period, r.unit_no, r.fine) for r in sinks.read_published(spark, root, "arrears").collect())
+    def published(name):
+        return sorted((r.period, r.unit_no, r.fine) for r in sinks.read_periods(spark, root, name)[0].collect())
+
+    table = published("arrears")
     # 202512: unit 3 missed 202511 and paid 202510 -> 1; 202601: unit 2 missed 202512 but paid 202511 -> 1;
     # unit 3 missed both -> 2; unit 1 paid 202512 -> no row.
     assert table == [(202512, 3, 29509), (202601, 2, 29509), (202601, 3, 59018)]
-    fined = sorted((r.period, r.unit_no, r.fine) for r in sinks.read_published(spark, root, "charges").collect())
-    assert fined == [(202512, 1, None), (202512, 2, None), (202512, 3, 29509),
-                     (202601, 1, None), (202601, 2, 29509), (202601, 3, 59018)]
+    assert published("charges") == [(202512, 1, None), (202512, 2, None), (202512, 3, 29509),
+                                    (202601, 1, None), (202601, 2, 29509), (202601, 3, 59018)]
+    before = _files(f"{root}/period=202512")
     arrears.publish_arrears(spark, root, *args, 202601, 29509)
-    again = sorted((r.period, r.unit_no, r.fine) for r in sinks.read_published(spark, root, "arrears").collect())
-    assert again == table
-    # A unit whose building is unknown stays one row however often the period is published.
+    assert published("arrears") == table
+    # A unit whose building is unknown stays one row, and is fined, however often the period is published.
     unknown = spark.createDataFrame([(202601, None, 8, 108, dt.datetime(2026, 1, 10), None)], charges.schema)
     for _ in range(2):
         arrears.publish_arrears(spark, root, charges.union(unknown), *args[1:], 202601, 29509)
-        assert sinks.read_published(spark, root, "charges").count() == 7
+        assert len(published("charges")) == 7
+        assert (202601, 8, 59018) in published("charges") and (202601, 8, 59018) in published("arrears")
+    # A payment that came in late takes the fine away, and a corrected charge replaces the old one.
+    late = payments.union(spark.createDataFrame([(202512, 1, 2)], payments.schema))
+    corrected = charges.withColumn("pay_by", charges.pay_by + F.expr("interval 5 days"))
+    arrears.publish_arrears(spark, root, corrected, late, *args[2:], 202601, 29509)
+    assert published("charges")[3:] == [(202601, 1, None), (202601, 2, None), (202601, 3, 59018)]
+    notice = sinks.read_periods(spark, root, "arrears")[0].filter("period = 202601").first().notice
+    assert notice.endswith("a contar del 15/01/2026")
+    assert _files(f"{root}/period=202512") == before
+
+
+def _files(folder):
+    return sorted((str(p), p.stat().st_mtime_ns) for p in Path(folder).rglob("*"))
+
+
+def test_arrears_of_a_period_do_not_depend_on_the_other_runs(spark, sf0001, scratch):
+    together = arrears.arrears_by_period_job(spark, sf0001, root=f"{scratch}/all")
+    alone = arrears.arrears_by_period_job(spark, sf0001, periods=[202501], root=f"{scratch}/one")
+    assert sorted(map(tuple, together.filter("period = 202501").collect())) == sorted(map(tuple, alone.collect())) != []
+    # The fines lie on the charges that were published with them; other fines stay as they were set by hand.
+    rows, charges = sinks.read_periods(spark, f"{scratch}/all", "arrears", "charges")
+    stored = Tables(spark, sf0001).unit_charge.filter("period between 202501 and 202512")
+    key = ["period", "building_id", "unit_no"]
+    want = stored.join(rows.select(*key, F.col("fine").alias("new")), key, "left").select(*key, F.coalesce("new", "fine"))
+    assert sorted(map(tuple, charges.select(*key, "fine").collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_reward_requests_write_each_client_once_and_keep_the_others(spark, sf001, scratch):
+    from ledgerline.plans import credit
+
+    credit.publish_reward_requests(spark, sf001, scratch)
+    answers = credit.reward_requests_job(spark, sf001)
+    rewards, rejects = (sinks.read_published(spark, scratch, name) for name in ("rewards", "rejects"))
+    assert rewards.count() == rewards.select("client_no").distinct().count() == answers.filter("status = 'ok'").count() > 0
+    assert rewards.count() + rejects.count() == Tables(spark, sf001).typed_run.count()
+
+
+def test_bad_tiers_stop_points_before_anything_is_written(spark, sf0001, scratch):
+    for tiers in ([(500_000, None, 300), (900_001, None, 700)], [(700_000, 500_000, 300), (900_001, None, 700)]):
+        with pytest.raises(ValueError, match="tier 1"):
+            cards.publish_card_points(spark, sf0001, f"{scratch}/points", tiers=tiers)
+    assert not Path(f"{scratch}/points").exists()
+
+
+def test_loan_notices_replace_only_their_month(spark, sf001, scratch):
+    for period in (202505, 202506, 202506):
+        loans.replace_loan_notices(spark, sf001, f"{scratch}/notices", period)
+    stored = spark.read.parquet(f"{scratch}/notices")
+    assert {r["period"]: r["count"] for r in stored.groupBy("period").count().collect()} == {
+        str(p): loans.loan_arrears_job(spark, sf001, p).count() for p in (202505, 202506)}
 
 
 def test_rewards_publication_has_unique_client_numbers(spark, sf0001, scratch):
