@@ -15,11 +15,11 @@ import argparse
 import inspect
 import sys
 
-from ledgerline.plans import cards, credit, loans, staff
+from ledgerline.plans import arrears, cards, credit, loans, staff, statements, whatif
 from ledgerline.session import build_session
 from ledgerline.streaming import levy_stream, movement_load
 
-MODULES = (cards, credit, loans, staff, movement_load, levy_stream)
+MODULES = (arrears, cards, credit, loans, staff, statements, whatif, movement_load, levy_stream)
 
 
 def jobs() -> dict:
@@ -35,7 +35,7 @@ def publishers() -> dict:
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
-            if name.startswith("publish_") and callable(fn):
+            if name.startswith("publish_") and callable(fn) and list(inspect.signature(fn).parameters)[:3] == ["spark", "base", "root"]:
                 found[name[len("publish_"):]] = fn
     return found
 

@@ -24,8 +24,9 @@ from ledgerline.functions.dates import (in_window, month_bounds, month_key, mont
                                         to_datetime, ts_literal, year_bounds)
 from ledgerline.operators.aggregates import (active_months, below_peak, monthly_pivot,
                                              monthly_summary_dense, monthly_summary_sparse)
-from ledgerline.operators.bands import band_first, band_matches, load_bands, validate_bands
-from ledgerline.operators.joins import bounded_broadcast, isolate_hot_keys_join, present_in_period
+from ledgerline.operators.bands import BandTable, validate_bands
+from ledgerline.operators.gates import first_failure
+from ledgerline.operators.joins import bounded_broadcast, broadcast_bound, fits, present_in_period
 from ledgerline.operators.movements import distinct_movements, with_client, with_holder, with_kind
 from ledgerline.session import checkpoint_dir, scratch_path, stable_key
 from ledgerline.sources import sinks
@@ -72,14 +73,18 @@ def points_from_held(held: DataFrame, clients: DataFrame, client_kinds: DataFram
     totals = held.groupBy("run").agg(F.sum("amount").alias("year_total"))
     holders = (clients.select("run", "run_check", "client_kind_id")
                .join(bounded_broadcast(_kind_flags(client_kinds), 100_000), "client_kind_id")
-               .join(totals, "run", "left"))
+               .join(totals, "run"))
     extra = F.when(F.col("points_extra"),
                    rules.tier_value(F.col("year_total"), tiers)).otherwise(0)
     holders = holders.select("run", "run_check", extra.alias("extra"))
-
-    # The holders are partitioned by run already, so adaptive execution could not split the
-    # busiest holder's movements; they are joined map-side instead.
-    detail = with_kind(isolate_hot_keys_join(held, holders, "run"), txn_kinds, "txn_kind")
+    if fits(clients.select("run", "run_check", "client_kind_id"), broadcast_bound(held)):
+        holders = F.broadcast(holders)
+    else:
+        # Written down, the holders are no longer dealt out by run, so both sides are shuffled
+        # for the join and adaptive execution can split the busiest holder's movements.
+        holders = holders.checkpoint(eager=True)
+
+    detail = with_kind(held.join(holders, "run"), txn_kinds, "txn_kind")
     blocks = rules.floor_div(F.coalesce(F.col("amount"), F.lit(0)), rules.POINTS_BLOCK)
     points = (blocks * (F.lit(base_points) + F.col("extra"))).cast("long")
     return detail.select(*DETAIL_COLUMNS, "amount", points.alias("points"))
@@ -128,13 +133,16 @@ def card_points_summary(txns: DataFrame, cards: DataFrame, clients: DataFrame,
     return pivot.select(month_key("month").alias("month_year"), *POINTS_SUMMARY_COLUMNS[1:])
 
 
-def publish_card_points(spark: SparkSession, base: str, root: str, as_of=POINTS_AS_OF) -> str:
+def publish_card_points(spark: SparkSession, base: str, root: str, as_of=POINTS_AS_OF,
+                        tiers=rules.POINTS_EXTRA_TIERS, base_points: int = rules.POINTS_BASE) -> str:
     """Write detail and summary as one version under ``root`` (readers switch together).
 
+    Missing or inverted ``tiers`` stop the job before it writes anything.
+
     The summary is derived from the staged detail, so nothing is computed twice.
     """
     t = Tables(spark, base)
-    detail = card_points(t.card_txn, t.credit_card, t.bank_client, t.client_kind, t.txn_kind, as_of)
+    detail = card_points(t.card_txn, t.credit_card, t.bank_client, t.client_kind, t.txn_kind, as_of, tiers, base_points)
     return sinks.publish_checked(spark, root, {
         "detail": detail,
         "summary": lambda staged: card_points_summary(t.card_txn, t.credit_card, t.bank_client,
@@ -142,6 +150,42 @@ def publish_card_points(spark: SparkSession, base: str, root: str, as_of=POINTS_
                                                       detail=staged["detail"])})
 
 
+def holder_year(txns: DataFrame, cards: DataFrame, txn_kinds: DataFrame, as_of=POINTS_AS_OF) -> DataFrame:
+    """One row per holder RUN with all that prices its points of the year before ``as_of``.
+
+    ``year_total`` covers every movement, as the tiers need it; ``movements``, ``amount_total``
+    and ``blocks`` only those of a known kind, which earn points.  Points are a number of
+    blocks times a rate of the holder, so any rates are priced from these rows.  Movements are
+    summed per card before they meet the cards.
+    """
+    lo, hi = year_bounds(as_of, -1)
+    movements = distinct_movements(txns.select("card_no", "txn_no", "txn_at", "txn_kind_id", "amount"), lo, hi)
+    kinds = txn_kinds.select("txn_kind_id", F.lit(True).alias("known"))
+    amount = F.when(F.col("known"), F.coalesce("amount", F.lit(0)))
+    per_card = movements.join(bounded_broadcast(kinds, 100_000), "txn_kind_id", "left").groupBy("card_no").agg(
+        F.sum("amount").alias("year_total"), F.count("known").alias("movements"),
+        F.sum(amount).alias("amount_total"), F.sum(rules.floor_div(amount, rules.POINTS_BLOCK)).alias("blocks"))
+    held = per_card.join(cards.select("card_no", "run"), "card_no")
+    return held.groupBy("run").agg(*[F.sum(c).alias(c) for c in ("year_total", "movements", "amount_total", "blocks")])
+
+
+def points_holders(txns: DataFrame, cards: DataFrame, clients: DataFrame, client_kinds: DataFrame,
+                   txn_kinds: DataFrame, as_of=POINTS_AS_OF) -> DataFrame:
+    """The clients who held points movements in the year, with :func:`holder_year` and ``points_extra``.
+
+    Their points are ``blocks * (base + extra)``; summed they equal those of :func:`card_points`.
+    """
+    holders = holder_year(txns, cards, txn_kinds, as_of).filter("movements > 0")
+    return (clients.select("client_no", "run", "run_check", "client_kind_id")
+            .join(bounded_broadcast(_kind_flags(client_kinds), 100_000), "client_kind_id").join(holders, "run"))
+
+
+def holder_points(tiers=rules.POINTS_EXTRA_TIERS, base_points: int = rules.POINTS_BASE):
+    """Points of a row of :func:`points_holders`, and the part of them that the tiers add."""
+    extra = F.when(F.col("points_extra"), rules.tier_value(F.col("year_total"), tiers)).otherwise(0)
+    return F.col("blocks") * (F.lit(base_points) + extra), F.col("blocks") * extra
+
+
 # Banded levy ------------------------------------------------------------------
 
 def _levy_scope(txns, txn_kinds, lo, hi, scope) -> DataFrame:
@@ -156,22 +200,36 @@ def _levy_scope(txns, txn_kinds, lo, hi, scope) -> DataFrame:
     return with_kind(rows, kinds, "kind_name")
 
 
+def _held_advances(txns, cards, clients, txn_kinds, lo, hi) -> tuple[DataFrame, DataFrame]:
+    """Advances on registered cards with their holder, and the stored rows in scope."""
+    scoped = _levy_scope(txns, txn_kinds, lo, hi, rules.levy_scope)
+    return with_client(with_holder(distinct_movements(scoped), cards), clients, ["run_check"]), scoped
+
+
+def with_levy(held: DataFrame, bands: DataFrame, levy: str = "levy", band_low: str | None = None) -> DataFrame:
+    """Add the levy of the first matching band to held advances, and that band's lower bound if named.
+
+    Fails when the band table is empty, and at evaluation when a total lies in no band.
+    """
+    table = BandTable(bands)
+    if table.empty:
+        raise LevyError("levy_band is empty")
+    value = F.coalesce(F.col("total_amount"), F.lit(0))
+    banded = table.attach(held, value, first="__pct", first_low=band_low)
+    # A filter, so that a result of which only some columns are read fails as well.  It names the
+    # holder and so stays above the joins: totals of unregistered cards are no error.
+    outside = F.raise_error(F.concat_ws("", F.lit("levy: total "), value, F.lit(" of holder "), "run", F.lit("-"),
+                                        "run_check", F.lit(" lies in no levy band"))).cast("boolean")
+    checked = banded.filter(F.when(F.col("__pct").isNull(), outside).otherwise(F.lit(True)))
+    return checked.withColumn(levy, rules.apply_pct(value, F.col("__pct"))).drop("__pct")
+
+
 def _levy_detail(txns, cards, clients, txn_kinds, bands, as_of, window=None) -> tuple[DataFrame, DataFrame]:
     """The levy rows, and the stored rows from which a summary lists its months."""
     lo, hi = window or year_bounds(as_of, 0)
-    loaded = load_bands(bands)
-    if not loaded:
-        raise LevyError("levy_band holds no usable band")
-    scoped = _levy_scope(txns, txn_kinds, lo, hi, rules.levy_scope)
-    joined = with_client(with_holder(distinct_movements(scoped), cards), clients, ["run_check"])
-    value = F.coalesce(F.col("total_amount"), F.lit(0))
-    pct = band_first(value, loaded)
-    levy = F.when(pct.isNull(), F.raise_error(F.concat(
-        F.lit("levy: total "), value.cast("string"), F.lit(" lies in no levy band")))
-    ).otherwise(rules.apply_pct(value, pct))
-    detail = joined.select("run", "run_check", "card_no", "txn_no", "txn_at",
-                           F.substring("kind_name", 1, 40).alias("txn_kind"), "total_amount",
-                           levy.cast("long").alias("levy"))
+    held, scoped = _held_advances(txns, cards, clients, txn_kinds, lo, hi)
+    detail = with_levy(held, bands).select("run", "run_check", "card_no", "txn_no", "txn_at",
+                                           F.substring("kind_name", 1, 40).alias("txn_kind"), "total_amount", "levy")
     return detail, scoped
 
 
@@ -257,19 +315,17 @@ def publish_advance_levy(spark: SparkSession, base: str, root: str, as_of=LEVY_A
 def _reconciled_frame(txns, cards, clients, txn_kinds, bands, as_of) -> DataFrame:
     """In-scope movements with registration flag, band match count and levy."""
     lo, hi = year_bounds(as_of, 0)
-    loaded = load_bands(bands)
     scoped = distinct_movements(_levy_scope(txns, txn_kinds, lo, hi, rules.strict_scope))
     holders = (cards.select("card_no", "run")
                .join(clients.select("run", "run_check", F.lit(True).alias("registered")), "run"))
-    flagged = scoped.join(bounded_broadcast(holders), "card_no", "left")
-    matches = band_matches(F.col("total_amount"), loaded)
-    pct = band_first(F.col("total_amount"), loaded)
+    flagged = BandTable(bands).attach(scoped.join(bounded_broadcast(holders), "card_no", "left"), "total_amount",
+                                      first="pct", matches="band_matches")
     return flagged.select(
         "run", "run_check", "card_no", "txn_no", "txn_at",
         F.substring("kind_name", 1, 40).alias("txn_kind"), "total_amount",
-        F.when(matches == 1, rules.apply_pct(F.col("total_amount"), pct)).alias("levy"),
+        F.when(F.col("band_matches") == 1, rules.apply_pct(F.col("total_amount"), F.col("pct"))).alias("levy"),
         F.coalesce(F.col("registered"), F.lit(False)).alias("registered"),
-        matches.alias("band_matches"),
+        "band_matches",
         F.when(rules.strict_super(F.col("kind_name")), F.lit(STRICT_SUPER))
          .otherwise(F.lit(STRICT_PLAIN)).alias("txn_type"))
 
@@ -340,6 +396,26 @@ def levy_count_reconciliation(txns: DataFrame, cards: DataFrame, clients: DataFr
                          (F.col("expected") == F.col("processed")).alias("balanced"))
 
 
+def unmatched_movements(txns: DataFrame, cards: DataFrame, clients: DataFrame, txn_kinds: DataFrame) -> DataFrame:
+    """Movements that reach no registered card, holder or kind, each with the first reason.
+
+    These are the rows that keep a levy from being reconciled.  A movement is listed exactly
+    when it does not join cards, clients and kinds.  All three are looked up in one pass over
+    the movements, and only the few listed rows are shuffled to drop copies.
+    """
+    holders = clients.select("run").distinct().withColumn("holder", F.lit(True))
+    known_cards = cards.select("card_no", "run").join(holders, "run", "left").select(
+        "card_no", F.coalesce("holder", F.lit(False)).alias("held"))
+    kinds = txn_kinds.select("txn_kind_id", F.lit(True).alias("known_kind"))
+    looked_up = (txns.select("card_no", "txn_no", "txn_at", "txn_kind_id", "total_amount")
+                 .join(bounded_broadcast(known_cards, within=cards.select("card_no", "run")), "card_no", "left")
+                 .join(bounded_broadcast(kinds, 100_000), "txn_kind_id", "left"))
+    reason = first_failure([("unknown_card", F.col("held").isNull()), ("unknown_holder", ~F.col("held")),
+                            ("unknown_kind", F.col("known_kind").isNull())])
+    listed = looked_up.select("card_no", "txn_no", "txn_at", "txn_kind_id", "total_amount", reason.alias("reason"))
+    return distinct_movements(listed.filter("reason is not null"))
+
+
 def publish_advance_levy_reconciled(spark: SparkSession, base: str, root: str,
                                     as_of=RECONCILED_AS_OF) -> str | None:
     """Compute the flagged frame once, gate on it, publish detail and summary.
@@ -539,6 +615,11 @@ def levy_count_reconciliation_job(spark, base, as_of=RECONCILED_AS_OF):
     return levy_count_reconciliation(t.card_txn, t.credit_card, t.bank_client, t.txn_kind, as_of)
 
 
+def unmatched_movements_job(spark, base):
+    t = Tables(spark, base)
+    return unmatched_movements(t.card_txn, t.credit_card, t.bank_client, t.txn_kind)
+
+
 def advance_levy_report_job(spark, base, as_of=LEVY_AS_OF):
     return advance_levy_report(advance_levy_job(spark, base, as_of))
 
@@ -628,12 +709,12 @@ def levy_summary_month_replace_job(spark, base, month="062020", table: str | Non
 
 # Holder and client-kind reports ------------------------------------------------------
 
-def points_by_holder(points: DataFrame) -> DataFrame:
-    """Yearly movements, spend and points per card holder, from the points detail."""
-    return points.groupBy("run", "run_check").agg(
-        F.count(F.lit(1)).alias("movements"),
-        F.sum(F.coalesce(F.col("amount"), F.lit(0))).cast("long").alias("amount_total"),
-        F.sum("points").cast("long").alias("points_total"))
+def points_by_holder(holders: DataFrame) -> DataFrame:
+    """Yearly movements, spend and points per card holder, from :func:`points_holders`."""
+    points, _ = holder_points()
+    return holders.groupBy("run", "run_check").agg(
+        F.sum("movements").alias("movements"), F.sum("amount_total").alias("amount_total"),
+        F.sum(points).alias("points_total"))
 
 
 def levy_by_client_kind(levy: DataFrame, clients: DataFrame, client_kinds: DataFrame) -> DataFrame:
@@ -655,7 +736,8 @@ def levy_by_client_kind(levy: DataFrame, clients: DataFrame, client_kinds: DataF
 
 
 def points_by_holder_job(spark, base, as_of=POINTS_AS_OF):
-    return points_by_holder(card_points_job(spark, base, as_of))
+    t = Tables(spark, base)
+    return points_by_holder(points_holders(t.card_txn, t.credit_card, t.bank_client, t.client_kind, t.txn_kind, as_of))
 
 
 def levy_by_client_kind_job(spark, base, as_of=LEVY_AS_OF):

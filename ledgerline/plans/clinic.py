@@ -21,12 +21,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import in_window, whole_years, year_bounds
+from ledgerline.functions.dates import in_window, ts_literal, whole_years, year_bounds
 from ledgerline.functions.ids import run_padded
 from ledgerline.functions.names import fold, name_fixed
 from ledgerline.functions.rules import decision_table, rate_lookup
 from ledgerline.operators.filters import late_rows
-from ledgerline.operators.bands import band_max, load_bands
+from ledgerline.operators.bands import BandTable
 from ledgerline.operators.joins import bounded_broadcast, join_on_parsed_id
 
 # Daily late-payment fine (pesos) by folded specialty name; other specialties pay 0.
@@ -66,6 +66,8 @@ VISIT_THRESHOLD = 3
 # Institutional mail domain appended to every doctor mailbox.
 EMAIL_DOMAIN = "@medicocktk.cl"
 EMAIL_WIDTH = 25
+#: Stands in a text for a letter that was lost.
+LOST = "\ufffd"
 
 
 def _c(col) -> Column:
@@ -113,18 +115,51 @@ def patch_by_key(df: DataFrame, fixes: DataFrame, key: str, col: str) -> DataFra
               .select(*df.columns))
 
 
-def patch_by_value(df: DataFrame, fixes: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace exact corrupt values column by column from (``column``, ``bad``, ``good``) rows."""
+def patch_by_value(df: DataFrame, fixes: DataFrame, columns: list[str], trimmed: bool = False) -> DataFrame:
+    """Replace exact corrupt values column by column from (``column``, ``bad``, ``good``) rows.
+
+    With ``trimmed`` the spaces around a stored value don't count, as in :func:`value_corrections`.
+    """
     out = df
     for col in columns:
         f = (fixes.filter(F.col("column") == col)
                   .select(F.col("bad").alias(f"__bad_{col}"), F.col("good").alias(f"__good_{col}")))
-        out = (out.join(bounded_broadcast(f, 1_000_000), F.col(col) == F.col(f"__bad_{col}"), "left")
+        value = F.trim(col) if trimmed else F.col(col)
+        out = (out.join(bounded_broadcast(f, 1_000_000), value == F.col(f"__bad_{col}"), "left")
                   .withColumn(col, F.coalesce(F.col(f"__good_{col}"), F.col(col)))
                   .drop(f"__bad_{col}", f"__good_{col}"))
     return out.select(*df.columns)
 
 
+def value_corrections(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Works out what the damaged values of each column were, from the intact ones.
+
+    A value that holds U+FFFD may have been any intact value of its column that is as long,
+    has a character beyond ASCII wherever a letter was lost, and is the same elsewhere.  It is
+    restored to the one that most rows hold; if several do, or none fits, ``restored`` is null.
+    """
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("field"), F.trim(c).alias("value")) for c in columns])))
+    # Damaged and intact values meet on their text with every character beyond ASCII blotted out.
+    values = stacked.filter("value is not null").groupBy("field", "value").agg(F.count(F.lit(1)).alias("held")).select(
+        "*", F.regexp_replace("value", r"[^\x00-\x7F]", LOST).alias("outline"))
+    damaged = values.filter(F.contains("value", F.lit(LOST))).select("field", "outline", F.col("value").alias("damaged"), F.col("held").alias("clients"))
+    intact = values.filter(~F.contains("value", F.lit(LOST))).select("field", "outline", F.col("value").alias("candidate"), "held")
+    agrees = F.forall(F.sequence(F.lit(1), F.length("damaged")), lambda i: F.substring("damaged", i, F.lit(1)).isin(
+        F.lit(LOST), F.substring("candidate", i, F.lit(1))))
+    fits = damaged.join(intact, ["field", "outline"]).filter((F.length("damaged") > 0) & agrees)
+    by_count = fits.groupBy("field", "damaged", "held").agg(F.count(F.lit(1)).alias("n"), F.min("candidate").alias("candidate"))
+    best = by_count.groupBy("field", "damaged").agg(F.sum("n").alias("candidates"), F.max(F.struct("held", "n", "candidate")).alias("top"))
+    return damaged.join(best, ["field", "damaged"], "left").select(
+        "field", "damaged", "clients", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"),
+        F.when(F.col("top.n") == 1, F.col("top.candidate")).alias("restored"))
+
+
+def as_value_fixes(corrections: DataFrame) -> DataFrame:
+    """The restored rows of :func:`value_corrections` as the correction list of :func:`patch_by_value`."""
+    return corrections.filter("restored is not null").select(
+        F.col("field").alias("column"), F.col("damaged").alias("bad"), F.col("restored").alias("good"))
+
+
 def repair_text(labels: Mapping[str, tuple[DataFrame, str, str]], keyed_fixes: DataFrame,
                 people: Mapping[str, tuple[DataFrame, list[str]]], value_fixes: DataFrame
                 ) -> dict[str, DataFrame]:
@@ -182,8 +217,9 @@ def late_payment_fines(payments: DataFrame, visits: DataFrame, patients: DataFra
                                         100_000), "specialty_id"))
     age = whole_years("born_on", f"{report_year}-12-31")
     whole = age_bands.withColumn("discount_pct", F.round(F.col("discount_pct").cast("decimal(9,4)"), 0))
-    bands = load_bands(whole.filter("discount_pct is not null"), "age_low", "age_high", "discount_pct")
-    discount = F.coalesce(band_max(age, bands), F.lit(0))
+    bands = BandTable(whole.filter("discount_pct is not null"), "age_low", "age_high", "discount_pct")
+    rows = bands.attach(rows, age.cast("long"), largest="discount_pct")
+    discount = F.coalesce(F.col("discount_pct"), F.lit(0))
     base = F.col("days_late").cast("decimal(20,0)") * specialty_fine_rate("specialty").cast("decimal(20,0)")
     factor = F.lit(1).cast("decimal(10,4)") - discount.cast("decimal(10,4)") / F.lit(100)
     fine = F.round(base * factor, 0).cast("long")
@@ -194,6 +230,42 @@ def late_payment_fines(payments: DataFrame, visits: DataFrame, patients: DataFra
         "specialty", fine.alias("fine"))
 
 
+def overdue_visit_debt(bills: DataFrame, patients: DataFrame, as_of) -> DataFrame:
+    """Who owed the clinic for visits on the day ``as_of``: amount, number of payments, longest delay.
+
+    ``bills`` holds ``patient_run``, ``due_on``, ``amount`` and ``paid_on``.  A bill counts when it
+    was due before that day and not paid by its end, so the state of a past day can be asked for
+    after later payments have come in.  Patients who are not in ``patients`` stay in the result.
+    """
+    day = F.to_date(ts_literal(as_of))
+    overdue = bills.filter((F.to_date("due_on") < day) & (F.col("paid_on").isNull() | (F.to_date("paid_on") > day)))
+    debts = overdue.groupBy("patient_run").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("long").alias("owed"),
+        F.datediff(day, F.min(F.to_date("due_on"))).alias("days_late"))
+    known = patients.select("patient_run").distinct().withColumn("known", F.lit(True))
+    return debts.join(known, "patient_run", "left").select(
+        "patient_run", F.coalesce("known", F.lit(False)).alias("registered"), "payments", "owed", "days_late")
+
+
+def patient_year_account(bills: DataFrame, patients: DataFrame, age_bands: DataFrame, year: int) -> DataFrame:
+    """What every patient was billed for ``year``, has not paid, paid late and is fined for it.
+
+    ``bills`` also holds the ``daily_rate`` of the visit.  The discount depends on the patient's
+    age alone, so days times rate are summed per patient before it is applied.
+    """
+    lo, hi = year_bounds(f"{year}-01-01")
+    days = F.datediff(F.to_date("paid_on"), F.to_date("due_on"))
+    late = F.coalesce(days > 0, F.lit(False))
+    sums = bills.filter(in_window("due_on", lo, hi)).groupBy("patient_run").agg(
+        F.sum("amount").alias("billed"), F.sum(F.when(F.col("paid_on").isNull(), F.col("amount"))).alias("unpaid"),
+        F.count_if(late).alias("late"), F.sum(F.when(late, days.cast("long") * F.col("daily_rate"))).alias("full_fine"))
+    age = whole_years("born_on", f"{year}-12-31").cast("long")
+    aged = BandTable(age_bands, "age_low", "age_high", "discount_pct").attach(patients.select("patient_run", "born_on"), age, largest="discount")
+    share = F.lit(1) - F.coalesce("discount", F.lit(0)).cast("decimal(9,4)") / 100
+    account = aged.join(sums, "patient_run", "left").withColumn("fine", F.round(F.col("full_fine").cast("decimal(20,0)") * share))
+    return account.select("patient_run", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("billed", "unpaid", "late", "fine")])
+
+
 def fines_report(fines: DataFrame) -> DataFrame:
     return fines.orderBy(F.col("due_on").asc_nulls_last(), F.col("patient_name").asc_nulls_last())
 

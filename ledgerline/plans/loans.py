@@ -18,6 +18,7 @@ from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.gates import first_failure
 from ledgerline.operators.windows import extend_schedule, latest_per_key, missed_periods, tail_per_key
 from ledgerline.operators.filters import late_rows
+from ledgerline.plans.arrears import UNIT_VALUE, escalate_penalty
 from ledgerline.schemas import INSTALMENT_COLUMNS
 from ledgerline.sources import sinks
 from ledgerline.sources.tables import Tables
@@ -173,8 +174,8 @@ def late_instalments(instalments: DataFrame) -> DataFrame:
                      "due_on", "paid_on")
 
 
-def loan_arrears(instalments: DataFrame, period: int = ARREARS_PERIOD) -> DataFrame:
-    """Loans due in ``period`` that paid nothing the month before; 1 or 2 missed months.
+def _missed_loans(instalments: DataFrame, period: int) -> DataFrame:
+    """Loans of :func:`loan_arrears` with the first day in ``period`` on which they are due.
 
     One scan of the three months' instalments (a pushed range filter on
     ``due_on``) and one per-loan aggregate of three flags.
@@ -187,12 +188,28 @@ def loan_arrears(instalments: DataFrame, period: int = ARREARS_PERIOD) -> DataFr
                        .withColumn("p", period_of("due_on")))
     paid = F.col("paid_on").isNotNull()
     flags = rows.groupBy("loan_no").agg(
-        F.max(F.col("p") == period).alias("due_now"),
+        F.min(F.when(F.col("p") == period, F.col("due_on"))).alias("due_on"),
         F.max((F.col("p") == prev) & paid).alias("paid_prev"),
         F.max((F.col("p") == prev2) & paid).alias("paid_prev2"))
-    due = flags.filter(F.col("due_now"))
+    due = flags.filter(F.col("due_on").isNotNull())
     return (missed_periods(due, F.col("paid_prev"), F.col("paid_prev2"))
-            .select("loan_no", F.lit(period).cast("long").alias("period"), "missed"))
+            .select("loan_no", F.lit(period).cast("long").alias("period"), "missed", "due_on"))
+
+
+def loan_arrears(instalments: DataFrame, period: int = ARREARS_PERIOD) -> DataFrame:
+    """Loans due in ``period`` that paid nothing the month before; 1 or 2 missed months."""
+    return _missed_loans(instalments, period).drop("due_on")
+
+
+def loan_arrears_notice(instalments: DataFrame, period: int = ARREARS_PERIOD, uf: int = UNIT_VALUE) -> DataFrame:
+    """Fine and notice of every loan in arrears, by the rules of the building fees."""
+    fine, notice = escalate_penalty(F.col("missed"), uf, F.col("due_on"))
+    return _missed_loans(instalments, period).select("loan_no", "period", "missed", fine.alias("fine"), notice.alias("notice"))
+
+
+def replace_loan_notices(spark: SparkSession, base: str, table: str, period: int = ARREARS_PERIOD) -> None:
+    """Replace the notices of ``period`` in the table at ``table``; other periods stay as written."""
+    sinks.replace_period(loan_arrears_notice_job(spark, base, period), table, "period", str(period))
 
 
 # Entry points over a folder of tables ----------------------------------------------
@@ -242,6 +259,10 @@ def loan_arrears_job(spark, base, period=ARREARS_PERIOD):
     return loan_arrears(Tables(spark, base).loan_instalment, period)
 
 
+def loan_arrears_notice_job(spark, base, period=ARREARS_PERIOD):
+    return loan_arrears_notice(Tables(spark, base).loan_instalment, period)
+
+
 def deferral_rejects_by_month(requests: DataFrame, loans_df: DataFrame, products: DataFrame,
                               instalments: DataFrame) -> DataFrame:
     """Rejected deferral requests counted per month of request (MMYYYY) and reason."""

@@ -85,6 +85,12 @@ def account_codes(spark: SparkSession, employees: DataFrame, statuses: DataFrame
     return rows.filter(F.lit(complete))
 
 
+def user_name_clashes(accounts: DataFrame) -> DataFrame:
+    """User names that more than one employee would get, from :func:`account_rows` of any employees."""
+    return accounts.groupBy("user_name").agg(F.count(F.lit(1)).alias("employees"), F.min("emp_id").alias("first_emp_id")) \
+                   .filter("employees > 1")
+
+
 def publish_account_codes(spark: SparkSession, base: str, root: str, as_of=ACCOUNT_AS_OF,
                           lo: int = ID_LO, hi: int = ID_HI, step: int = ID_STEP) -> str:
     """Replace the published accounts only when every expected id is present."""
@@ -151,3 +157,8 @@ def missing_employee_ids_job(spark, base, lo=ID_LO, step=ID_STEP):
 
 def employee_service_years_job(spark, base, as_of=ACCOUNT_AS_OF):
     return employee_service_years(Tables(spark, base).employee, as_of)
+
+
+def user_name_clashes_job(spark, base, as_of=ACCOUNT_AS_OF):
+    t = Tables(spark, base)
+    return user_name_clashes(account_rows(t.employee, t.marital_status, as_of))

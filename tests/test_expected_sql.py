@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import cards, credit, loans, staff
+from ledgerline.plans import arrears, cards, credit, loans, staff, statements, whatif
 from ledgerline.plans.sql import available, expected_sql
 from ledgerline.streaming import levy_stream, movement_load
 from tests.compare import compare, duck_connection
 
 ORDERED = {"advance_levy_report", "levy_monthly_report", "account_report", "rewards_report",
            "instalment_tail"}
-MODULES = [cards, credit, loans, staff, movement_load]
+MODULES = [arrears, cards, credit, loans, staff, statements, whatif, movement_load]
 
 
 def _job(name):
