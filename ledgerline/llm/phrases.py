@@ -31,12 +31,12 @@ INSIDE_PERCENT = 80
 LISTED = 2000
 
 #: Phrase occurrences that a hash partition is planned for, and that a task gathers before it sends them off.
-PARTITION, GATHERED = 1 << 23, 1 << 22
+PARTITION, GATHERED = 1 << 22, 1 << 21
 #: The bitmap has a bit for every this many occurrences, but never more bits than its largest size
 #: (32 MB): a full bitmap lets more rare phrases through to be counted, and loses none.
 OCCURRENCES_PER_BIT, MOST_BITS = 2, 1 << 28
 #: Text bytes from which the second pass counts phrases at once.
-COUNTED_BYTES = 1 << 22
+COUNTED_BYTES = 1 << 21
 
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes between words, and those that end a piece, over which no phrase reaches.
