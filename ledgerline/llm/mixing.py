@@ -53,24 +53,24 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, share
 
 
 def _duels(entries: Column) -> Column:
-    """Pass through documents ``(size, unit, part, luck, up)``; all but the last are left with 0 or 1.
+    """Pass through documents ``(size, unit, part, luck)``; all but the last are left with 0 or 1.
 
-    The larger document is decided first: chance, by its part, sends it up or down, and
-    the others give or take the words that this needs, so the sum of words stays.
+    Of two documents one gives words to the other until either is whole.  Chance picks the
+    direction so that neither expects to gain: each document keeps its fraction as its chance
+    to be taken, whatever its size, and the sum of words stays.
     """
     def meet(state: Column, other: Column) -> Column:
         held = state["held"]
-        own = held["size"] * F.when(held["up"], 1 - held["part"]).otherwise(held["part"])
-        free = other["size"] * F.when(held["up"], other["part"]).otherwise(1 - other["part"])
-        sign = F.when(held["up"], 1.0).otherwise(-1.0)
-        changed = other["part"] - sign * own / other["size"]
-        held_ends = F.struct(
-            other.withField("part", changed).withField("up", other["luck"] < changed).alias("held"),
-            F.concat(state["done"], F.array(held.withField("part", F.greatest(sign, F.lit(0.0))))).alias("done"))
-        other_ends = F.struct(
-            held.withField("part", held["part"] + sign * free / held["size"]).alias("held"),
-            F.concat(state["done"], F.array(other.withField("part", F.greatest(-sign, F.lit(0.0))))).alias("done"))
-        return F.when(own <= free, held_ends).otherwise(other_ends)
+        own, free = held["size"] * (1 - held["part"]), other["size"] * other["part"]
+        own_down, free_down = held["size"] * held["part"], other["size"] * (1 - other["part"])
+        rise, fall = F.least(own, free), F.least(own_down, free_down)
+        up = other["luck"] * (rise + fall) < fall
+        moved, goal = F.when(up, rise).otherwise(-fall), F.when(up, 1.0).otherwise(0.0)
+        held_ends = F.struct(other.withField("part", other["part"] - moved / other["size"]).alias("held"),
+                             F.concat(state["done"], F.array(held.withField("part", goal))).alias("done"))
+        other_ends = F.struct(held.withField("part", held["part"] + moved / held["size"]).alias("held"),
+                              F.concat(state["done"], F.array(other.withField("part", 1 - goal))).alias("done"))
+        return F.when(F.when(up, own <= free).otherwise(own_down <= free_down), held_ends).otherwise(other_ends)
 
     ordered = F.reverse(F.array_sort(entries))
     first = F.struct(ordered[0].alias("held"), F.slice(ordered, 1, 0).alias("done"))
@@ -84,18 +84,20 @@ def _rounded(units: DataFrame, seed: int) -> DataFrame:
     Each turn leaves one undecided document in each block; the blocks of the next turn
     gather those of ``BLOCK`` blocks, until a source has a single block.
     """
-    luck = F.pmod(F.xxhash64(F.lit(seed), "unit"), F.lit(1 << 52)) / float(1 << 52)
-    left = units.select("source", F.struct(
-        F.col("size").cast("double").alias("size"), "unit", "part", luck.alias("luck"),
-        (luck < F.col("part")).alias("up"), F.lit(False).alias("last")).alias("entry"))
-    blocks, done = math.ceil(max(units.count(), 1) / BLOCK), None
+    def luck(turn: int, unit: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(turn), unit), F.lit(1 << 52)) / float(1 << 52)
+
+    left = units.select("source", F.struct(F.col("size").cast("double").alias("size"), "unit", "part",
+                                           luck(0, "unit").alias("luck"), F.lit(False).alias("last")).alias("entry"))
+    blocks, done, turn = math.ceil(max(units.count(), 1) / BLOCK), None, 0
     while True:
         fought = saved(left.groupBy("source", F.pmod(F.xxhash64("entry.unit"), F.lit(blocks)).alias("block"))
                        .agg(F.collect_list("entry").alias("entries"))
                        .select("source", F.explode(_duels(F.col("entries"))).alias("entry")))
         ended = fought.where("not entry.last").select("entry.unit", F.col("entry.part").cast("int").alias("extra"))
-        done = ended if done is None else done.union(ended)
-        left = fought.where("entry.last").withColumn("entry", F.col("entry").withField("last", F.lit(False)))
+        done, turn = ended if done is None else done.union(ended), turn + 1
+        left = fought.where("entry.last").withColumn("entry", F.col("entry").withField("last", F.lit(False))
+                                                     .withField("luck", luck(turn, "entry.unit")))
         if blocks == 1:
             # One document of each source is left; it goes where it is nearer.
             return done.union(left.select("entry.unit", F.round("entry.part").cast("int").alias("extra")))
@@ -130,21 +132,23 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
 
 
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` as they enter the mix: rows left out are gone, rows taken twice occur twice."""
-    plan = plan_mix(docs, **settings)
+    """``docs`` as they enter the mix: rows left out are gone, rows taken twice occur twice.
+
+    Columns of any name are kept as they are.  Null and empty texts have no words and are left
+    out unless their source is taken whole; equal rows take their copies together.
+    """
     keys = {"doc_id": "plan_id", "source": "plan_source", "print": "plan_print"}
-    plan = saved(plan.select(*(F.col(k).alias(v) for k, v in keys.items()), "rows", "copies"))
-    marked = docs.withColumn("print", F.xxhash64("text"))
+    plan = saved(plan_mix(docs, **settings).select(*(F.col(k).alias(v) for k, v in keys.items()), "rows", "copies"))
+    # The documents travel as one value, so that no name among their columns can clash.
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "source", F.xxhash64("text").alias("print"))
     match = [F.col(k).eqNullSafe(F.col(v)) for k, v in keys.items()]
-    single = marked.join(plan.where("rows = 1"), match)
+    taken = whole.join(plan.where("rows = 1"), match).select("document", "copies")
     repeated = plan.where("rows > 1")
-    taken = single.select(*docs.columns, "copies")
     if not repeated.isEmpty():
         # Equal rows take their copies together: one of them stands for all.
-        one = marked.join(repeated, match).dropDuplicates(["doc_id", "source", "print"])
-        taken = taken.union(one.select(*docs.columns, "copies"))
-    return (taken.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+        one = whole.join(repeated, match).dropDuplicates(["doc_id", "source", "print"])
+        taken = taken.union(one.select("document", "copies"))
+    return taken.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def mix_plan_job(spark: SparkSession, folder: str) -> DataFrame:
