@@ -20,9 +20,6 @@ from ledgerline.llm.textbytes import Texts, per_slice
 LONGEST = 4
 #: Training texts, at most.
 MOST_TRAINING = 20_000
-#: Words and n-grams that make up at least this share of all that are counted are kept,
-#: so a model has at most ``LONGEST + 1`` times a million entries.
-SMALLEST_SHARE = 1e-6
 UNKNOWN = "und"
 
 
@@ -73,17 +70,19 @@ class Frequencies:
 
 
 def train(docs: DataFrame) -> Frequencies:
-    """Frequencies from documents with a text and a ``lang``; the counts are added up by Spark."""
+    """Frequencies from documents with a text and a ``lang``; the counts are added up by Spark.
+
+    Every word and n-gram of the training texts is known, also those seen once.  The number
+    of these texts bounds the model.
+    """
     picked = (docs.select("doc_id", "lang").where("lang is not null and doc_id is not null")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRAINING).select("doc_id").distinct())
     rows = docs.where("lang is not null and text is not null").join(F.broadcast(picked), "doc_id").select("text", "lang")
-    counted = (rows.mapInArrow(_counts, "lang string, size int, term bigint, n bigint")
-               .groupBy("size", "term", "lang").agg(F.sum("n").alias("n")))
-    total = counted.groupBy("size").agg(F.sum("n").alias("total"))
-    found = counted.join(F.broadcast(total), "size").where(F.col("n") >= F.col("total") * SMALLEST_SHARE) \
-        .where("n > 1").drop("total").toArrow()
-    names = np.array(found["lang"].to_pylist(), dtype=object).astype(str)
-    langs, lang = np.unique(names, return_inverse=True)
+    found = (rows.mapInArrow(_counts, "lang string, size int, term bigint, n bigint")
+             .groupBy("size", "term", "lang").agg(F.sum("n").alias("n"))).toArrow()
+    named = found["lang"].combine_chunks().dictionary_encode()
+    order = np.argsort(np.array(named.dictionary.to_pylist(), dtype=object))
+    langs, lang = named.dictionary.to_numpy(False)[order], np.argsort(order)[named.indices.to_numpy()]
     size, n = found["size"].to_numpy(), found["n"].to_numpy().astype(np.float64)
     term = found["term"].to_numpy().view(np.uint64)
     tables = []
