@@ -27,8 +27,6 @@ GRAMS = (3, 4, 5)
 DIMENSIONS = 8
 #: Factor on the average, so that a few words among thousands can decide.
 SCALE = 100.0
-#: A feature found in fewer training texts tells nothing about others.
-LEAST_TEXTS = 4
 #: Pull of all parameters towards zero.
 DECAY = 2e-5
 #: Labelled texts used for training, at most.
@@ -76,8 +74,6 @@ def fit(bags: pa.Table, steps: int = 60, rate: float = 0.1, seed: int = 5) -> tu
     sizes = features.value_lengths().to_numpy()
     index, shares = features.flatten().to_numpy(), bags["shares"].combine_chunks().flatten().to_numpy()
     owner = np.repeat(np.arange(len(label), dtype=np.int32), sizes)
-    common = np.bincount(index, minlength=BUCKETS)[index] >= LEAST_TEXTS
-    index, shares, owner = index[common], shares[common], owner[common]
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer = rng.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)

@@ -332,3 +332,39 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
         assert docs.columns == columns, name
     result = corpus_pipeline.run(spark, folder)
     assert 0 < result.count() and {"token_ids", "n_tokens"} <= set(result.columns)
+
+
+@pytest.mark.parametrize("share", [0.2, 0.9])
+def test_mix_takes_documents_of_every_size_at_their_fraction(spark, share):
+    sizes = (10, 200, 2000)
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.concat(
+        F.repeat(F.lit("w "), F.element_at(F.array(*map(F.lit, sizes)), (F.col("id") % 3 + 1).cast("int"))), "id").alias("text"))
+    taken = {r["size"]: r["taken"] / r["count"] for r in mixing.plan_mix(docs, share=share).groupBy("size").agg(
+        F.sum("copies").alias("taken"), F.count("*").alias("count")).collect()}
+    # Four standard errors of 3,000 draws.
+    assert all(abs(taken[n + 1] - share) < 4 * math.sqrt(share * (1 - share) / 3000) for n in sizes)
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["copies", "rows", "print", "copy", "plan_id", "document", "col", "unit", "entry"]
+    docs = spark.createDataFrame([(i, f"some words {i}", "a", *[f"{n}{i}" for n in names]) for i in range(40)],
+                                 f"doc_id long, text string, source string, {', '.join(f'{n} string' for n in names)}")
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and mixed.count() > 40
+    assert all(r[n] == f"{n}{r.doc_id}" for r in mixed.collect() for n in names)
+
+
+def test_a_word_seen_once_in_training_counts(spark):
+    # Made-up languages and insults: the deciding words stand in one training text each.
+    common = "aba bab aab bba abb"
+    rows = [(i, f"{common} {common}", "xx" if i % 2 else "yy") for i in range(20)] + [(90, "qaqo", "xx"), (91, "oqaq", "yy")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs)
+    asked = spark.createDataFrame([(1, "qaqo"), (2, "oqaq")], "doc_id long, text string")
+    assert [r.lang_pred for r in language.predict_language(asked, model).orderBy("doc_id").collect()] == ["xx", "yy"]
+    texts = spark.createDataFrame([(i, common if i % 2 else f"{common} zwiezel{i}", None) for i in range(40)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, toxic int")
+    odds, _ = toxicity.train(texts, labels)
+    asked = spark.createDataFrame([(1, f"{common} zwiezel4"), (2, common)], "doc_id long, text string")
+    scores = [r.score for r in toxicity.score_toxicity(asked, (odds, 0.0)).orderBy("doc_id").collect()]
+    assert scores[0] > 0.5 > scores[1]
