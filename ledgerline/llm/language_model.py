@@ -6,9 +6,9 @@ predicts the class of every word from the two words before and the two after it;
 word's share of its class does the rest.  The sum of these conditional log probabilities
 scores a text.
 
-There are more classes the more distinct words the corpus has.  They form as many groups as a
-group has classes: the network predicts the group first and then the place within it, so its
-work for each word grows with the square root of the number of classes.
+There are more classes the more distinct words the corpus has.  They are the leaves of a tree of
+three levels: the network predicts a branch at each, so its work for each word grows with the
+cube root of the number of classes.
 
 The network is trained in numpy where the texts are: every task takes steps on words of
 all its texts, and the tasks' parameters are averaged after each round.
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +32,17 @@ from ledgerline.llm.textbytes import Texts, per_slice
 ENDING = (1 << 16) - 1
 #: Neighbours on each side.
 SIDE = 2
-HIDDEN = 32
+HIDDEN = 16
 #: Rounds of training; in each, every word of every text is predicted.
 ROUNDS = 2
 #: Words in one step.
-BATCH = 1024
+BATCH = 8192
 #: What is added to a count, so that words and classes without any stay possible.
 UNSEEN = 0.5
 #: Words counted at once, words scored at once, and parameters averaged at once.
-_HELD, _CHUNK, _BLOCK = 1 << 21, 1024, 1 << 13
+_HELD, _CHUNK, _BLOCK = 1 << 20, 4096, 1 << 13
+#: Tasks whose parameters are averaged at once, before these means are.
+_TASKS = 256
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +72,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Vocabulary:
     """Frequent words in ascending order with their classes, and the words counted in each class."""
 
-    groups: int
+    #: Branches at each of the three levels of the tree of classes.
+    width: int
     frequent: np.ndarray
     own: np.ndarray
     #: Classes from here on are shared.
@@ -79,7 +83,7 @@ class Vocabulary:
     distinct: np.ndarray
 
     def classes(self, words: np.ndarray) -> np.ndarray:
-        found = self.shared + (words & ENDING) % (self.groups ** 2 - self.shared)
+        found = self.shared + (words & ENDING) % (self.width ** 3 - self.shared)
         if len(self.frequent):
             at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
             found = np.where(self.frequent[at] == words, self.own[at], found)
@@ -90,8 +94,9 @@ def vocabulary_of(counts: DataFrame) -> Vocabulary:
     """Classes for a table of ``word`` and ``n``: about six times the square root of its rows."""
     sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toArrow()
     n, many = sizes["n"].to_numpy(), sizes["words"].to_numpy()
-    groups = max(8, int(np.ceil(2.5 * many.sum() ** 0.25)))
-    shared = groups ** 2 - groups ** 2 // 8
+    width = max(4, 2 * int(np.ceil((6.25 * many.sum() ** 0.5) ** (1 / 3) / 2)))
+    size = width ** 3
+    shared = size - size // 8
     order = np.argsort(-n)
     fitting = n[order][np.cumsum(many[order]) <= shared]
     frequent = F.col("n") >= int(fitting[-1] if len(fitting) else n.max(initial=0) + 1)
@@ -100,34 +105,35 @@ def vocabulary_of(counts: DataFrame) -> Vocabulary:
     rank = np.lexsort((words, -seen))
     own = np.empty(len(words), np.int64)
     own[rank] = np.arange(len(words))
-    total, distinct = np.zeros(groups ** 2), np.zeros(groups ** 2)
+    total, distinct = np.zeros(size), np.zeros(size)
     total[own], distinct[own] = seen, 1
-    ending = F.col("word").bitwiseAND(F.lit(ENDING)) % (groups ** 2 - shared)
+    ending = F.col("word").bitwiseAND(F.lit(ENDING)) % (size - shared)
     rest = counts.where(~frequent).groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
     at = shared + rest["ending"].to_numpy()
     total[at], distinct[at] = rest["n"].to_numpy(), rest["words"].to_numpy()
     ascending = np.argsort(words)
-    return Vocabulary(groups, words[ascending], own[ascending], shared, total, distinct)
+    return Vocabulary(width, words[ascending], own[ascending], shared, total, distinct)
 
 
-def _split(flat: np.ndarray, groups: int) -> list[np.ndarray]:
-    """Neighbours, offset; weights and offsets of the groups; groups, weights and offsets of the places in them."""
-    shapes = [(2 * SIDE * (groups ** 2 + 1), HIDDEN), (HIDDEN,), (HIDDEN, groups), (groups,),
-              (groups, HIDDEN), (HIDDEN, groups), (groups, groups)]
+def _split(flat: np.ndarray, width: int) -> list[np.ndarray]:
+    """Neighbours and their offset, then for each level the weights, and the gates and offsets of the branches so far."""
+    shapes = [(2 * SIDE * (width ** 3 + 1), HIDDEN), (1, HIDDEN)]
+    for level in range(3):
+        shapes += [(HIDDEN, width), (width ** level, HIDDEN + width)]
     ends = np.cumsum([int(np.prod(s)) for s in shapes])
     return [part.reshape(shape) for part, shape in zip(np.split(flat[:ends[-1]], ends[:-1]), shapes, strict=True)]
 
 
 def untrained(vocabulary: Vocabulary) -> np.ndarray:
     """Parameters that predict every class by its frequency."""
-    groups = vocabulary.groups
+    width = vocabulary.width
     rng = np.random.default_rng(11)
-    size = 2 * SIDE * (groups ** 2 + 1) * HIDDEN + HIDDEN + 3 * groups * HIDDEN + groups + groups ** 2
+    size = (2 * SIDE * (width ** 3 + 1) + 1 + 3 * width) * HIDDEN + sum(width ** n for n in range(3)) * (HIDDEN + width)
     flat = rng.normal(0, 0.1, size).astype(np.float32)
-    weights = (vocabulary.total + UNSEEN).reshape(groups, groups)
-    parts = _split(flat, groups)
-    parts[3][:] = np.log(weights.sum(axis=1) / weights.sum())
-    parts[6][:] = np.log(weights / weights.sum(axis=1, keepdims=True))
+    for level, tied in enumerate(_split(flat, width)[3::2]):
+        weights = (vocabulary.total + UNSEEN).reshape(width ** level, width, -1).sum(axis=2)
+        tied[:, :HIDDEN] += 1
+        tied[:, HIDDEN:] = np.log(weights / weights.sum(axis=1, keepdims=True))
     return flat
 
 
@@ -153,138 +159,211 @@ def _softmax(values: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return values, chosen - np.log(total)
 
 
-def _forward(padded: np.ndarray, at: np.ndarray, parts: list[np.ndarray], groups: int) -> tuple:
+def _forward(padded: np.ndarray, at: np.ndarray, parts: list[np.ndarray], width: int) -> tuple:
     """Log probability of the class that stands at each place, and what a step needs besides."""
-    near, offset, out, bias, inner, inner_out, inner_bias = parts
-    rows = padded[at + _OFFSETS[:, None]] + np.arange(2 * SIDE)[:, None] * (groups ** 2 + 1)
-    group, place = np.divmod(padded[at], groups)
-    before = near.take(rows[0], axis=0)
+    rows = padded[at + _OFFSETS[:, None]] + np.arange(2 * SIDE)[:, None] * (width ** 3 + 1)
+    hidden = parts[0].take(rows[0], axis=0)
     for row in rows[1:]:
-        before += near.take(row, axis=0)
-    before += offset
-    hidden = np.tanh(before + inner.take(group, axis=0)), np.tanh(before)
-    first, one = _softmax(hidden[1] @ out + bias, group)
-    second, two = _softmax(hidden[0] @ inner_out + inner_bias.take(group, axis=0), place)
-    return one + two, rows, group, place, hidden[1], hidden[0], first, second
-
-
-def _learn(padded: np.ndarray, at: np.ndarray, parts: list[np.ndarray], squares: list[np.ndarray], groups: int,
-           rate: float = 0.05) -> None:
-    """One step with rates that shrink for parameters that have moved much."""
-    _, rows, group, place, hidden, inner_hidden, error, inner_error = _forward(padded, at, parts, groups)
-    each, size = np.arange(len(at)), np.float32(1 / len(at))
-    error[each, group] -= 1
-    inner_error[each, place] -= 1
-    error *= size
-    inner_error *= size
-    inner_back = (inner_error @ parts[5].T) * (1 - inner_hidden * inner_hidden)
-    back = (error @ parts[2].T) * (1 - hidden * hidden) + inner_back
-    marks = np.zeros((groups, len(at)), dtype=np.float32)
-    marks[group, each] = 1
-    # Only the vectors of neighbours that occur here move.
-    rows = rows.ravel()
-    order = np.argsort(rows)
-    rows = rows[order]
-    starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    moved, change = rows[starts], np.add.reduceat(back.take(order % len(at), axis=0), starts)
-    square = squares[0].take(moved, axis=0) + change * change
-    squares[0][moved] = square
-    parts[0][moved] -= rate * change / (np.sqrt(square) + 1e-6)
-    slopes = (back.sum(axis=0), hidden.T @ error, error.sum(axis=0), marks @ inner_back, inner_hidden.T @ inner_error,
-              marks @ inner_error)
-    for part, square, change in zip(parts[1:], squares[1:], slopes, strict=True):
-        square += change * change
-        part -= rate * change / (np.sqrt(square) + 1e-6)
+        hidden += parts[0].take(row, axis=0)
+    hidden += parts[1]
+    np.tanh(hidden, out=hidden)
+    node, score, levels = padded[at], np.zeros(len(at), np.float32), []
+    for level in (2, 1, 0):
+        branch = node // width
+        tied = parts[3 + 2 * level].take(branch, axis=0)
+        values = (hidden * tied[:, :HIDDEN]) @ parts[2 + 2 * level]
+        values += tied[:, HIDDEN:]
+        turn = node - branch * width
+        chances, own = _softmax(values, turn)
+        score += own
+        levels.append((level, branch, turn, tied, chances))
+        node = branch
+    return score, rows, hidden, levels
+
+
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the rows from each start to the next; two columns, of which there are an even number, at a time."""
+    return np.add.reduceat(values.view(np.complex64), starts).view(np.float32)
+
+
+def _move(part: np.ndarray, square: np.ndarray, rows: np.ndarray, change: np.ndarray, rate: float) -> None:
+    """A step of some rows, at rates that shrink for parameters that have moved much."""
+    squares = square.take(rows, axis=0) + change * change
+    square[rows] = squares
+    part[rows] -= rate * change / (np.sqrt(squares) + 1e-6)
+
+
+def _learn(padded: np.ndarray, at: np.ndarray, parts: list[np.ndarray], squares: list[np.ndarray], width: int,
+           rate: float = 0.1) -> None:
+    """One step on the words at some places.  Only rows that occur here move."""
+    at = at[np.argsort(padded[at])]
+    _, rows, hidden, levels = _forward(padded, at, parts, width)
+    each, size, back = np.arange(len(at)), np.float32(1 / len(at)), np.zeros_like(hidden)
+    for level, branch, turn, tied, error in levels:
+        error[each, turn] -= 1
+        error *= size
+        weights, gate = parts[2 + 2 * level], tied[:, :HIDDEN]
+        behind = error @ weights.T
+        back += behind * gate
+        slope = (hidden * gate).T @ error
+        np.multiply(behind, hidden, out=gate)
+        tied[:, HIDDEN:] = error
+        # The words are sorted by class, so those of a branch stand together.
+        starts = np.flatnonzero(np.append(True, branch[1:] != branch[:-1]))
+        _move(parts[3 + 2 * level], squares[3 + 2 * level], branch[starts], _sums(tied, starts), rate)
+        _move(weights, squares[2 + 2 * level], np.arange(HIDDEN), slope, rate)
+    back *= 1 - hidden * hidden
+    _move(parts[1], squares[1], np.zeros(1, np.int64), back.sum(axis=0, keepdims=True), rate)
+    for row in rows:
+        order = np.argsort(row)
+        row = row[order]
+        starts = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+        _move(parts[0], squares[0], row[starts], _sums(back.take(order, axis=0), starts), rate)
+
+
+def _classified(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """The class of every word of each text, and the words that share theirs."""
+    for batch, texts in per_slice(batches, "text"):
+        words, first = _words(texts)
+        classes = vocabulary.classes(words)
+        rare = classes >= vocabulary.shared
+        ends = np.append(0, np.cumsum(rare))[first].astype(np.int32)
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0), batch.column(1), pa.ListArray.from_arrays(first.astype(np.int32), classes.astype(np.int32)),
+            pa.ListArray.from_arrays(ends, words[rare])], names=["place", "doc_id", "classes", "rare"])
+
+
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows of about ``_HELD`` words, their classes, and the index of each text's first word."""
+    for batch in batches:
+        column = batch.column(batch.schema.get_field_index("classes"))
+        ends, classes = column.offsets.to_numpy(), column.values.to_numpy()
+        low = 0
+        while low < len(batch):
+            high = max(low + 1, int(np.searchsorted(ends, ends[low] + _HELD, side="right")) - 1)
+            yield batch.slice(low, high - low), classes[ends[low]:ends[high]], ends[low:high + 1] - ends[low]
+            low = high
 
 
 def _steps(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, start: np.ndarray) -> tuple[int, np.ndarray]:
     """Small steps on every word of a task's texts; returns the number of words and the parameters."""
-    own, groups, seen = start.copy(), vocabulary.groups, 0
-    parts, squares = _split(own, groups), _split(np.full(len(own), 1e-6, np.float32), groups)
+    own, width, seen = start.copy(), vocabulary.width, 0
+    parts, squares = _split(own, width), _split(np.full(len(own), 1e-6, np.float32), width)
     chance = np.random.default_rng(13)
-    for _, texts in per_slice(batches, "text"):
-        words, first = _words(texts)
-        padded, at = _neighbours(vocabulary.classes(words), first, groups ** 2)
+    for _, classes, first in _lines(batches):
+        padded, at = _neighbours(classes, first, width ** 3)
         at = chance.permutation(at)
         for low in range(0, len(at), BATCH):
-            _learn(padded, at[low:low + BATCH], parts, squares, groups)
+            _learn(padded, at[low:low + BATCH], parts, squares, width)
         seen += len(at)
     return seen, own
 
 
 def _mean(parts: pa.Table) -> pa.Table:
-    """The mean of one block of parameters over all tasks, weighted by their words."""
-    seen = parts["seen"].to_numpy().astype(np.float64)
+    """The mean of one block of parameters over some tasks, weighted by their words."""
+    seen = parts["seen"].to_numpy()
     values = parts["values"].combine_chunks().flatten().to_numpy().reshape(len(seen), -1)
     mean = (seen / seen.sum() @ values).astype(np.float32)
-    return pa.table({"block": parts["block"][:1], "values": pa.array([mean], pa.list_(pa.float32()))})
+    return pa.table({"block": parts["block"][:1], "part": parts["part"][:1], "seen": [seen.sum()],
+                     "values": pa.array([mean], pa.list_(pa.float32()))})
 
 
-def train(docs: DataFrame) -> tuple[DataFrame, Vocabulary, np.ndarray]:
-    """Counts of all words of all documents, their classes, and the network's parameters."""
-    spark, texts_only = docs.sparkSession, docs.select("text")
-    counts = saved(texts_only.mapInArrow(_counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    vocabulary = vocabulary_of(counts)
+def _classes(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``place`` (a number for each row), ``doc_id``, ``classes`` and ``rare`` words of every text, saved for several reads."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    picked = docs.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text")
+    kind = picked.schema["doc_id"].dataType.simpleString()
+    return saved(picked.mapInArrow(lambda batches: _classified(batches, shared.value),
+                                   f"place bigint, doc_id {kind}, classes array<int>, rare array<bigint>"))
+
+
+@dataclass
+class Model:
+    """Counts of all words of the corpus, their classes, and the network's parameters."""
+
+    counts: DataFrame
+    vocabulary: Vocabulary
+    flat: np.ndarray
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` (a number) and ``n`` for every word of every text."""
+    return saved(docs.select("text").mapInArrow(_counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _trained(classified: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """The network's parameters after all rounds over texts given as classes."""
     flat = untrained(vocabulary)
     for _ in range(ROUNDS):
-        shared = spark.sparkContext.broadcast((vocabulary, flat))
+        shared = classified.sparkSession.sparkContext.broadcast((vocabulary, flat))
 
         def steps(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             seen, own = _steps(batches, *shared.value)
+            part = TaskContext.get().partitionId() // _TASKS
             for at in range(0, len(own) if seen else 0, _BLOCK):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([at]), pa.array([seen], pa.int64()), pa.array([own[at:at + _BLOCK]], pa.list_(pa.float32()))],
-                    names=["block", "seen", "values"])
+                    [pa.array([at]), pa.array([part]), pa.array([seen], pa.int64()), pa.array([own[at:at + _BLOCK]], pa.list_(pa.float32()))],
+                    names=["block", "part", "seen", "values"])
 
-        learned = texts_only.mapInArrow(steps, "block bigint, seen bigint, values array<float>")
-        mean = learned.groupBy("block").applyInArrow(_mean, "block bigint, values array<float>").toArrow()
+        kind = "block bigint, part bigint, seen bigint, values array<float>"
+        means = classified.select("classes").mapInArrow(steps, kind).groupBy("block", "part").applyInArrow(_mean, kind)
+        mean = means.groupBy("block").applyInArrow(_mean, kind).toArrow()
         flat = flat.copy()
         for at, values in zip(mean["block"].to_pylist(), mean["values"], strict=True):
             flat[at:at + _BLOCK] = values.values.to_numpy()
-    return counts, vocabulary, flat
+    return flat
 
 
-def score_fluency(docs: DataFrame, model: tuple[DataFrame, Vocabulary, np.ndarray]) -> DataFrame:
-    """``doc_id``, ``n_words``, ``log_likelihood`` (sum over all words) and ``mean_log_likelihood`` for every row.
+def train(docs: DataFrame) -> Model:
+    """A model of all words of all documents."""
+    counts = count_words(docs)
+    vocabulary = vocabulary_of(counts)
+    return Model(counts, vocabulary, _trained(_classes(docs, vocabulary), vocabulary))
 
-    Whole texts are scored.  A text without words, empty or null has the sum 0 and no mean.
-    The counts of words that share a class are joined from the table of all words.
-    """
-    counts, *network = model
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+def _scored(classified: DataFrame, model: Model) -> DataFrame:
+    shared = classified.sparkSession.sparkContext.broadcast((model.vocabulary, model.flat))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, flat = shared.value
-        parts = _split(flat, vocabulary.groups)
+        parts = _split(flat, vocabulary.width)
         # A shared class also holds one word that was never seen.
         sizes = np.log(vocabulary.total + UNSEEN * (vocabulary.distinct + 1))
-        for batch, texts in per_slice(batches, "text"):
-            words, first = _words(texts)
-            classes = vocabulary.classes(words)
-            padded, at = _neighbours(classes, first, vocabulary.groups ** 2)
-            rare = classes >= vocabulary.shared
-            scores = np.where(rare, -sizes[classes], 0.0)
+        sizes[:vocabulary.shared] = 0
+        for batch, classes, first in _lines(batches):
+            padded, at = _neighbours(classes, first, vocabulary.width ** 3)
+            scores = -sizes[classes]
             for low in range(0, len(at), _CHUNK):
-                scores[low:low + _CHUNK] += _forward(padded, at[low:low + _CHUNK], parts, vocabulary.groups)[0]
+                scores[low:low + _CHUNK] += _forward(padded, at[low:low + _CHUNK], parts, vocabulary.width)[0]
             count = np.diff(first)
             total = np.bincount(np.repeat(np.arange(len(count)), count), scores, len(count)).astype(np.float64)
-            ends = np.append(0, np.cumsum(rare))[first].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(count), pa.array(total), pa.ListArray.from_arrays(ends, words[rare])],
-                names=["place", "doc_id", "n_words", "total", "rare"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(count, pa.int64()), pa.array(total)],
+                                             names=["place", "doc_id", "n_words", "total"])
 
-    picked = docs.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text")
-    kind = picked.schema["doc_id"].dataType.simpleString()
-    found = saved(picked.mapInArrow(rows, f"place bigint, doc_id {kind}, n_words bigint, total double, rare array<bigint>"))
-    own = (found.select("place", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("place")
+    kind = classified.schema["doc_id"].dataType.simpleString()
+    found = classified.select("place", "doc_id", "classes").mapInArrow(rows, f"place bigint, doc_id {kind}, n_words bigint, total double")
+    own = (classified.select("place", F.explode("rare").alias("word")).join(model.counts, "word", "left").groupBy("place")
            .agg(F.sum(F.log(F.coalesce("n", F.lit(0)) + UNSEEN)).alias("own")))
     total = F.col("total") + F.coalesce("own", F.lit(0.0))
-    return found.drop("rare").join(own, "place", "left").select(
+    return found.join(own, "place", "left").select(
         "doc_id", "n_words", total.alias("log_likelihood"),
         F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
 
 
+def score_fluency(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id``, ``n_words``, ``log_likelihood`` (sum over all words) and ``mean_log_likelihood`` for every row.
+
+    Whole texts are scored.  A text without words, empty or null has the sum 0 and no mean.
+    The counts of words that share a class are joined from the table of all words.
+    """
+    return _scored(_classes(docs, model.vocabulary), model)
+
+
 def document_fluency_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudo-likelihood of every document under a model of the same corpus."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return score_fluency(docs, train(docs))
+    counts = count_words(docs)
+    vocabulary = vocabulary_of(counts)
+    # The same texts are learned from and scored, so their classes are found once.
+    classified = _classes(docs, vocabulary)
+    return _scored(classified, Model(counts, vocabulary, _trained(classified, vocabulary)))

@@ -198,18 +198,19 @@ def test_fluency_prefers_known_order(spark, odd_docs):
 
 
 def test_fluency_learns_from_every_word():
-    batch = pa.RecordBatch.from_pydict({"text": ["one two three", None, "four " * 50]})
+    batch = pa.RecordBatch.from_pydict({"place": [1, 2, 3], "doc_id": [1, 2, 3], "text": ["one two three", None, "four " * 50]})
     none = np.zeros(0, np.int64)
-    vocabulary = language_model.Vocabulary(8, none, none, 56, np.ones(64), np.ones(64))
+    vocabulary = language_model.Vocabulary(4, none, none, 56, np.ones(64), np.ones(64))
     start = language_model.untrained(vocabulary)
-    seen, learned = language_model._steps(iter([batch]), vocabulary, start)
+    seen, learned = language_model._steps(language_model._classified(iter([batch]), vocabulary), vocabulary, start)
     assert seen == 53 and not np.array_equal(learned, start)
 
 
 def test_fluency_counts_every_word_and_adds_classes(spark):
     rng = random.Random(10)
     texts = [" ".join(words(rng, 2000, 30_000)) for _ in range(40)]
-    counts, large, _ = language_model.train(table(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
+    counts = language_model.count_words(table(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
+    large = language_model.vocabulary_of(counts)
     want = Counter(" ".join(texts).split())
     assert sorted(r.n for r in counts.collect()) == sorted(want.values())
     assert large.total.sum() == 80_000 and large.distinct.sum() == len(want)
@@ -217,6 +218,41 @@ def test_fluency_counts_every_word_and_adds_classes(spark):
     assert len(small.total) < len(large.total) > 6 * len(want) ** 0.5
 
 
+def test_fluency_scores_match_a_word_by_word_calculation(spark):
+    rng = random.Random(12)
+    texts = [" ".join(words(rng, n, 300)) for n in (1, 2, 7, 60, 400, 400)]
+    model = language_model.train(table(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
+    vocabulary, width = model.vocabulary, model.vocabulary.width
+    near, offset, *levels = (p.astype(float) for p in language_model._split(model.flat, width))
+    number = {r.word: r.n for r in model.counts.collect()}
+
+    def chances(around):
+        """The probability of every class between four neighbours."""
+        hidden = np.tanh(sum(near[c + k * (width ** 3 + 1)] for k, c in enumerate(around)) + offset[0])
+        out = np.ones(1)
+        for weights, tied in zip(levels[::2], levels[1::2]):
+            values = np.exp((hidden * tied[:, :language_model.HIDDEN]) @ weights + tied[:, language_model.HIDDEN:])
+            out = (out[:, None] * values / values.sum(axis=1, keepdims=True)).ravel()
+        return out
+
+    asked = texts[:5] + ["w1 w2 never w3"]
+    got = {r.doc_id: r.log_likelihood for r in language_model.score_fluency(
+        table(spark, [(i, t, None, None) for i, t in enumerate(asked)]), model).collect()}
+    for i, text in enumerate(asked):
+        data = np.frombuffer(text.encode(), np.uint8)
+        keys, _ = language_model._words(language_model.Texts(data, np.array([0, len(data)])))
+        classes = [width ** 3] * 2 + vocabulary.classes(keys).tolist() + [width ** 3] * 2
+        want = 0.0
+        for k, key in enumerate(keys.tolist(), 2):
+            all_classes = chances([classes[k - 2], classes[k - 1], classes[k + 1], classes[k + 2]])
+            assert abs(all_classes.sum() - 1) < 1e-6
+            own = classes[k]
+            want += math.log(all_classes[own])
+            if own >= vocabulary.shared:
+                want += math.log((number.get(key, 0) + 0.5) / (vocabulary.total[own] + 0.5 * (vocabulary.distinct[own] + 1)))
+        assert got[i] == pytest.approx(want, rel=1e-4)
+
+
 def test_mix_meets_targets(spark, odd_docs):
     rng = random.Random(6)
     rows = [(i, " ".join(words(rng, rng.randrange(1, 60))), None, rng.choice(["a", "b", "c", "d", None, "a", "a"])) for i in range(900)]
