@@ -549,7 +549,8 @@ LEVY_SUMMARY_SCHEMA = T.StructType([
 def replace_levy_summary_month(spark: SparkSession, base: str, table: str, month="062020") -> DataFrame:
     """Rebuild month ``month`` (MMYYYY) of the levy summary table stored by month.
 
-    The table is created with the whole year's summary if it does not exist.
+    The table is created with the whole year's summary if it does not exist, or if an
+    earlier run was cut off while it did so.
     Only the folder of ``month`` is rewritten (cleared when the month has no
     rows now); other months stay as written.  Returns the month's rows.
     """
@@ -558,11 +559,11 @@ def replace_levy_summary_month(spark: SparkSession, base: str, table: str, month
     t = Tables(spark, base)
     require_valid_bands(t.levy_band)
     as_of = f"{y:04d}-{m:02d}-01"
-    fs, path, _ = sinks._hadoop_fs(spark, table)
-    if not fs.exists(path):
+    fs, complete, _ = sinks._hadoop_fs(spark, f"{table}/_SUCCESS")
+    if not fs.exists(complete):
         full = advance_levy_summary(t.card_txn, t.credit_card, t.bank_client, t.txn_kind,
                                     t.levy_band, as_of)
-        full.write.partitionBy("month_year").parquet(table)
+        full.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_year").parquet(table)
     month_rows = advance_levy_summary(t.card_txn, t.credit_card, t.bank_client, t.txn_kind,
                                       t.levy_band, as_of, window=month_bounds(y, m))
     sinks.replace_period(month_rows, table, "month_year", key)

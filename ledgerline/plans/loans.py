@@ -20,6 +20,7 @@ from ledgerline.operators.windows import extend_schedule, latest_per_key, missed
 from ledgerline.operators.filters import late_rows
 from ledgerline.plans.arrears import UNIT_VALUE, escalate_penalty
 from ledgerline.schemas import INSTALMENT_COLUMNS
+from ledgerline.session import checkpoint_dir
 from ledgerline.sources import sinks
 from ledgerline.sources.tables import Tables
 
@@ -117,9 +118,12 @@ def repeat_applicants(loans: DataFrame, as_of=DEFERRAL_AS_OF) -> DataFrame:
 def defer_instalments_waived(requests, loans, products, instalments, as_of=DEFERRAL_AS_OF) -> DataFrame:
     """Last instalments of accepted requests of repeat applicants, marked paid in full on the due date."""
     checked = _checked_requests(requests, loans, products, instalments)
+    return _waived(checked.filter(F.col("reason").isNull()), loans, as_of)
+
+
+def _waived(accepted: DataFrame, loans: DataFrame, as_of) -> DataFrame:
     repeaters = repeat_applicants(loans, as_of).select("client_no")
-    accepted = checked.filter(F.col("reason").isNull()).join(repeaters, "client_no", "left_semi")
-    return accepted.select(
+    return accepted.join(repeaters, "client_no", "left_semi").select(
         "loan_no",
         F.col("last_instalment_no").alias("instalment_no"),
         F.col("last_due_on").alias("due_on"),
@@ -131,12 +135,17 @@ def defer_instalments_waived(requests, loans, products, instalments, as_of=DEFER
 
 
 def instalments_after_deferral(requests, loans, products, instalments, as_of=DEFERRAL_AS_OF) -> DataFrame:
-    """The whole schedule after a deferral run: waived rows updated, new rows appended."""
-    waived = defer_instalments_waived(requests, loans, products, instalments, as_of)
+    """The whole schedule after a deferral run: waived rows updated, new rows appended.
+
+    The few accepted requests are written down once and serve both.
+    """
+    checkpoint_dir(requests.sparkSession)
+    accepted = _checked_requests(requests, loans, products, instalments).filter(F.col("reason").isNull()).checkpoint(eager=True)
+    waived = _waived(accepted, loans, as_of)
     updated = sinks.update_from(instalments.select(*INSTALMENT_COLUMNS),
                                 bounded_broadcast(waived), ["loan_no", "instalment_no"],
                                 ["paid_on", "paid_amount"])
-    new_rows = defer_instalments(requests, loans, products, instalments).drop("request_id")
+    new_rows = _new_instalments(accepted).drop("request_id")
     return updated.unionByName(new_rows)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -100,7 +102,10 @@ def scratch_path(spark: SparkSession, name: str, unique: bool = True) -> str:
 
 
 def stable_key(text: str) -> str:
-    """Short stable key for naming state folders after an input location."""
-    import hashlib
+    """Short stable key for naming state folders after an input location.
 
-    return hashlib.sha1(os.path.abspath(text).encode()).hexdigest()[:12]
+    Only a plain local path depends on the working directory; an address such as
+    ``hdfs://...`` is taken as it is.
+    """
+    place = text if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", text) else os.path.abspath(text)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]

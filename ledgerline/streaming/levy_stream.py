@@ -26,7 +26,7 @@ from ledgerline.plans import cards
 from ledgerline.session import scratch_path, stable_key
 from ledgerline.sources.sinks import _hadoop_fs
 from ledgerline.sources.tables import Tables, table_path
-from ledgerline.streaming.movement_load import check_arrived_files, movement_stream, write_new_movements
+from ledgerline.streaming.movement_load import FILES_PER_BATCH, check_arrived_files, movement_stream, write_new_movements
 
 SUMMARY_KEY = ["month_year", "txn_type"]
 
@@ -50,12 +50,12 @@ def _latest_totals(spark: SparkSession, totals: str, before: int) -> DataFrame |
 
 def update_totals(spark: SparkSession, batch: DataFrame, batch_id: int, t: Tables, as_of,
                   store: str, totals: str) -> None:
-    check_arrived_files(spark, batch)
+    months = check_arrived_files(spark, batch)
     lo, hi = year_bounds(as_of, 0)
     kinds = t.txn_kind.filter(rules.levy_scope(F.col("name"))).select("txn_kind_id")
     in_scope = (batch.filter(in_window("txn_at", lo, hi))
                      .join(F.broadcast(kinds), "txn_kind_id", "left_semi"))
-    fresh = write_new_movements(spark, in_scope, batch_id, store)
+    fresh = write_new_movements(spark, in_scope, batch_id, store, months)
     delta = cards.advance_levy_summary(fresh, t.credit_card, t.bank_client, t.txn_kind, t.levy_band, as_of)
     previous = _latest_totals(spark, totals, batch_id)
     if previous is not None:
@@ -66,7 +66,7 @@ def update_totals(spark: SparkSession, batch: DataFrame, batch_id: int, t: Table
 
 
 def run_levy_summary_stream(spark: SparkSession, base: str, root: str, as_of=cards.LEVY_AS_OF,
-                            files_per_batch: int | None = None) -> DataFrame:
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Process all arrived movement files, then return the current summary."""
     t = Tables(spark, base)
     cards.require_valid_bands(t.levy_band)

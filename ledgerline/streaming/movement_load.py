@@ -21,31 +21,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.dates import period_of
 from ledgerline.schemas import MOVEMENT_COLUMNS, TABLES
 from ledgerline.session import scratch_path, stable_key
 from ledgerline.sources.tables import check_files, check_schema, table_path
 
 KEY = ["card_no", "txn_no"]
+#: Files that one batch takes by default, so that the first of many batches does not hold the whole history.
+FILES_PER_BATCH = 1000
 
 
-def movement_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def movement_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over the raw movements with the declared schema.
 
     Each row carries its file in ``source_file``, by which every batch checks the
     types of the files that arrived (:func:`check_arrived_files`).
     """
     check_schema(spark.read.parquet(source).schema, TABLES["card_txn"], "card_txn")
-    reader = spark.readStream.schema(TABLES["card_txn"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES["card_txn"]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(_as_glob(source)).select("*", F.col("_metadata.file_path").alias("source_file"))
 
 
-def check_arrived_files(spark: SparkSession, batch: DataFrame) -> None:
-    """Stop the load if a file of the batch does not have the declared column types."""
-    files = [unquote(r.source_file) for r in batch.select("source_file").distinct().collect()]
+def check_arrived_files(spark: SparkSession, batch: DataFrame) -> list[int]:
+    """Stop the load if a file of the batch does not have the declared column types; returns the batch's months."""
+    found = batch.select("source_file", period_of("txn_at").alias("month")).distinct().collect()
+    files = {unquote(r.source_file) for r in found}
     if files:
-        check_files(spark, files, "card_txn")
+        check_files(spark, sorted(files), "card_txn")
+    return sorted({r.month for r in found})
 
 
 def _as_glob(path: str) -> str:
@@ -82,24 +85,25 @@ def _read_stored(spark: SparkSession, table: str, paths: list[str]) -> DataFrame
     return spark.read.schema(STORED_SCHEMA).option("basePath", table).parquet(*found)
 
 
-def write_new_movements(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+def write_new_movements(spark: SparkSession, batch: DataFrame, batch_id: int, table: str,
+                        months: list[int] | None = None) -> DataFrame:
     """Store the batch's movements that no earlier batch stored; returns what was stored.
 
+    ``months`` are those that the batch touches, if they are known already.
+
     The table is laid out as ``month=<yyyymm>/batch_id=<n>``: only the folders
     of the months the batch touches are listed and read, and the batch's own
     folders are replaced on a replay (dynamic partition overwrite).
     """
     table = table.rstrip("/")
-    month = (F.year("txn_at") * 100 + F.month("txn_at")).cast("long")
-    # The batch's months come from a one-column read of the raw batch, so the
-    # de-duplication shuffle runs only once, for the write below.
-    months = sorted(r[0] for r in batch.select(month.alias("month")).distinct().collect())
+    if months is None:
+        months = sorted(r[0] for r in batch.select(period_of("txn_at")).distinct().collect())
     # One range shuffle on (month, card_no, txn_no) serves both the removal of
     # copies (copies share their month) and the write: each task holds a
     # contiguous run of months, so a batch writes about one file per task and
     # month boundary instead of one per task and month.  The full key keeps a
     # busy card splittable.
-    rows = (batch.select(*MOVEMENT_COLUMNS).withColumn("month", month)
+    rows = (batch.select(*MOVEMENT_COLUMNS).withColumn("month", period_of("txn_at"))
                  .repartitionByRange("month", "card_no", "txn_no")
                  .dropDuplicates(["month", *KEY])
                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
@@ -116,12 +120,11 @@ def write_new_movements(spark: SparkSession, batch: DataFrame, batch_id: int, ta
 
 
 def _load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
-    check_arrived_files(spark, batch)
-    write_new_movements(spark, batch, batch_id, table)
+    write_new_movements(spark, batch, batch_id, table, check_arrived_files(spark, batch))
 
 
 def load_card_movements(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> None:
+                        files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process every raw file not yet loaded, then stop (restart-safe)."""
     stream = movement_stream(spark, source, files_per_batch)
     query = (stream.writeStream
