@@ -115,10 +115,12 @@ def fingerprint_pairs(docs: DataFrame) -> DataFrame:
 
     # One row of each task: its last document meets the first of the next task that has any.
     ends = found.where("last_text is not null")
+    # Only the task numbers are put in order; the texts are then joined by them.
     order = Window.orderBy("task")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = ends.select("doc_id", "last_text", F.coalesce(
-        F.lead("first_text").over(order), F.first("first_text").over(whole)).alias("following"))
+    pairs = ends.select("task", F.coalesce(F.lead("task").over(order), F.first("task").over(whole)).alias("next"))
+    following = ends.select(F.col("task").alias("next"), F.col("first_text").alias("following"))
+    ends = ends.join(pairs, "task").join(following, "next").select("doc_id", "last_text", "following")
 
     def join_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
