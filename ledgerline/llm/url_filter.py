@@ -98,12 +98,17 @@ def log_ratios(texts: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFram
     """``place`` and ``ratio``, the difference of the log likelihoods, of every row of ``place`` and ``text``.
 
     Every distinct run is looked up once; its sum is then joined to the places where it stands.
+    Contexts are looked up only for runs that the models lack: every run ends in one that has the
+    empty context, so one task would get a row of each.
     """
     gains, contexts = model
     runs = texts.select("place", F.explode(_runs(F.col("text"))).alias("run"))
-    each = (runs.select("run").distinct().select(F.col("run").alias("whole"), F.expr(_ENDINGS).alias("run"))
-            .join(gains, "run", "left").withColumn("context", F.expr("left(run, length(run) - 1)")).join(contexts, "context", "left")
-            .groupBy(F.col("whole").alias("run")).agg(F.sum(F.coalesce("gain", "missing", F.lit(0.0))).alias("ratio")))
+    found = saved(runs.select("run").distinct().select(F.col("run").alias("whole"), F.expr(_ENDINGS).alias("run"))
+                  .join(gains, "run", "left"))
+    absent = (found.where("gain is null").select("whole", F.expr("left(run, length(run) - 1)").alias("context"))
+              .join(contexts, "context", "left").select("whole", F.coalesce("missing", F.lit(0.0)).alias("gain")))
+    each = (found.where("gain is not null").select("whole", "gain").union(absent)
+            .groupBy(F.col("whole").alias("run")).agg(F.sum("gain").alias("ratio")))
     return runs.join(saved(each), "run").groupBy("place").agg(F.sum("ratio").alias("ratio"))
 
 
