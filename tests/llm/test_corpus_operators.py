@@ -404,3 +404,35 @@ def test_a_word_seen_once_in_training_counts(spark):
     asked = spark.createDataFrame([(1, f"{common} zwiezel4"), (2, common)], "doc_id long, text string")
     scores = [r.score for r in toxicity.score_toxicity(asked, (odds, 0.0)).orderBy("doc_id").collect()]
     assert scores[0] > 0.5 > scores[1]
+
+
+def test_near_duplicates_of_odd_rows(spark, odd_docs):
+    got = [tuple(r) for r in near_duplicates.near_duplicates(odd_docs, width=4).collect()]
+    want = [(1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True), (None, 2, None, True), (4, 2, 4, True), (5, 1, 5, True),
+            (5, 1, 5, True), (6, 1, 6, True), (7, 1, 7, True), (7, 2, 7, True)]
+    assert Counter(got) == Counter(want)
+
+
+def test_empty_tables_give_empty_results(spark, odd_docs):
+    nothing = odd_docs.limit(0)
+    marks = spark.createDataFrame([], "doc_id long, toxic int, quality int")
+    assert near_duplicates.near_duplicates(nothing).count() == 0
+    assert byte_bpe.decode(byte_bpe.encode(nothing)).count() == 0
+    assert language.predict_language(nothing, language.train(nothing)).count() == 0
+    assert toxicity.score_toxicity(nothing, toxicity.train(nothing, marks)).count() == 0
+    assert quality.score_quality(nothing, quality.train(nothing, marks)).count() == 0
+
+
+def test_quality_learns_words(spark):
+    """Good and poor texts are alike in all their measures and differ in a few of their words only."""
+    rng = random.Random(13)
+
+    def text(good):
+        return " ".join(rng.sample([f"w{k:03}" for k in range(400)], 30) + [f"{'gu'[good]}{k:03}" for k in rng.sample(range(20), 5)])
+
+    rows = [(i, text(i % 2), None, None) for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    model = quality.train(table(spark, rows), labels)
+    got = quality.score_quality(table(spark, [(i, text(i % 2), None, None) for i in range(100)]), model).collect()
+    good, poor = ([r.score for r in got if r.doc_id % 2 == k] for k in (1, 0))
+    assert sum(a > b for a in good for b in poor) > 0.95 * len(good) * len(poor)
