@@ -5,29 +5,36 @@ share of each word in it.  Each training pair holds a document labelled good and
 labelled poor; the weights minimise the logistic loss of the difference of their features,
 so that good ones score higher.  The share of poor documents among the labelled ones gives
 the score quantile at which documents fail.
+
+All pairs of all labelled documents count.  They are not listed: what a document adds to
+the slope depends on the others only through the distribution of their scores, which is
+counted in narrow cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.fitting import fold, kept, labelled_texts, scored
+from ledgerline.llm.fitting import fold, kept, scored
 from ledgerline.llm.signatures import shingle_sets
 from ledgerline.llm.textbytes import Texts, per_slice
 
-#: Labelled texts used for training, at most, and pairs drawn from them.
-MOST_TRAINING, PAIRS = 20_000, 200_000
 #: A document fails below this score.
 LIMIT = 0.3
 #: Weights of words; words are hashed to one of them.
 BUCKETS = 1 << 16
 #: Factor on the shares of words, so that a few among hundreds can tell.
 WORD_SCALE = 3.0
+#: Cells in which scores are counted while training, and for the final quantile.
+CELLS, FINE_CELLS = 1 << 10, 1 << 16
+#: Slopes are added up as whole multiples of 1 / UNIT, so that the order of adding does not matter.
+UNIT = 1 << 28
 
 #: Kinds of bytes whose share in the text is measured: capitals, digits, symbols, punctuation, line ends, non-ASCII, blanks.
 _KINDS = [bytes(range(65, 91)), b"0123456789", b"#$%&*@^~<>{}[]=_+\\/|", b".,;:?!'\"()-", b"\n", bytes(range(128, 256)), b" \t"]
@@ -64,67 +71,139 @@ def words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.repeat(np.arange(len(texts)), np.diff(first))
 
 
-def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label, measures, and the distinct words of each text with their share of its words."""
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Id, measures, and the distinct words of each text with their share of its words."""
     for batch, texts in per_slice(batches, "text"):
         values = measures(texts)
         ends = pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1])
         words, owner = words_of(texts)
         keys, counts = np.unique(owner * BUCKETS + words, return_counts=True)
-        owner, words = keys // BUCKETS, (keys % BUCKETS).astype(np.int32)
-        shares = (counts / np.maximum(np.bincount(owner, counts, len(texts)), 1)[owner]).astype(np.float32)
+        owner, words = keys // BUCKETS, (keys % BUCKETS).astype(np.uint16).view(np.int16)
+        shares = (counts / np.bincount(owner, counts, len(texts))[owner]).astype(np.float32)
         bounds = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(2), pa.ListArray.from_arrays(ends, pa.array(values.ravel())),
-             pa.ListArray.from_arrays(bounds, words), pa.ListArray.from_arrays(bounds, shares)],
-            names=["label", "measures", "words", "shares"])
+            [batch.column(0), pa.ListArray.from_arrays(ends, pa.array(values.ravel())),
+             pa.ListArray.from_arrays(bounds, pa.array(words)), pa.ListArray.from_arrays(bounds, pa.array(shares))],
+            names=["doc_id", "measures", "words", "shares"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The labels and features of each batch of documents as one row of packed arrays."""
+    for batch in batches:
+        label, values, words, shares = batch.columns
+        arrays = [label.to_numpy() > 0, values.flatten().to_numpy(), words.value_lengths().to_numpy(),
+                  words.flatten().to_numpy(), shares.flatten().to_numpy()]
+        if batch.num_rows:
+            yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays],
+                                             names=["good", "measures", "sizes", "words", "shares"])
+
+
+def _labels_and_measures(block: Row) -> tuple[np.ndarray, np.ndarray]:
+    good = np.frombuffer(block.good, bool)
+    return good, np.frombuffer(block.measures).reshape(len(good), -1)
+
+
+def _moments(block: Row) -> np.ndarray:
+    """Number of documents and of good ones, sums of the measures and of their squares."""
+    good, values = _labels_and_measures(block)
+    return np.concatenate([[len(good), good.sum()], values.sum(axis=0), (values ** 2).sum(axis=0)])
+
+
+def _compared(block: Row, model: dict, grid: np.ndarray, pulls: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """What the documents of a block add to the slopes, and their scores counted by cell of ``grid``, poor ones first.
+
+    ``pulls`` holds scores, and how far a poor and a good document with each of them are pulled.
+    """
+    good, values = _labels_and_measures(block)
+    words, shares = np.frombuffer(block.words, np.uint16), np.frombuffer(block.shares, np.float32)
+    owner = np.repeat(np.arange(len(good)), np.frombuffer(block.sizes, np.int32))
+    values = np.clip((values - model["mean"]) / model["width"], -5, 5)
+    now = values @ model["weights"] + np.bincount(owner, model["words"][words] * shares, len(good)) * WORD_SCALE
+    pull = np.where(good, np.interp(now, pulls[0], pulls[2]), np.interp(now, pulls[0], pulls[1]))
+    slopes = np.append(pull @ values, np.bincount(words, pull[owner] * shares, BUCKETS) * WORD_SCALE)
+    cell = np.rint((now - grid[0]) / (grid[1] - grid[0])).astype(np.int64).clip(0, len(grid) - 1)
+    return np.append(np.rint(slopes * UNIT).astype(np.int64), np.bincount(cell + good * len(grid), minlength=2 * len(grid)))
+
+
+def _total(blocks: RDD, part: Callable[[Row], np.ndarray]) -> np.ndarray:
+    """The sum of ``part`` over all blocks, 0 without any; sums of many tasks are added up by tasks again."""
+    return blocks.map(part).treeAggregate(0, np.add, np.add, depth=1 if blocks.getNumPartitions() <= 64 else 2)
+
+
+def _grid(weights: list[np.ndarray], cells: int) -> np.ndarray:
+    """Evenly spaced scores that span all that documents can have."""
+    reach = 5 * np.abs(weights[0]).sum() + WORD_SCALE * np.abs(weights[1]).max() + 1e-3
+    return np.linspace(-reach, reach, cells)
 
 
-def fit(values: np.ndarray, sizes: np.ndarray, words: np.ndarray, shares: np.ndarray, good: np.ndarray,
-        steps: int = 60, rate: float = 0.03, seed: int = 3) -> dict:
-    """Weights from random pairs of a good and a poor document, and the scale of the scores.
+def fit(blocks: RDD, steps: int = 60, rate: float = 0.03) -> dict | None:
+    """Weights from all pairs of a good and a poor document, and the scale of the scores; None without documents.
 
-    Document i has the measures ``values[i]`` and the next ``sizes[i]`` of ``words`` and ``shares``.
+    Each step compares every document with the scores that all of the other kind had one step before.
     """
-    mean, width = values.mean(axis=0), values.std(axis=0) + 1e-6
+    found = _total(blocks, _moments)
+    if not np.ndim(found):
+        return None
+    count, n_good = found[:2]
+    mean, squares = np.split(found[2:] / count, 2)
+    width = np.sqrt(np.maximum(squares - mean ** 2, 0)) + 1e-6
     weights = [np.zeros(len(mean)), np.zeros(BUCKETS)]
     model = {"mean": mean, "width": width, "weights": weights[0], "words": weights[1], "cut": 0.0, "scale": 1.0}
-    if good.all() or not good.any():
-        return model | {"cut": -1.0 if good.all() else 1.0, "scale": 3.0}
-    values = np.clip((values - mean) / width, -5, 5)
-    owner = np.repeat(np.arange(len(good), dtype=np.int32), sizes)
-    rng = np.random.default_rng(seed)
-    pairs = min(PAIRS, 50 * len(values))
-    better, worse = rng.choice(np.flatnonzero(good), pairs), rng.choice(np.flatnonzero(~good), pairs)
+    if n_good in (0, count):
+        return model | {"cut": -1.0 if n_good else 1.0, "scale": 3.0}
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in weights]
-
-    def scores() -> np.ndarray:
-        return values @ weights[0] + np.bincount(owner, weights[1][words] * shares, len(good)) * WORD_SCALE
+    # One task for each core, so that the number of sums does not grow with the documents.
+    blocks = blocks.coalesce(blocks.context.defaultParallelism)
+    # Without weights all scores are equal, and either document of a pair comes first with probability one half.
+    sides = np.array([-count / (count - n_good), count / n_good])
+    pulls = (np.zeros(1), sides[:1] / 2, sides[1:] / 2)
+
+    def compare(grid: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        shared = blocks.context.broadcast((model, grid, pulls))
+        sums = _total(blocks, lambda block: _compared(block, *shared.value))
+        shared.destroy()
+        slopes, cells = np.split(sums, [len(mean) + BUCKETS])
+        return np.split(slopes / UNIT / count, [len(mean)]), cells.reshape(2, -1)
 
     for step in range(1, steps + 1):
-        now = scores()
-        missing = 1 / (1 + np.exp(np.clip(now[better] - now[worse], -50, 50))) / pairs
-        pull = np.bincount(better, missing, len(good)) - np.bincount(worse, missing, len(good))
-        slopes = (pull @ values, np.bincount(words, pull[owner] * shares, BUCKETS) * WORD_SCALE)
+        grid = _grid(weights, CELLS)
+        slopes, (poor, good) = compare(grid)
+        # How likely a good document with the score of the row loses against a poor one with that of the column.
+        loses = 1 / (1 + np.exp(np.clip(grid[:, None] - grid, -50, 50)))
+        pulls = (grid, good @ loses / n_good * sides[0], loses @ poor / (count - n_good) * sides[1])
         for weight, moment, slope in zip(weights, moments, slopes, strict=True):
             slope = slope - 1e-4 * weight
             moment[0] += 0.1 * (slope - moment[0])
             moment[1] += 0.01 * (slope * slope - moment[1])
             weight += rate * (moment[0] / (1 - 0.9 ** step)) / (np.sqrt(moment[1] / (1 - 0.99 ** step)) + 1e-6)
-    now = scores()
+    grid = _grid(weights, FINE_CELLS)
+    cells = compare(grid)[1].sum(axis=0)
     # The share of poor documents, corrected for those that score above good ones by accident.
-    return model | {"cut": np.quantile(now, (~good).mean()), "scale": 4 / (now.std() + 1e-9)}
+    rank = (count - 1) * (1 - n_good / count)
+    below, above = grid[np.searchsorted(np.cumsum(cells), [np.floor(rank), np.ceil(rank)], side="right")]
+    centre = cells @ grid / count
+    spread = np.sqrt(cells @ (grid - centre) ** 2 / count)
+    return model | {"cut": below + (above - below) * (rank % 1), "scale": 4 / (spread + 1e-9)}
 
 
 def train(docs: DataFrame, labels: DataFrame, column: str = "quality") -> dict | None:
-    """A model from labelled documents, or None without any."""
-    rows = labelled_texts(docs, labels, column, MOST_TRAINING)
-    found = rows.mapInArrow(_rows_of, "label int, measures array<double>, words array<int>, shares array<float>").toArrow()
-    if not found.num_rows:
-        return None
-    values, words, shares = (found[c].combine_chunks() for c in ("measures", "words", "shares"))
-    return fit(values.flatten().to_numpy().reshape(found.num_rows, -1), words.value_lengths().to_numpy(),
-               words.flatten().to_numpy(), shares.flatten().to_numpy(), found["label"].to_numpy() > 0)
+    """A model from all labelled documents, or None without any.
+
+    Labels or ids that are null, and labels without a document, count for nothing.  Texts are
+    read once and never shuffled, only their features; these stay on the workers' disks meanwhile.
+    """
+    picked = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("doc_id is not null and label is not null")
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    found = texts.mapInArrow(_features, f"doc_id {kind}, measures array<double>, words array<smallint>, shares array<float>")
+    # Labels are far smaller than features, so they are hashed; sorting would move the features once more.
+    rows = found.join(picked.hint("shuffle_hash"), "doc_id").select("label", "measures", "words", "shares")
+    blocks = rows.mapInArrow(_blocks, "good binary, measures binary, sizes binary, words binary, shares binary").rdd
+    blocks.persist(StorageLevel.DISK_ONLY)
+    try:
+        return fit(blocks)
+    finally:
+        blocks.unpersist()
 
 
 def _scores(texts: Texts, model: dict | None) -> np.ndarray:

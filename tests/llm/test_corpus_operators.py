@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import (byte_bpe, fingerprints, language, language_model, mixing, near_duplicates, nearest, quality,
                             toxicity, url_filter)
 from ledgerline.llm.components import components
+from ledgerline.llm.textbytes import Texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, node string, score string, bucket string"
 LONG = "lorem ipsum " * 60_000
@@ -436,3 +437,13 @@ def test_quality_learns_words(spark):
     got = quality.score_quality(table(spark, [(i, text(i % 2), None, None) for i in range(100)]), model).collect()
     good, poor = ([r.score for r in got if r.doc_id % 2 == k] for k in (1, 0))
     assert sum(a > b for a in good for b in poor) > 0.95 * len(good) * len(poor)
+
+
+def test_quality_learns_from_every_labelled_text(spark):
+    """Each of many texts holds a word of its own, and each of these words gets a weight."""
+    ids = spark.range(25_000).withColumnRenamed("id", "doc_id")
+    docs = ids.withColumn("text", F.format_string("w%05d", "doc_id"))
+    model = quality.train(docs, ids.withColumn("quality", (F.col("doc_id") % 7 > 0).cast("int")))
+    data = np.frombuffer("".join(f"w{i:05}" for i in range(25_000)).encode(), np.uint8)
+    buckets, _ = quality.words_of(Texts(data, np.arange(25_001) * 6))
+    assert np.all(model["words"][buckets] != 0)
